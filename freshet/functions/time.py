@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 EPOCH = "1970-01-01 00:00:00"
 
 
-def _epoch_seconds(text: str) -> int:
+def epoch_seconds(text: str) -> int:
     """Seconds since the epoch of a UTC wall-clock text such as ``2026-01-14 09:00:00``."""
     stamp = datetime.fromisoformat(text)
     if stamp.tzinfo is None:
@@ -29,7 +29,7 @@ def ts_lit(value: str | datetime) -> Column:
             value = value.replace(tzinfo=timezone.utc)
         seconds = value.timestamp()
     else:
-        seconds = _epoch_seconds(value)
+        seconds = epoch_seconds(value)
     return F.timestamp_seconds(F.lit(seconds))
 
 
@@ -106,5 +106,5 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def tick_range(spark, start: str, end: str, step_s: int, name: str = "tick"):
     """A one-column DataFrame of timestamps from ``start`` to ``end`` inclusive, every ``step_s`` seconds."""
-    first, last = _epoch_seconds(start), _epoch_seconds(end)
+    first, last = epoch_seconds(start), epoch_seconds(end)
     return spark.range(first, last + 1, step_s).select(F.timestamp_seconds(F.col("id")).alias(name))

@@ -62,14 +62,17 @@ def _reason(*tests: tuple[str, Column]) -> Column:
     return expr
 
 
-def classify_user_changes(messages: DataFrame, strict: bool = False) -> DataFrame:
+def classify_user_changes(messages: DataFrame, strict: bool = False, with_source: bool = False) -> DataFrame:
     """Silver user columns plus ``_reject`` and ``_value`` for every message that is not silently dropped.
 
     ``strict`` keeps missing names and emails null instead of ``''``, so that
-    not-null checks can see them.
+    not-null checks can see them. ``with_source`` also keeps the envelope's
+    ``source`` object (``_source``, a variant) and ``after.created_at``
+    (``_created_at``).
     """
     m = _messages(messages).where(~is_silent_drop(F.col("_value")))
-    m = m.withColumn("_env", J.parse_fields(F.col("_value"), ["op", "ts_ms", "before", "after"]))
+    fields = ["op", "ts_ms", "before", "after"] + (["source"] if with_source else [])
+    m = m.withColumn("_env", J.parse_fields(F.col("_value"), fields))
     env = F.col("_env")
     op, version = _envelope_checks(env)
     after, before = env["after"], env["before"]
@@ -88,6 +91,11 @@ def classify_user_changes(messages: DataFrame, strict: bool = False) -> DataFram
         return value if strict else F.coalesce(value, F.lit(""))
 
     updated = micros_to_second(J.as_int(after, "$.updated_at"))
+    extras = (
+        [env["source"].alias("_source"), micros_to_second(J.as_int(after, "$.created_at")).alias("_created_at")]
+        if with_source
+        else []
+    )
     return m.select(
         F.col("user_id"),
         text("full_name").alias("full_name"),
@@ -103,6 +111,7 @@ def classify_user_changes(messages: DataFrame, strict: bool = False) -> DataFram
         reject.alias("_reject"),
         F.col("_value"),
         F.col("_message_ts"),
+        *extras,
     )
 
 
@@ -112,14 +121,16 @@ def _key_oid(key: Column) -> Column:
     return J.as_text(J.parse_fields(id_text, ["$oid"])["$oid"])
 
 
-def classify_event_changes(messages: DataFrame, strict: bool = False) -> DataFrame:
+def classify_event_changes(messages: DataFrame, strict: bool = False, with_source: bool = False) -> DataFrame:
     """Silver event columns plus ``_reject`` and ``_value`` for every message that is not silently dropped.
 
     The document travels as a JSON string in ``after``. ``strict`` keeps a
     missing event type and date null instead of ``''`` and 1970-01-01.
+    ``with_source`` also keeps the envelope's ``source`` object (``_source``).
     """
     m = _messages(messages).where(~is_silent_drop(F.col("_value")))
-    m = m.withColumn("_env", J.parse_fields(F.col("_value"), ["op", "ts_ms", "after"]))
+    fields = ["op", "ts_ms", "after"] + (["source"] if with_source else [])
+    m = m.withColumn("_env", J.parse_fields(F.col("_value"), fields))
     env = F.col("_env")
     op, version = _envelope_checks(env)
     doc_text = J.as_string(env["after"])
@@ -163,6 +174,7 @@ def classify_event_changes(messages: DataFrame, strict: bool = False) -> DataFra
         reject.alias("_reject"),
         F.col("_value"),
         F.col("_message_ts"),
+        *([env["source"].alias("_source")] if with_source else []),
     )
 
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.operators.decode import is_silent_drop
+
 
 def not_null_checks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: ``column_name``, ``failures`` (null count) and ``passed``.
@@ -65,3 +67,29 @@ def orphan_events(counted: DataFrame, current_users: DataFrame) -> DataFrame:
         joined.select("user_id", reason.alias("reason"), "events", "last_timestamp")
         .where(F.col("reason").isNotNull())
     )
+
+
+def reconcile_counts(messages: DataFrame, silver: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per topic and partition: every produced change message landed in silver or in the quarantine.
+
+    ``produced`` counts distinct offsets of the log with a non-silent value
+    (not null, not blank, not the JSON literal null); ``landed`` and
+    ``rejected`` count the stored rows of silver and of the quarantine. Each
+    side is reduced to one row per partition before the joins.
+    """
+    distinct = messages.select("topic", "partition", "offset", "value").dropDuplicates(["topic", "partition", "offset"])
+    produced = distinct.groupBy("topic", "partition").agg(
+        F.count_if(~is_silent_drop(F.col("value"))).cast("bigint").alias("produced")
+    )
+    landed = silver.groupBy(F.col("_topic").alias("topic"), F.col("_partition").alias("partition")).agg(
+        F.count(F.lit(1)).alias("landed")
+    )
+    rejected = rejects.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rejected"))
+    out = produced.join(landed, ["topic", "partition"], "left").join(rejected, ["topic", "partition"], "left")
+    landed_n = F.coalesce(F.col("landed"), F.lit(0)).cast("bigint")
+    rejected_n = F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint")
+    missing = F.col("produced") - landed_n - rejected_n
+    return out.select(
+        "topic", "partition", "produced", landed_n.alias("landed"), rejected_n.alias("rejected"),
+        missing.alias("missing"), (missing == 0).alias("complete"),
+    )

@@ -7,15 +7,17 @@ tables that states the same result independently of the Spark code.
 
 from __future__ import annotations
 
-from freshet.plans import gold, silver
+from freshet.plans import capture, checks, dashboards, gold, monitoring, silver
 
 JOBS = {
+    # Silver ingest and version resolution.
     "users_to_silver": silver.users_to_silver,
     "events_to_silver": silver.events_to_silver,
     "reject_messages": silver.reject_messages,
     "compact_user_versions": silver.compact_user_versions,
     "current_events": silver.current_events,
     "version_conflicts": silver.version_conflicts,
+    # The daily activity table.
     "daily_user_activity": gold.daily_user_activity,
     "gold_full_refresh": gold.gold_full_refresh,
     "gold_incremental": gold.gold_incremental,
@@ -26,6 +28,55 @@ JOBS = {
     "events_since_high_water": gold.events_since_high_water,
     "current_gold": gold.current_gold,
     "gold_drift": gold.gold_drift,
+    # Dashboards and manual checks.
+    "active_users": dashboards.active_users,
+    "list_users": dashboards.list_users,
+    "active_user_count": dashboards.active_user_count,
+    "layer_counts": dashboards.layer_counts,
+    "events_per_minute": dashboards.events_per_minute,
+    "users_per_minute": dashboards.users_per_minute,
+    "events_per_day": dashboards.events_per_day,
+    "recent_event_count": dashboards.recent_event_count,
+    "latest_events": dashboards.latest_events,
+    "late_arrivals_per_day": dashboards.late_arrivals_per_day,
+    "change_counts_by_op": dashboards.change_counts_by_op,
+    "duplicate_deliveries": dashboards.duplicate_deliveries,
+    "replay_messages": dashboards.replay_messages,
+    "activity_summary": dashboards.activity_summary,
+    "busiest_user_days": dashboards.busiest_user_days,
+    "gold_preview": dashboards.gold_preview,
+    "list_activity": dashboards.list_activity,
+    "gold_staleness_hours": dashboards.gold_staleness_hours,
+    # Data quality.
+    "check_gold_not_null": checks.check_gold_not_null,
+    "check_staging_not_null": checks.check_staging_not_null,
+    "null_rows": checks.null_rows,
+    "check_unique": checks.check_unique,
+    "orphan_events": checks.orphan_events,
+    "reconcile_counts": checks.reconcile_counts,
+    # Alerts and service levels.
+    "flatline_alert": monitoring.flatline_alert,
+    "staleness_alert": monitoring.staleness_alert,
+    "freshness_slo": monitoring.freshness_slo,
+    "alert_states": monitoring.alert_states,
+    "last_series_value": monitoring.last_series_value,
+    "ingest_batch_report": monitoring.ingest_batch_report,
+    "consumer_lag": monitoring.consumer_lag,
+    "lag_slo": monitoring.lag_slo,
+    "throughput_degradation": monitoring.throughput_degradation,
+    "latency_slo": monitoring.latency_slo,
+    "approx_latency_quantiles": monitoring.approx_latency_quantiles,
+    "approx_daily_active_users": monitoring.approx_daily_active_users,
+    "error_budget": monitoring.error_budget,
+    # Capture, routing and legacy feeds.
+    "snapshot_to_changes": capture.snapshot_to_changes,
+    "diff_to_changes": capture.diff_to_changes,
+    "documents_to_changes": capture.documents_to_changes,
+    "publish_changes": capture.publish_changes,
+    "route_changes": capture.route_changes,
+    "snapshot_reconcile": capture.snapshot_reconcile,
+    "legacy_users_to_silver": capture.legacy_users_to_silver,
+    "legacy_events_to_silver": capture.legacy_events_to_silver,
 }
 
 REFERENCE_SQL = {
@@ -39,4 +90,8 @@ REFERENCE_SQL = {
 JSON_COLUMNS = {
     "events_to_silver": ("metadata",),
     "current_events": ("metadata",),
+    "snapshot_to_changes": ("key", "value"),
+    "diff_to_changes": ("before", "after"),
+    "documents_to_changes": ("key", "value"),
+    "publish_changes": ("key", "value"),
 }
