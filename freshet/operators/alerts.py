@@ -36,8 +36,9 @@ def evaluate_states(samples: DataFrame, keys: Sequence[str], time_col: str, brea
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = samples.withColumn("_breach", breach)
     df = df.withColumn("_run", F.sum(F.when(F.col("_breach"), F.lit(0)).otherwise(F.lit(1))).over(running))
-    run_start = F.min(time_col).over(Window.partitionBy(*keys, "_run").orderBy(time_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow))
+    # A run id also covers the healthy sample that precedes the run, so the
+    # run starts at its first *breaching* sample.
+    run_start = F.min(F.when(F.col("_breach"), F.col(time_col))).over(Window.partitionBy(*keys, "_run"))
     df = df.withColumn("_run_start", F.when(F.col("_breach"), run_start))
     elapsed = F.unix_seconds(F.col(time_col)) - F.unix_seconds(F.col("_run_start"))
     state = (
