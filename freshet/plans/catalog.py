@@ -7,7 +7,7 @@ tables that states the same result independently of the Spark code.
 
 from __future__ import annotations
 
-from freshet.plans import capture, checks, dashboards, gold, monitoring, silver
+from freshet.plans import capture, checks, dashboards, gold, monitoring, silver, streams
 
 JOBS = {
     # Silver ingest and version resolution.
@@ -77,19 +77,80 @@ JOBS = {
     "snapshot_reconcile": capture.snapshot_reconcile,
     "legacy_users_to_silver": capture.legacy_users_to_silver,
     "legacy_events_to_silver": capture.legacy_events_to_silver,
+    # Streams.
+    "stream_users_to_silver": streams.stream_users_to_silver,
+    "stream_events_to_silver": streams.stream_events_to_silver,
+    "stream_throughput": streams.stream_throughput,
+    "stream_alert_states": streams.stream_alert_states,
+    "stream_dedup_events": streams.stream_dedup_events,
+    "stream_flatline_alert": streams.stream_flatline_alert,
 }
 
 REFERENCE_SQL = {
     "users_to_silver": silver.USERS_TO_SILVER_SQL,
     "events_to_silver": silver.EVENTS_TO_SILVER_SQL,
     "reject_messages": silver.REJECT_MESSAGES_SQL,
+    "compact_user_versions": silver.COMPACT_USER_VERSIONS_SQL,
+    "current_events": silver.CURRENT_EVENTS_SQL,
+    "version_conflicts": silver.VERSION_CONFLICTS_SQL,
     "daily_user_activity": gold.DAILY_USER_ACTIVITY_SQL,
+    "gold_full_refresh": gold.GOLD_FULL_REFRESH_SQL,
+    "gold_incremental": gold.GOLD_INCREMENTAL_SQL,
+    "gold_refresh_and_check": gold.GOLD_REFRESH_AND_CHECK_SQL,
+    "gold_backfill": gold.GOLD_BACKFILL_SQL,
+    "high_water_mark": gold.HIGH_WATER_MARK_SQL,
+    "events_since_high_water": gold.EVENTS_SINCE_HIGH_WATER_SQL,
+    "current_gold": gold.CURRENT_GOLD_SQL,
+    "gold_drift": gold.GOLD_DRIFT_SQL,
+    "active_users": dashboards.ACTIVE_USERS_QUERY_SQL,
+    "list_users": dashboards.LIST_USERS_SQL,
+    "active_user_count": dashboards.ACTIVE_USER_COUNT_SQL,
+    "layer_counts": dashboards.LAYER_COUNTS_SQL,
+    "events_per_minute": dashboards.EVENTS_PER_MINUTE_SQL,
+    "users_per_minute": dashboards.USERS_PER_MINUTE_SQL,
+    "events_per_day": dashboards.EVENTS_PER_DAY_SQL,
+    "recent_event_count": dashboards.RECENT_EVENT_COUNT_SQL,
+    "latest_events": dashboards.LATEST_EVENTS_SQL,
+    "late_arrivals_per_day": dashboards.LATE_ARRIVALS_PER_DAY_SQL,
+    "change_counts_by_op": dashboards.CHANGE_COUNTS_BY_OP_SQL,
+    "duplicate_deliveries": dashboards.DUPLICATE_DELIVERIES_SQL,
+    "replay_messages": dashboards.REPLAY_MESSAGES_SQL,
+    "activity_summary": dashboards.ACTIVITY_SUMMARY_SQL,
+    "busiest_user_days": dashboards.BUSIEST_USER_DAYS_SQL,
+    "gold_preview": dashboards.GOLD_PREVIEW_SQL,
+    "list_activity": dashboards.LIST_ACTIVITY_SQL,
+    "gold_staleness_hours": dashboards.GOLD_STALENESS_HOURS_SQL,
+    "check_gold_not_null": checks.CHECK_GOLD_NOT_NULL_SQL,
+    "null_rows": checks.NULL_ROWS_SQL,
+    "check_unique": checks.CHECK_UNIQUE_SQL,
+    "orphan_events": checks.ORPHAN_EVENTS_SQL,
+    "reconcile_counts": checks.RECONCILE_COUNTS_SQL,
+    "flatline_alert": monitoring.FLATLINE_ALERT_SQL,
+    "staleness_alert": monitoring.STALENESS_ALERT_SQL,
+    "freshness_slo": monitoring.FRESHNESS_SLO_SQL,
+    "alert_states": monitoring.ALERT_STATES_SQL,
+    "last_series_value": monitoring.LAST_SERIES_VALUE_SQL,
+    "ingest_batch_report": monitoring.INGEST_BATCH_REPORT_SQL,
+    "consumer_lag": monitoring.CONSUMER_LAG_SQL,
+    "lag_slo": monitoring.LAG_SLO_SQL,
+    "throughput_degradation": monitoring.THROUGHPUT_DEGRADATION_SQL,
+    "latency_slo": monitoring.LATENCY_SLO_SQL,
+    "error_budget": monitoring.ERROR_BUDGET_SQL,
+    "route_changes": capture.ROUTE_CHANGES_SQL,
+    "legacy_users_to_silver": capture.LEGACY_USERS_TO_SILVER_SQL,
+    "legacy_events_to_silver": capture.LEGACY_EVENTS_TO_SILVER_SQL,
+    "stream_users_to_silver": streams.STREAM_USERS_TO_SILVER_SQL,
+    "stream_events_to_silver": streams.STREAM_EVENTS_TO_SILVER_SQL,
+    "stream_throughput": streams.STREAM_THROUGHPUT_SQL,
+    "stream_alert_states": streams.STREAM_ALERT_STATES_SQL,
+    "stream_flatline_alert": streams.STREAM_FLATLINE_ALERT_SQL,
 }
 
 # Columns holding JSON text, compared as parsed JSON.
 JSON_COLUMNS = {
     "events_to_silver": ("metadata",),
     "current_events": ("metadata",),
+    "stream_events_to_silver": ("metadata",),
     "snapshot_to_changes": ("key", "value"),
     "diff_to_changes": ("before", "after"),
     "documents_to_changes": ("key", "value"),

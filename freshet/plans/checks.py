@@ -19,6 +19,14 @@ from freshet.plans.silver import ingest_events, ingest_users
 from freshet.session import new_run_dir
 from freshet.sources.schemas import REJECTS, SILVER_EVENTS, SILVER_USERS
 from freshet.sources.tables import scan_table
+from freshet.plans.dashboards import ACTIVE_USERS_SQL
+from freshet.plans.gold import CURRENT_GOLD_SQL
+from freshet.plans.silver import (
+    CURRENT_USERS_SQL,
+    EVENTS_TO_SILVER_SQL,
+    REJECT_MESSAGES_SQL,
+    USERS_TO_SILVER_SQL,
+)
 
 GOLD_NOT_NULL = ["date", "user_id", "full_name", "email", "total_events", "last_event_at"]
 USERS_NOT_NULL = ["user_id", "full_name", "email"]
@@ -80,3 +88,60 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     messages = inputs.user_log(spark, root).unionByName(inputs.event_log(spark, root))
     return reconcile(messages, silver, rejects)
 
+
+
+# Reference SQL (DuckDB) over views named after the stored tables.
+
+def not_null_sql(source: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures, "
+        f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM ({source})"
+        for c in columns
+    )
+
+
+CHECK_GOLD_NOT_NULL_SQL = not_null_sql(CURRENT_GOLD_SQL, GOLD_NOT_NULL)
+
+NULL_ROWS_SQL = f"SELECT * FROM ({CURRENT_GOLD_SQL}) WHERE full_name IS NULL"
+
+
+def _duplicates(name: str, source: str, keys: str) -> str:
+    return (
+        f"SELECT '{name}' AS check_name, count(*) AS duplicate_keys, count(*) = 0 AS passed "
+        f"FROM (SELECT {keys} FROM ({source}) GROUP BY {keys} HAVING count(*) > 1)"
+    )
+
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join([
+    _duplicates("users_current", CURRENT_USERS_SQL, "user_id"),
+    _duplicates("active_emails", f"SELECT * FROM ({ACTIVE_USERS_SQL}) WHERE email IS NOT NULL AND email <> ''", "email"),
+    _duplicates("gold_current", CURRENT_GOLD_SQL, "date, user_id"),
+    _duplicates("events_counted", f"SELECT * FROM ({EVENTS_TO_SILVER_SQL}) WHERE _op IN ('r', 'c', 'u')", "event_id"),
+])
+
+ORPHAN_EVENTS_SQL = f"""
+SELECT e.user_id,
+       CASE WHEN e.user_id IS NULL THEN 'no_user_id' WHEN u.user_id IS NULL THEN 'unknown_user' ELSE 'deleted_user' END AS reason,
+       count(*) AS events, max(e."timestamp") AS last_timestamp
+FROM (SELECT * FROM ({EVENTS_TO_SILVER_SQL}) WHERE _op IN ('r', 'c', 'u')) e
+LEFT JOIN ({CURRENT_USERS_SQL}) u ON e.user_id = u.user_id
+WHERE e.user_id IS NULL OR u.user_id IS NULL OR u.is_deleted = 1
+GROUP BY 1, 2
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM (
+               SELECT * FROM user_change_log UNION ALL SELECT * FROM event_change_log)),
+     produced AS (SELECT topic, "partition",
+                         count(*) FILTER (WHERE value IS NOT NULL AND NOT regexp_matches(value, '^\\s*$')
+                                          AND NOT regexp_matches(value, '^\\s*null\\s*$')) AS produced
+                  FROM m GROUP BY 1, 2),
+     landed AS (SELECT _topic AS topic, _partition AS "partition", count(*) AS landed FROM (
+                    SELECT _topic, _partition FROM ({USERS_TO_SILVER_SQL})
+                    UNION ALL SELECT _topic, _partition FROM ({EVENTS_TO_SILVER_SQL})) GROUP BY 1, 2),
+     rejected AS (SELECT topic, "partition", count(*) AS rejected FROM ({REJECT_MESSAGES_SQL}) GROUP BY 1, 2)
+SELECT p.topic, p."partition", p.produced, coalesce(l.landed, 0) AS landed, coalesce(r.rejected, 0) AS rejected,
+       p.produced - coalesce(l.landed, 0) - coalesce(r.rejected, 0) AS missing,
+       p.produced - coalesce(l.landed, 0) - coalesce(r.rejected, 0) = 0 AS complete
+FROM produced p LEFT JOIN landed l USING (topic, "partition") LEFT JOIN rejected r USING (topic, "partition")
+"""

@@ -11,6 +11,13 @@ from freshet.operators.alerts import gold_staleness
 from freshet.operators.decode import counted_events
 from freshet.operators.versions import active_users as resolve_active, current_gold, list_users as resolve_list
 from freshet.plans import inputs
+from freshet.plans.gold import CURRENT_GOLD_SQL
+from freshet.plans.silver import (
+    ACTIVE_USERS_SQL,
+    CURRENT_USERS_SQL,
+    EVENTS_TO_SILVER_SQL,
+    USERS_TO_SILVER_SQL,
+)
 
 
 def active_users(spark: SparkSession, root: str) -> DataFrame:
@@ -120,3 +127,126 @@ def list_activity(spark: SparkSession, root: str) -> DataFrame:
 def gold_staleness_hours(spark: SparkSession, root: str, now: str = "2026-01-26 12:00:00") -> DataFrame:
     """Alert query: hour boundaries from the newest event of the daily activity table to ``now``."""
     return gold_staleness(current_gold(inputs.stored_gold(spark, root)), ts_lit(now))
+
+
+# Reference SQL (DuckDB) over views named after the stored tables.
+
+def _utc(text: str) -> str:
+    return f"TIMESTAMPTZ '{text}+00'"
+
+
+def _day(column: str) -> str:
+    return f"CAST(timezone('UTC', {column}) AS DATE)"
+
+
+ACTIVE_USERS_QUERY_SQL = ACTIVE_USERS_SQL
+
+LIST_USERS_SQL = f"""
+SELECT user_id, full_name, email, updated_at, is_deleted FROM ({CURRENT_USERS_SQL}) ORDER BY user_id
+"""
+
+ACTIVE_USER_COUNT_SQL = f"SELECT count(*) AS active_users FROM ({ACTIVE_USERS_SQL})"
+
+LAYER_COUNTS_SQL = f"""
+SELECT 'users_silver' AS layer, count(*) AS row_count FROM ({USERS_TO_SILVER_SQL})
+UNION ALL SELECT 'events_silver', count(*) FROM ({EVENTS_TO_SILVER_SQL})
+UNION ALL SELECT 'gold', count(*) FROM user_activity_daily
+"""
+
+EVENTS_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', _ingested_at) AS time, count(*) AS events_per_minute FROM ({EVENTS_TO_SILVER_SQL})
+WHERE _ingested_at BETWEEN {_utc('2026-01-14 09:00:00')} AND {_utc('2026-01-14 15:00:00')}
+GROUP BY 1 ORDER BY 1
+"""
+
+USERS_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', _ingested_at) AS time, count(*) AS users_per_minute FROM ({USERS_TO_SILVER_SQL})
+WHERE _ingested_at BETWEEN {_utc('2026-01-05 00:00:00')} AND {_utc('2026-01-05 06:00:00')}
+GROUP BY 1 ORDER BY 1
+"""
+
+EVENTS_PER_DAY_SQL = f"""
+SELECT {_day('"timestamp"')} AS d, count(*) AS events FROM ({EVENTS_TO_SILVER_SQL}) GROUP BY 1
+"""
+
+RECENT_EVENT_COUNT_SQL = f"""
+SELECT count(*) AS value FROM ({EVENTS_TO_SILVER_SQL})
+WHERE _ingested_at BETWEEN {_utc('2026-01-14 12:00:00')} - INTERVAL 60 SECOND AND {_utc('2026-01-14 12:00:00')}
+"""
+
+LATEST_EVENTS_SQL = f"""
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, event_id, _partition, _seq) AS INTEGER) AS rank,
+           user_id, event_type, "timestamp", event_id
+    FROM ({EVENTS_TO_SILVER_SQL})
+) WHERE rank <= 20
+"""
+
+LATE_ARRIVALS_PER_DAY_SQL = f"""
+SELECT date, events, late, late / events AS late_share FROM (
+    SELECT {_day('"timestamp"')} AS date, count(*) AS events,
+           count(*) FILTER (WHERE {_day('_ingested_at')} > {_day('"timestamp"')}) AS late
+    FROM ({EVENTS_TO_SILVER_SQL})
+    WHERE _op IN ('c', 'u') AND user_id IS NOT NULL
+      AND "timestamp" >= {_utc('2026-01-05 00:00:00')} AND "timestamp" < {_utc('2026-02-04 00:00:00')}
+    GROUP BY 1
+)
+"""
+
+CHANGE_COUNTS_BY_OP_SQL = f"""
+SELECT _topic AS topic, {_day('_ingested_at')} AS day, _op AS op, count(*) AS messages FROM (
+    SELECT _topic, _ingested_at, _op FROM ({USERS_TO_SILVER_SQL})
+    UNION ALL SELECT _topic, _ingested_at, _op FROM ({EVENTS_TO_SILVER_SQL})
+) GROUP BY 1, 2, 3
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH m AS (SELECT * FROM user_change_log UNION ALL SELECT * FROM event_change_log),
+     per AS (SELECT topic, "partition", "offset", count(*) AS copies, any_value(key) AS key, any_value(value) AS value
+             FROM m GROUP BY 1, 2, 3),
+     later AS (SELECT p.topic, count(*) AS replayed FROM per p
+               WHERE p.value IS NOT NULL AND EXISTS (
+                   SELECT 1 FROM per q WHERE q.topic = p.topic AND q."partition" = p."partition"
+                     AND q."offset" < p."offset" AND q.key = p.key AND q.value = p.value)
+               GROUP BY 1)
+SELECT t.topic, t.reread, coalesce(later.replayed, 0) AS replayed
+FROM (SELECT topic, count(*) FILTER (WHERE copies > 1) AS reread FROM per GROUP BY 1) t
+LEFT JOIN later USING (topic)
+"""
+
+REPLAY_MESSAGES_SQL = """
+SELECT key, value, "partition", "offset", "timestamp"
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM event_change_log)
+WHERE "offset" >= 100 ORDER BY "partition", "offset" LIMIT 500
+"""
+
+_SUMMARY = "date, user_id, full_name, email, total_events, last_event_at"
+
+ACTIVITY_SUMMARY_SQL = f"""
+SELECT {_SUMMARY} FROM ({CURRENT_GOLD_SQL}) ORDER BY date DESC, total_events DESC, user_id LIMIT 50
+"""
+
+BUSIEST_USER_DAYS_SQL = f"""
+SELECT {_SUMMARY} FROM ({CURRENT_GOLD_SQL}) ORDER BY total_events DESC, date, user_id LIMIT 5
+"""
+
+GOLD_PREVIEW_SQL = f"""
+SELECT {_SUMMARY} FROM ({CURRENT_GOLD_SQL}) ORDER BY date DESC, user_id LIMIT 10
+"""
+
+LIST_ACTIVITY_SQL = f"""
+SELECT {_SUMMARY} FROM ({CURRENT_GOLD_SQL}) ORDER BY user_id, date
+"""
+
+
+def staleness_hours_sql(latest: str, at: str) -> str:
+    """Hour boundaries from ``latest`` (the epoch when null) to ``at``."""
+    return (
+        f"CAST((epoch(date_trunc('hour', {at})) - "
+        f"epoch(date_trunc('hour', coalesce({latest}, TIMESTAMPTZ '1970-01-01 00:00:00+00')))) / 3600 AS BIGINT)"
+    )
+
+
+GOLD_STALENESS_HOURS_SQL = f"""
+SELECT {staleness_hours_sql('max(last_event_at)', _utc('2026-01-26 12:00:00'))} AS value FROM ({CURRENT_GOLD_SQL})
+"""

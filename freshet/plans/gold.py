@@ -270,3 +270,68 @@ FROM (
 ) e
 JOIN ({ACTIVE_USERS_SQL}) u ON e.user_id = u.user_id
 """
+
+_BUILD_NOW_SQL = "TIMESTAMPTZ '2026-02-08 00:00:00+00'"
+
+GOLD_FULL_REFRESH_SQL = f"""
+SELECT *, {_BUILD_NOW_SQL} AS _updated_at FROM ({DAILY_USER_ACTIVITY_SQL})
+"""
+
+# Latest version per (date, user_id); ties on _updated_at go to the greatest values, nulls lowest.
+_CURRENT_ORDER = (
+    "_updated_at DESC, total_events DESC NULLS LAST, last_event_at DESC NULLS LAST, "
+    "full_name DESC NULLS LAST, email DESC NULLS LAST"
+)
+
+
+def current_gold_sql(versions: str) -> str:
+    return f"""
+    SELECT date, user_id, full_name, email, total_events, last_event_at, _updated_at FROM ({versions})
+    QUALIFY row_number() OVER (PARTITION BY date, user_id ORDER BY {_CURRENT_ORDER}) = 1
+    """
+
+
+STORED_GOLD_SQL = "SELECT date, user_id, full_name, email, total_events, last_event_at, _updated_at FROM user_activity_daily"
+
+CURRENT_GOLD_SQL = current_gold_sql(STORED_GOLD_SQL)
+
+HIGH_WATER_MARK_SQL = "SELECT coalesce(max(date), DATE '1970-01-01') AS mark FROM user_activity_daily"
+
+GOLD_INCREMENTAL_SQL = current_gold_sql(f"""
+    {STORED_GOLD_SQL}
+    UNION ALL
+    SELECT *, {_BUILD_NOW_SQL} FROM ({DAILY_USER_ACTIVITY_SQL}) WHERE date >= ({HIGH_WATER_MARK_SQL})
+""")
+
+GOLD_REFRESH_AND_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures, "
+    f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM ({GOLD_INCREMENTAL_SQL})"
+    for c in GOLD_CHECK_COLUMNS
+)
+
+GOLD_BACKFILL_SQL = f"""
+SELECT * FROM ({current_gold_sql(f'''
+    {STORED_GOLD_SQL}
+    UNION ALL
+    SELECT *, {_BUILD_NOW_SQL} FROM ({DAILY_USER_ACTIVITY_SQL}) WHERE date BETWEEN DATE '2026-01-10' AND DATE '2026-01-12'
+''')}) WHERE date BETWEEN DATE '2026-01-10' AND DATE '2026-01-12'
+"""
+
+EVENTS_SINCE_HIGH_WATER_SQL = f"""
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS date, count(*) AS events
+FROM ({COUNTED_EVENTS_SQL})
+WHERE CAST(timezone('UTC', "timestamp") AS DATE) >= ({HIGH_WATER_MARK_SQL})
+GROUP BY 1
+"""
+
+GOLD_DRIFT_SQL = f"""
+WITH s AS (SELECT * FROM ({CURRENT_GOLD_SQL}) WHERE date <= ({HIGH_WATER_MARK_SQL})),
+     r AS (SELECT * FROM ({DAILY_USER_ACTIVITY_SQL}) WHERE date <= ({HIGH_WATER_MARK_SQL}))
+SELECT coalesce(s.date, r.date) AS date, coalesce(s.user_id, r.user_id) AS user_id,
+       CASE WHEN r.user_id IS NULL THEN 'only_stored' WHEN s.user_id IS NULL THEN 'only_rebuilt' ELSE 'different' END AS status,
+       s.total_events AS stored_events, r.total_events AS rebuilt_events
+FROM s FULL OUTER JOIN r ON s.date = r.date AND s.user_id = r.user_id
+WHERE s.user_id IS NULL OR r.user_id IS NULL
+   OR s.total_events IS DISTINCT FROM r.total_events OR s.last_event_at IS DISTINCT FROM r.last_event_at
+   OR s.full_name IS DISTINCT FROM r.full_name OR s.email IS DISTINCT FROM r.email
+"""

@@ -206,3 +206,24 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY _version DESC, _seq DES
 ACTIVE_USERS_SQL = f"""
 SELECT user_id, full_name, email, updated_at FROM ({CURRENT_USERS_SQL}) WHERE is_deleted = 0
 """
+
+COMPACT_USER_VERSIONS_SQL = f"""
+SELECT user_id, full_name, email, updated_at, _version, is_deleted, _op, _ingested_at, _seq, _partition, _topic
+FROM ({CURRENT_USERS_SQL})
+"""
+
+CURRENT_EVENTS_SQL = f"""
+SELECT event_id, user_id, event_type, "timestamp", metadata FROM (
+    SELECT * FROM ({EVENTS_TO_SILVER_SQL})
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _version DESC, _seq DESC) = 1
+) WHERE _op <> 'd'
+"""
+
+VERSION_CONFLICTS_SQL = f"""
+SELECT user_id, _version, count(*) AS "rows",
+       count(DISTINCT (full_name, email, updated_at, is_deleted)) AS distinct_values,
+       max(_seq) AS winning_seq
+FROM ({USERS_TO_SILVER_SQL})
+GROUP BY user_id, _version
+HAVING count(*) > 1
+"""
