@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.time import date_lit, ts_lit
-from freshet.operators.decode import counted_events
+from freshet.operators.decode import (
+    accepted_rows,
+    classify_event_changes,
+    classify_user_changes,
+    counted_events,
+)
 from freshet.operators.gold import (
     GOLD_COLUMNS,
     daily_user_activity as build_daily_user_activity,
@@ -30,7 +35,7 @@ from freshet.operators.versions import current_gold as resolve_gold
 from freshet.plans import inputs
 from freshet.plans.silver import ACTIVE_USERS_SQL, EVENTS_TO_SILVER_SQL
 from freshet.session import new_run_dir
-from freshet.sources.schemas import GOLD
+from freshet.sources.schemas import GOLD, SILVER_EVENTS, SILVER_USERS
 from freshet.sources.tables import append_versions, overwrite_table, scan_table
 
 BUILD_NOW = "2026-02-08 00:00:00"
@@ -180,29 +185,38 @@ def schedule(first_day: str, last_day: str, at: str = "02:00:00") -> list[dateti
 
 
 def replay_schedule(spark: SparkSession, user_messages: DataFrame, event_messages: DataFrame, target: GoldTable,
-                    builds: list[datetime]) -> GoldTable:
+                    builds: list[datetime], work: str) -> GoldTable:
     """Run the incremental build at each time of ``builds``, seeing only messages that had arrived.
 
-    One append per build. Each build decodes the messages with a broker
-    timestamp at or before its time, so late events and later deletes play
-    out as they did.
+    Both logs are decoded once into work tables under ``work`` that keep each
+    row's broker time (``_message_ts``); events are partitioned by event date.
+    A build then filters on broker time, and its high-water-mark filter on
+    ``event_date`` prunes the event table to the days it recomputes, so each
+    build reads a few days of events, not the whole log. One append per build;
+    late events and later deletes play out as they did.
     """
-    from freshet.operators.decode import decode_event_changes, decode_user_changes
-
+    extra = ["_message_ts"]
+    users_at = f"{work}/users"
+    events_at = f"{work}/events"
+    accepted_rows(classify_user_changes(user_messages), SILVER_USERS.fieldNames() + extra).write.mode(
+        "errorifexists").parquet(users_at)
+    events = accepted_rows(classify_event_changes(event_messages), SILVER_EVENTS.fieldNames() + extra)
+    events.write.mode("errorifexists").partitionBy("event_date").parquet(events_at)
+    users = spark.read.parquet(users_at)
+    events = spark.read.parquet(events_at)
     for build_time in builds:
-        visible = F.col("timestamp") <= ts_lit(build_time)
-        users = decode_user_changes(user_messages.where(visible))
-        events = decode_event_changes(event_messages.where(visible))
-        incremental_build(events, users, target, build_time)
+        visible = F.col("_message_ts") <= ts_lit(build_time)
+        incremental_build(events.where(visible), users.where(visible), target, build_time)
     return target
 
 
 def daily_schedule_replay(spark: SparkSession, root: str, first_day: str = "2026-01-06",
                           last_day: str = "2026-02-08") -> DataFrame:
     """Replay the daily schedule from an empty table and return the current view after the last build."""
-    target = GoldTable(spark, f"{new_run_dir(spark, 'daily_schedule_replay')}/gold")
+    run = new_run_dir(spark, "daily_schedule_replay")
+    target = GoldTable(spark, f"{run}/gold")
     replay_schedule(spark, inputs.user_log(spark, root), inputs.event_log(spark, root), target,
-                    schedule(first_day, last_day))
+                    schedule(first_day, last_day), f"{run}/work")
     return target.current()
 
 
