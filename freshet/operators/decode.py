@@ -219,6 +219,18 @@ def rejected_messages(classified: DataFrame) -> DataFrame:
     )
 
 
+def rejects_per_day(classified: DataFrame) -> DataFrame:
+    """Rejected distinct messages per topic, reason and UTC day of arrival."""
+    return (
+        classified.select(*MESSAGE_KEY, "_reject", "_message_ts")
+        .dropDuplicates(MESSAGE_KEY)
+        .where(F.col("_reject").isNotNull())
+        .groupBy(F.col("_topic").alias("topic"), F.col("_reject").alias("reason"),
+                 utc_date(F.col("_message_ts")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
 def counted_events(events_silver: DataFrame) -> DataFrame:
     """Events that count toward activity: snapshots, inserts and updates with a user."""
     return events_silver.where(F.col("_op").isin(*COUNTED_OPS) & F.col("user_id").isNotNull())

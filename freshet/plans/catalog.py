@@ -17,6 +17,7 @@ JOBS = {
     "compact_user_versions": silver.compact_user_versions,
     "current_events": silver.current_events,
     "version_conflicts": silver.version_conflicts,
+    "quarantine_summary": silver.quarantine_summary,
     # The daily activity table.
     "daily_user_activity": gold.daily_user_activity,
     "gold_full_refresh": gold.gold_full_refresh,
@@ -93,6 +94,7 @@ REFERENCE_SQL = {
     "compact_user_versions": silver.COMPACT_USER_VERSIONS_SQL,
     "current_events": silver.CURRENT_EVENTS_SQL,
     "version_conflicts": silver.VERSION_CONFLICTS_SQL,
+    "quarantine_summary": silver.QUARANTINE_SUMMARY_SQL,
     "daily_user_activity": gold.DAILY_USER_ACTIVITY_SQL,
     "gold_full_refresh": gold.GOLD_FULL_REFRESH_SQL,
     "gold_incremental": gold.GOLD_INCREMENTAL_SQL,

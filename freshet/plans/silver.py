@@ -9,6 +9,7 @@ from freshet.operators.decode import (
     classify_event_changes,
     classify_user_changes,
     rejected_messages,
+    rejects_per_day,
 )
 from freshet.operators.versions import compact_versions, user_order, current_events as resolve_events
 from freshet.operators.versions import version_conflicts as find_version_conflicts
@@ -61,6 +62,17 @@ def reject_messages(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, f"{run}/quarantine", REJECTS)
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected change messages of both logs per topic, reason and day of arrival.
+
+    A rising count for one reason points at a broken producer or connector
+    before the quarantine grows large.
+    """
+    return rejects_per_day(inputs.classified_users(spark, root)).unionByName(
+        rejects_per_day(inputs.classified_events(spark, root))
+    )
+
+
 def compact_user_versions(spark: SparkSession, root: str) -> DataFrame:
     """Write the latest version of every user, delete markers kept, to a new location.
 
@@ -227,3 +239,12 @@ FROM ({USERS_TO_SILVER_SQL})
 GROUP BY user_id, _version
 HAVING count(*) > 1
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT r.topic, r.reason, CAST(timezone('UTC', m."timestamp") AS DATE) AS day, count(*) AS messages
+FROM ({REJECT_MESSAGES_SQL}) r
+JOIN (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp"
+      FROM (SELECT * FROM user_change_log UNION ALL SELECT * FROM event_change_log)) m
+  USING (topic, "partition", "offset")
+GROUP BY 1, 2, 3
+"""
