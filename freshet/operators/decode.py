@@ -204,6 +204,28 @@ def decode_event_changes(messages: DataFrame, strict: bool = False) -> DataFrame
     return accepted_rows(classify_event_changes(messages, strict), SILVER_EVENTS.fieldNames())
 
 
+def distinct_classified(classified: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per distinct message: ``columns``, ``_reject``, and the raw ``_value`` of rejects only.
+
+    Ingest jobs persist this once and write both silver and the quarantine
+    from it, so each payload is parsed once; the shuffle of the dedup carries
+    the raw payload only for the few rejected messages.
+    """
+    value = F.when(F.col("_reject").isNotNull(), F.col("_value")).alias("_value")
+    return classified.select(*columns, "_reject", value).dropDuplicates(MESSAGE_KEY)
+
+
+def rejects_of(distinct: DataFrame) -> DataFrame:
+    """Quarantine rows ``(topic, partition, offset, reason, value)`` of ``distinct_classified`` output."""
+    return distinct.where(F.col("_reject").isNotNull()).select(
+        F.col("_topic").alias("topic"),
+        F.col("_partition").alias("partition"),
+        F.col("_seq").alias("offset"),
+        F.col("_reject").alias("reason"),
+        F.col("_value").alias("value"),
+    )
+
+
 def rejected_messages(classified: DataFrame) -> DataFrame:
     """Quarantine rows ``(topic, partition, offset, reason, value)`` of one classified feed."""
     return (

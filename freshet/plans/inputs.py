@@ -15,18 +15,18 @@ from freshet.operators.decode import (
     decode_event_changes,
     decode_user_changes,
 )
-from freshet.sources.tables import read_table
+from freshet.sources.tables import read_messages, read_table
 
 USER_TOPIC_LOG = "user_change_log"
 EVENT_TOPIC_LOG = "event_change_log"
 
 
 def user_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, USER_TOPIC_LOG)
+    return read_messages(spark, root, USER_TOPIC_LOG)
 
 
 def event_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, EVENT_TOPIC_LOG)
+    return read_messages(spark, root, EVENT_TOPIC_LOG)
 
 
 def users_silver(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:

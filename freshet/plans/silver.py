@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshet.operators.decode import (
-    accepted_rows,
     classify_event_changes,
     classify_user_changes,
+    distinct_classified,
     rejected_messages,
+    rejects_of,
     rejects_per_day,
 )
 from freshet.operators.versions import compact_versions, user_order, current_events as resolve_events
@@ -19,20 +22,28 @@ from freshet.sources.schemas import REJECTS, SILVER_EVENTS, SILVER_USERS
 from freshet.sources.tables import append_facts, append_versions, scan_table
 
 
+def _ingest(classified: DataFrame, columns: list[str], write_silver, quarantine: str) -> None:
+    rows = distinct_classified(classified, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_silver(rows.where(F.col("_reject").isNull()).select(*columns))
+        append_versions(rejects_of(rows), quarantine)
+    finally:
+        rows.unpersist()
+
+
 def ingest_users(messages: DataFrame, silver: str, quarantine: str) -> None:
-    """Decode user change messages; append accepted rows to ``silver`` and rejects to ``quarantine``."""
-    classified = classify_user_changes(messages)
-    accepted = accepted_rows(classified, SILVER_USERS.fieldNames())
-    append_versions(accepted, silver)
-    append_versions(rejected_messages(classified), quarantine)
+    """Decode user change messages once; append accepted rows to ``silver`` and rejects to ``quarantine``."""
+    _ingest(classify_user_changes(messages), SILVER_USERS.fieldNames(), lambda rows: append_versions(rows, silver),
+            quarantine)
 
 
 def ingest_events(messages: DataFrame, silver: str, quarantine: str) -> None:
-    """Decode event change messages; append accepted rows to ``silver`` (by event date) and rejects."""
-    classified = classify_event_changes(messages)
-    accepted = accepted_rows(classified, SILVER_EVENTS.fieldNames())
-    append_facts(accepted, silver, partition_by="event_date", sort_by=("user_id", "timestamp"))
-    append_versions(rejected_messages(classified), quarantine)
+    """Decode event change messages once; append accepted rows to ``silver`` (by event date) and rejects."""
+    _ingest(
+        classify_event_changes(messages), SILVER_EVENTS.fieldNames(),
+        lambda rows: append_facts(rows, silver, partition_by="event_date", sort_by=("user_id", "timestamp")),
+        quarantine,
+    )
 
 
 def users_to_silver(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,21 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return spark.read.schema(schema or TABLES[name]).parquet(table_path(root, name))
 
 
+def read_messages(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a change-message table, spread over the cluster when its files give too few splits.
+
+    Parquet splits on row groups, so a large file written as one row group is
+    read, and its JSON parsed, by a single task. When the scan has fewer
+    partitions than the cluster's default parallelism, the messages are
+    spread round-robin first; a scan with enough splits is left alone.
+    """
+    messages = read_table(spark, root, name)
+    parallelism = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < parallelism:
+        messages = messages.repartition(parallelism)
+    return messages
+
+
 def scan_table(spark: SparkSession, location: str, schema: StructType, columns: list[str] | None = None) -> DataFrame:
     """Read a silver or gold table at ``location``; only ``columns`` reach the scan when given."""
     df = spark.read.schema(schema).parquet(location)
