@@ -50,3 +50,35 @@ def typed_events(feed: DataFrame) -> DataFrame:
         F.col("_id").alias("event_id"), "event_type", "amount", "user_id",
         parse_timestamp_text(F.col("timestamp")).alias("timestamp"), "_ingested_at", "_partition", "_offset",
     )
+
+
+# The flat feeds as they travel: one JSON row per message, either as the value
+# itself or as the ``after`` object of an envelope.
+
+FLAT_USER = "id bigint, name string, email string, created_at string"
+FLAT_EVENT = "_id string, event_type string, amount decimal(10,2), user_id bigint, timestamp string"
+
+
+def _flat_rows(messages: DataFrame, schema: str) -> DataFrame:
+    payload = F.coalesce(F.get_json_object(F.col("value"), "$.after"), F.col("value"))
+    return (
+        messages.where(F.col("value").isNotNull())
+        .select(F.from_json(payload, schema).alias("_row"), F.col("partition").alias("_partition"),
+                F.col("offset").alias("_offset"), F.col("timestamp").alias("_ingested_at"))
+        .where(F.col("_row").isNotNull())
+        .select("_row.*", "_partition", "_offset", "_ingested_at")
+    )
+
+
+def read_flat_users(messages: DataFrame) -> DataFrame:
+    """Flat user rows from messages (``id, name, email, created_at`` as text, plus the message position).
+
+    Messages without a payload, or whose envelope has a null ``after``, give no row.
+    The result has the columns of the stored flat user feed, so ``typed_users`` applies.
+    """
+    return _flat_rows(messages, FLAT_USER)
+
+
+def read_flat_events(messages: DataFrame) -> DataFrame:
+    """Flat event rows from messages, ``amount`` as decimal(10,2); the columns of the stored flat event feed."""
+    return _flat_rows(messages, FLAT_EVENT)

@@ -196,3 +196,25 @@ def test_latest_version_read_limits_before_the_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+def test_flat_feed_messages_decode_to_the_stored_feeds(spark):
+    from freshet.sources import legacy
+    from freshet.sources.tables import read_table
+
+    root = data_dir(ROOT)
+    for name, reader, fields in (("legacy_user_feed", legacy.read_flat_users, ["id", "name", "email", "created_at"]),
+                                 ("legacy_event_feed", legacy.read_flat_events,
+                                  ["_id", "event_type", "amount", "user_id", "timestamp"])):
+        feed = read_table(spark, root, name)
+        as_json = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+        messages = feed.select(
+            F.lit(None).cast("string").alias("key"),
+            F.when(F.col("_offset") % 2 == 0, F.to_json(F.struct(F.parse_json(as_json).alias("after"))))
+            .otherwise(as_json).alias("value"),
+            F.lit(name).alias("topic"), F.col("_partition").alias("partition"), F.col("_offset").alias("offset"),
+            F.col("_ingested_at").alias("timestamp"),
+        )
+        columns = fields + ["_partition", "_offset", "_ingested_at"]
+        assert Counter(map(tuple, reader(messages).select(*columns).collect())) == Counter(
+            map(tuple, feed.select(*columns).collect()))
