@@ -218,3 +218,18 @@ def test_flat_feed_messages_decode_to_the_stored_feeds(spark):
         columns = fields + ["_partition", "_offset", "_ingested_at"]
         assert Counter(map(tuple, reader(messages).select(*columns).collect())) == Counter(
             map(tuple, feed.select(*columns).collect()))
+
+
+def test_schedule_replay_equals_brute_force_replay(spark):
+    """Each build decodes only the messages that had arrived by then, from scratch; the result must be the same."""
+    from freshet.functions.time import ts_lit
+    from freshet.session import new_run_dir
+
+    root = data_dir("sf0.001")
+    replayed = Counter(map(tuple, gold.daily_schedule_replay(spark, root, "2026-01-06", "2026-01-20").collect()))
+    target = gold.GoldTable(spark, f"{new_run_dir(spark, 'brute_force_replay')}/gold")
+    for build_time in gold.schedule("2026-01-06", "2026-01-20"):
+        visible = F.col("timestamp") <= ts_lit(build_time)
+        gold.incremental_build(decode_event_changes(inputs.event_log(spark, root).where(visible)),
+                               decode_user_changes(inputs.user_log(spark, root).where(visible)), target, build_time)
+    assert replayed == Counter(map(tuple, target.current().collect()))
