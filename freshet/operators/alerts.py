@@ -53,6 +53,19 @@ def evaluate_states(samples: DataFrame, keys: Sequence[str], time_col: str, brea
     return df.withColumn("transition", transition).drop("_breach", "_run", "_run_start")
 
 
+RULES_BROADCAST_LIMIT = 10_000
+
+
+def small_side(df: DataFrame, max_rows: int = RULES_BROADCAST_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The row count is checked (one small job) before the hint is given, so a
+    table that grows past the bound falls back to a shuffled join instead of
+    being shipped to every executor.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Rows equal in ``(rule, series, eval_ts)`` are copies of one sample."""
     return samples.dropDuplicates(["rule", "series", "eval_ts"])
@@ -61,9 +74,10 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 def alert_states(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """Replay rules over a history of samples: one row per distinct sample with state and transition.
 
-    The rule table has one row per rule, so it is broadcast to the samples.
+    The rule table has one row per rule; it is broadcast to the samples once
+    its size is checked.
     """
-    joined = distinct_samples(samples).join(F.broadcast(rules), "rule", "inner")
+    joined = distinct_samples(samples).join(small_side(rules), "rule", "inner")
     breach = breaching(F.col("value"), F.col("comparator"), F.col("threshold"))
     states = evaluate_states(joined, ["rule", "series"], "eval_ts", breach, F.col("pending_s"))
     return states.select("rule", "series", "eval_ts", "value", "state", "severity", "transition")

@@ -36,9 +36,10 @@ from freshet.plans import inputs
 from freshet.plans.silver import ACTIVE_USERS_SQL, EVENTS_TO_SILVER_SQL
 from freshet.session import new_run_dir
 from freshet.sources.schemas import GOLD, SILVER_EVENTS, SILVER_USERS
-from freshet.sources.tables import append_versions, overwrite_table, scan_table
+from freshet.sources.tables import append_versions, overwrite_table, partition_dates, scan_table
 
 BUILD_NOW = "2026-02-08 00:00:00"
+EPOCH_DAY = date(1970, 1, 1)
 GOLD_CHECK_COLUMNS = GOLD_COLUMNS
 
 
@@ -50,6 +51,7 @@ class GoldTable:
     location: str
     base: DataFrame | None = None
     written: bool = False
+    _base_mark: date | None = None
 
     def read(self) -> DataFrame:
         parts = [self.base.select(*GOLD.fieldNames())] if self.base is not None else []
@@ -74,6 +76,22 @@ class GoldTable:
     def current(self) -> DataFrame:
         return resolve_gold(self.read())
 
+    def mark(self) -> date:
+        """The high-water mark: the latest date held, 1970-01-01 when empty.
+
+        The base table's mark is computed once. The appended versions are
+        partitioned by date, so their latest date is read from the folder
+        listing, without a job over the rows.
+        """
+        marks = [EPOCH_DAY]
+        if self.base is not None:
+            if self._base_mark is None:
+                self._base_mark = read_mark(self.base)
+            marks.append(self._base_mark)
+        if self.written:
+            marks.extend(partition_dates(self.spark, self.location, "date"))
+        return max(marks)
+
 
 def incremental_build(events_silver: DataFrame, users_silver: DataFrame, target: GoldTable, now) -> date:
     """Recompute whole days from the target's high-water mark and append them as newer versions.
@@ -82,7 +100,7 @@ def incremental_build(events_silver: DataFrame, users_silver: DataFrame, target:
     its own output. Days before the mark are untouched, so late events for
     them wait for a backfill or a full refresh. Returns the mark used.
     """
-    mark = read_mark(target.read())
+    mark = target.mark()
     rows = build_daily_user_activity(filter_since_mark(events_silver, mark), users_silver)
     target.append(with_build_time(rows, ts_lit(now)))
     return mark

@@ -87,6 +87,28 @@ def create_tables(spark: SparkSession, root: str, layers: dict[str, StructType],
     return locations
 
 
+def partition_dates(spark: SparkSession, location: str, column: str) -> list:
+    """The values of date partition ``column`` present under ``location``, read from the folder listing."""
+    from datetime import date
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    found = []
+    prefix = f"{column}="
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            try:
+                found.append(date.fromisoformat(name[len(prefix):]))
+            except ValueError:
+                continue
+    return found
+
+
 def _exists(spark: SparkSession, location: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

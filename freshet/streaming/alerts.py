@@ -37,7 +37,7 @@ from pyspark.sql.types import (
 )
 
 from freshet.functions.time import epoch_seconds, floor_seconds
-from freshet.operators.alerts import FIRING, NO_DATA, NORMAL, PENDING
+from freshet.operators.alerts import FIRING, NO_DATA, NORMAL, PENDING, small_side
 from freshet.streaming.batches import read_batches, write_batch
 
 # The per-group functions run in Python workers; shipping them by value means
@@ -93,7 +93,7 @@ def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
 
 def alert_state_stream(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """Per-sample alert states of a stream of samples under a static rule table."""
-    joined = samples.join(F.broadcast(rules), "rule", "inner").select(
+    joined = samples.join(small_side(rules), "rule", "inner").select(
         "rule", "series", F.unix_micros("eval_ts").alias("eval_us"), "value", "comparator", "threshold",
         "pending_s", "severity",
     )
