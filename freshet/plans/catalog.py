@@ -18,6 +18,7 @@ JOBS = {
     "current_events": silver.current_events,
     "version_conflicts": silver.version_conflicts,
     "quarantine_summary": silver.quarantine_summary,
+    "compact_event_versions": silver.compact_event_versions,
     # The daily activity table.
     "daily_user_activity": gold.daily_user_activity,
     "gold_full_refresh": gold.gold_full_refresh,
@@ -95,6 +96,7 @@ REFERENCE_SQL = {
     "current_events": silver.CURRENT_EVENTS_SQL,
     "version_conflicts": silver.VERSION_CONFLICTS_SQL,
     "quarantine_summary": silver.QUARANTINE_SUMMARY_SQL,
+    "compact_event_versions": silver.COMPACT_EVENT_VERSIONS_SQL,
     "daily_user_activity": gold.DAILY_USER_ACTIVITY_SQL,
     "gold_full_refresh": gold.GOLD_FULL_REFRESH_SQL,
     "gold_incremental": gold.GOLD_INCREMENTAL_SQL,
@@ -153,6 +155,7 @@ JSON_COLUMNS = {
     "events_to_silver": ("metadata",),
     "current_events": ("metadata",),
     "stream_events_to_silver": ("metadata",),
+    "compact_event_versions": ("metadata",),
     "snapshot_to_changes": ("key", "value"),
     "diff_to_changes": ("before", "after"),
     "documents_to_changes": ("key", "value"),

@@ -14,7 +14,7 @@ from freshet.operators.decode import (
     rejects_of,
     rejects_per_day,
 )
-from freshet.operators.versions import compact_versions, user_order, current_events as resolve_events
+from freshet.operators.versions import compact_versions, event_order, user_order, current_events as resolve_events
 from freshet.operators.versions import version_conflicts as find_version_conflicts
 from freshet.plans import inputs
 from freshet.session import new_run_dir
@@ -96,6 +96,19 @@ def compact_user_versions(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, f"{run}/users_compacted", SILVER_USERS)
 
 
+def compact_event_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the latest change of every event document, delete markers kept, to a new location.
+
+    Readers of current events then scan one row per document instead of every
+    change message; resolving current events over the compacted rows plus any
+    newer changes gives the same answer. The rows stay partitioned by event date.
+    """
+    run = new_run_dir(spark, "compact_event_versions")
+    compacted = compact_versions(inputs.events_silver(spark, root), ["event_id"], event_order())
+    append_facts(compacted, f"{run}/events_compacted", partition_by="event_date", sort_by=("user_id", "timestamp"))
+    return scan_table(spark, f"{run}/events_compacted", SILVER_EVENTS).select(*SILVER_EVENTS.fieldNames())
+
+
 def current_events(spark: SparkSession, root: str) -> DataFrame:
     """One row per event document: latest change wins, deleted documents are gone."""
     return resolve_events(inputs.events_silver(spark, root))
@@ -259,3 +272,8 @@ JOIN (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "off
   USING (topic, "partition", "offset")
 GROUP BY 1, 2, 3
 """
+
+COMPACT_EVENT_VERSIONS_SQL = f"""
+SELECT * FROM ({EVENTS_TO_SILVER_SQL})
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _version DESC, _seq DESC) = 1
+"""

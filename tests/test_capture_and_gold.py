@@ -233,3 +233,12 @@ def test_schedule_replay_equals_brute_force_replay(spark):
         gold.incremental_build(decode_event_changes(inputs.event_log(spark, root).where(visible)),
                                decode_user_changes(inputs.user_log(spark, root).where(visible)), target, build_time)
     assert replayed == Counter(map(tuple, target.current().collect()))
+
+
+def test_current_events_survive_event_compaction(spark):
+    from freshet.plans import silver
+
+    root = data_dir(ROOT)
+    compacted = silver.compact_event_versions(spark, root)
+    assert Counter(map(tuple, current_events(compacted).collect())) == Counter(
+        map(tuple, current_events(inputs.events_silver(spark, root)).collect()))
