@@ -198,16 +198,26 @@ def weekly_totals(df: DataFrame, time_col: str, bad: Column) -> DataFrame:
 
 
 def throughput_degradation(spark, events: DataFrame, first_minute: str, last_minute: str, ratio: float = 0.2,
-                           window_min: int = 60) -> DataFrame:
+                           window_min: int = 60, block_min: int = 1440) -> DataFrame:
     """Per minute of ``[first_minute, last_minute]``: ingest count, mean of the previous
     ``window_min`` minutes (zeros included, also before the range), and a degraded flag.
 
     Counts are aggregated per minute first and joined to a dense minute grid,
-    so the trailing window slides over one row per minute.
+    so the trailing window slides over one row per minute. The grid is cut into
+    blocks of ``block_min`` minutes that are windowed in parallel; the last
+    ``window_min`` minutes of each block are copied into the next one as its
+    lead-in, so every minute still sees its whole trailing hour.
     """
     lead_in = epoch_seconds(first_minute) - window_min * 60
-    grid = spark.range(lead_in, epoch_seconds(last_minute) + 1, 60).select(
-        F.timestamp_seconds(F.col("id")).alias("minute")
+    minutes = (epoch_seconds(last_minute) - lead_in) // 60 + 1
+    i = F.col("id")
+    block = F.floor(i / F.lit(block_min))
+    copies = F.when(i % F.lit(block_min) >= F.lit(block_min - window_min), F.array(block, block + 1)).otherwise(
+        F.array(block))
+    grid = spark.range(0, minutes).select(
+        F.timestamp_seconds(F.lit(lead_in) + i * F.lit(60)).alias("minute"),
+        block.alias("_own"),
+        F.explode(copies).alias("_block"),
     )
     lo = F.timestamp_seconds(F.lit(lead_in))
     hi = ts_lit(last_minute) + F.make_dt_interval(mins=F.lit(1))
@@ -216,9 +226,13 @@ def throughput_degradation(spark, events: DataFrame, first_minute: str, last_min
         .groupBy(floor_to_minute(F.col("_ingested_at")).alias("minute"))
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    dense = grid.join(counts, "minute", "left").select("minute", F.coalesce(F.col("events"), F.lit(0)).alias("events"))
-    trailing = F.avg("events").over(Window.orderBy("minute").rowsBetween(-window_min, -1))
-    out = dense.withColumn("trailing_avg", trailing).where(F.col("minute") >= ts_lit(first_minute))
+    dense = grid.join(counts, "minute", "left").select(
+        "minute", "_own", "_block", F.coalesce(F.col("events"), F.lit(0)).alias("events"))
+    trailing = F.avg("events").over(Window.partitionBy("_block").orderBy("minute").rowsBetween(-window_min, -1))
+    out = (
+        dense.withColumn("trailing_avg", trailing)
+        .where((F.col("_block") == F.col("_own")) & (F.col("minute") >= ts_lit(first_minute)))
+    )
     return out.select(
         "minute", "events", "trailing_avg",
         ((F.col("trailing_avg") > 0) & (F.col("events") < F.lit(ratio) * F.col("trailing_avg"))).alias("degraded"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from freshet.functions.time import floor_to_second
 from freshet.operators.decode import decode_event_changes, decode_user_changes
+from freshet.operators import slo
 from freshet.operators.gold import daily_user_activity
 from freshet.operators.versions import current_events, current_gold
 from freshet.plans import capture, gold, inputs, monitoring
@@ -242,3 +243,17 @@ def test_current_events_survive_event_compaction(spark):
     compacted = silver.compact_event_versions(spark, root)
     assert Counter(map(tuple, current_events(compacted).collect())) == Counter(
         map(tuple, current_events(inputs.events_silver(spark, root)).collect()))
+
+
+def test_trailing_hour_is_the_same_in_day_blocks_and_in_one_block(spark):
+    events = inputs.events_silver(spark, data_dir(ROOT))
+    args = ("2026-01-13 22:30:00", "2026-01-15 01:30:00")
+
+    def rows(block_min):
+        df = slo.throughput_degradation(spark, events, *args, block_min=block_min)
+        return sorted(tuple(r) for r in df.collect())
+
+    blocked = rows(97)
+    assert len(blocked) == 27 * 60 + 1
+    assert blocked == rows(10**6)
+    assert any(r[1] > 0 for r in blocked)
