@@ -125,6 +125,7 @@ REFERENCE_SQL = {
     "list_activity": dashboards.LIST_ACTIVITY_SQL,
     "gold_staleness_hours": dashboards.GOLD_STALENESS_HOURS_SQL,
     "check_gold_not_null": checks.CHECK_GOLD_NOT_NULL_SQL,
+    "check_staging_not_null": checks.CHECK_STAGING_NOT_NULL_SQL,
     "null_rows": checks.NULL_ROWS_SQL,
     "check_unique": checks.CHECK_UNIQUE_SQL,
     "orphan_events": checks.ORPHAN_EVENTS_SQL,
@@ -141,6 +142,8 @@ REFERENCE_SQL = {
     "latency_slo": monitoring.LATENCY_SLO_SQL,
     "error_budget": monitoring.ERROR_BUDGET_SQL,
     "route_changes": capture.ROUTE_CHANGES_SQL,
+    "diff_to_changes": capture.DIFF_TO_CHANGES_SQL,
+    "snapshot_reconcile": capture.SNAPSHOT_RECONCILE_SQL,
     "legacy_users_to_silver": capture.LEGACY_USERS_TO_SILVER_SQL,
     "legacy_events_to_silver": capture.LEGACY_EVENTS_TO_SILVER_SQL,
     "stream_users_to_silver": streams.STREAM_USERS_TO_SILVER_SQL,

@@ -23,7 +23,12 @@ from freshet.plans.dashboards import ACTIVE_USERS_SQL
 from freshet.plans.gold import CURRENT_GOLD_SQL
 from freshet.plans.silver import (
     CURRENT_USERS_SQL,
+    EVENT_CHANGES_SQL,
+    EVENT_REASON_SQL,
     EVENTS_TO_SILVER_SQL,
+    JSON_INT_SQL,
+    USER_CHANGES_SQL,
+    USER_REASON_SQL,
     REJECT_MESSAGES_SQL,
     USERS_TO_SILVER_SQL,
 )
@@ -145,3 +150,31 @@ SELECT p.topic, p."partition", p.produced, coalesce(l.landed, 0) AS landed, coal
        p.produced - coalesce(l.landed, 0) - coalesce(r.rejected, 0) = 0 AS complete
 FROM produced p LEFT JOIN landed l USING (topic, "partition") LEFT JOIN rejected r USING (topic, "partition")
 """
+
+# Strict decoding: missing names, emails, event types and event times stay null.
+CHECK_STAGING_NOT_NULL_SQL = f"""
+WITH u AS (
+    SELECT uid AS user_id, json_extract_string(value, '$.after.full_name') AS full_name,
+           json_extract_string(value, '$.after.email') AS email, op
+    FROM ({USER_CHANGES_SQL}) WHERE ({USER_REASON_SQL}) IS NULL
+    QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ver DESC, "offset" DESC) = 1
+),
+active AS (SELECT * FROM u WHERE op <> 'd'),
+e AS (
+    SELECT CASE WHEN doc_ok AND json_type(doc, '$.user_id') IN {JSON_INT_SQL}
+                THEN CAST(json_extract_string(doc, '$.user_id') AS BIGINT) END AS user_id,
+           CASE WHEN doc_ok THEN json_extract_string(doc, '$.event_type') END AS event_type,
+           CASE WHEN doc_ok AND json_type(doc, '$.ts."$date"') IN {JSON_INT_SQL}
+                THEN to_timestamp(floor(CAST(json_extract_string(doc, '$.ts."$date"') AS BIGINT) / 1000.0)) END AS ts
+    FROM ({EVENT_CHANGES_SQL}) WHERE ({EVENT_REASON_SQL}) IS NULL AND op IN ('r', 'c', 'u')
+),
+counts AS (
+    SELECT 'users' AS model, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS failures FROM active
+    UNION ALL SELECT 'users', 'full_name', count(*) FILTER (WHERE full_name IS NULL) FROM active
+    UNION ALL SELECT 'users', 'email', count(*) FILTER (WHERE email IS NULL) FROM active
+    UNION ALL SELECT 'events', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM e
+    UNION ALL SELECT 'events', 'event_type', count(*) FILTER (WHERE event_type IS NULL) FROM e
+    UNION ALL SELECT 'events', 'timestamp', count(*) FILTER (WHERE ts IS NULL) FROM e
+)
+SELECT model, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM counts
+"""

@@ -129,7 +129,7 @@ _LIVE_MESSAGES = r"""
     WHERE value IS NOT NULL AND NOT regexp_matches(value, '^\s*$') AND NOT regexp_matches(value, '^\s*null\s*$')
 """
 
-_INT = "('UBIGINT', 'BIGINT')"
+JSON_INT_SQL = "('UBIGINT', 'BIGINT')"
 
 USER_CHANGES_SQL = rf"""
     SELECT *,
@@ -137,11 +137,11 @@ USER_CHANGES_SQL = rf"""
     FROM (
         SELECT *,
             CASE WHEN is_obj AND json_type(value, '$.op') = 'VARCHAR' THEN json_extract_string(value, '$.op') END AS op,
-            CASE WHEN is_obj AND json_type(value, '$.ts_ms') IN {_INT}
+            CASE WHEN is_obj AND json_type(value, '$.ts_ms') IN {JSON_INT_SQL}
                  THEN CAST(json_extract_string(value, '$.ts_ms') AS BIGINT) END AS ver,
-            CASE WHEN is_obj AND json_type(value, '$.after.user_id') IN {_INT}
+            CASE WHEN is_obj AND json_type(value, '$.after.user_id') IN {JSON_INT_SQL}
                       THEN CAST(json_extract_string(value, '$.after.user_id') AS BIGINT)
-                 WHEN is_obj AND json_type(value, '$.before.user_id') IN {_INT}
+                 WHEN is_obj AND json_type(value, '$.before.user_id') IN {JSON_INT_SQL}
                       THEN CAST(json_extract_string(value, '$.before.user_id') AS BIGINT) END AS uid
         FROM ({_LIVE_MESSAGES.format(log="user_change_log")})
     )
@@ -156,7 +156,7 @@ USERS_TO_SILVER_SQL = rf"""
 SELECT uid AS user_id,
        coalesce(CASE WHEN is_obj THEN json_extract_string(value, '$.after.full_name') END, '') AS full_name,
        coalesce(CASE WHEN is_obj THEN json_extract_string(value, '$.after.email') END, '') AS email,
-       CASE WHEN op <> 'd' AND json_type(value, '$.after.updated_at') IN {_INT}
+       CASE WHEN op <> 'd' AND json_type(value, '$.after.updated_at') IN {JSON_INT_SQL}
             THEN to_timestamp(floor(CAST(json_extract_string(value, '$.after.updated_at') AS BIGINT) / 1000000.0))
             ELSE to_timestamp(0) END AS updated_at,
        ver AS _version,
@@ -189,7 +189,7 @@ EVENT_CHANGES_SQL = rf"""
         FROM (
             SELECT *,
                 CASE WHEN is_obj AND json_type(value, '$.op') = 'VARCHAR' THEN json_extract_string(value, '$.op') END AS op,
-                CASE WHEN is_obj AND json_type(value, '$.ts_ms') IN {_INT}
+                CASE WHEN is_obj AND json_type(value, '$.ts_ms') IN {JSON_INT_SQL}
                      THEN CAST(json_extract_string(value, '$.ts_ms') AS BIGINT) END AS ver,
                 CASE WHEN is_obj AND json_type(value, '$.after') = 'VARCHAR'
                      THEN json_extract_string(value, '$.after') END AS doc
@@ -207,10 +207,10 @@ EVENT_REASON_SQL = """
 EVENTS_TO_SILVER_SQL = rf"""
 SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date FROM (
 SELECT eid AS event_id,
-       CASE WHEN doc_ok AND json_type(doc, '$.user_id') IN {_INT}
+       CASE WHEN doc_ok AND json_type(doc, '$.user_id') IN {JSON_INT_SQL}
             THEN CAST(json_extract_string(doc, '$.user_id') AS BIGINT) END AS user_id,
        coalesce(CASE WHEN doc_ok THEN json_extract_string(doc, '$.event_type') END, '') AS event_type,
-       CASE WHEN doc_ok AND json_type(doc, '$.ts."$date"') IN {_INT}
+       CASE WHEN doc_ok AND json_type(doc, '$.ts."$date"') IN {JSON_INT_SQL}
             THEN to_timestamp(floor(CAST(json_extract_string(doc, '$.ts."$date"') AS BIGINT) / 1000.0))
             ELSE to_timestamp(0) END AS "timestamp",
        CASE WHEN doc_ok AND json_type(doc, '$.metadata') <> 'NULL'
