@@ -3,9 +3,9 @@
 A rule compares a series value with a threshold (``lt`` or ``gt``). A breach
 that lasts ``pending_s`` seconds fires; one healthy sample resets it; a
 missing value (NoData) also ends a breaching run. States are computed with
-window functions partitioned by ``(rule, series)``: a series holds one sample
-per evaluation interval, so its size grows with the time covered, not with the
-data volume, while many series run in parallel.
+window functions over day blocks of each ``(rule, series)``, with one carried
+summary row per series and day, so neither a long history nor a series with a
+large share of the samples sits in one task.
 """
 
 from __future__ import annotations
@@ -25,13 +25,39 @@ def breaching(value: Column, comparator: Column, threshold: Column) -> Column:
     return F.when(comparator == F.lit("lt"), value < threshold).when(comparator == F.lit("gt"), value > threshold)
 
 
-def evaluate_states(samples: DataFrame, keys: Sequence[str], time_col: str, breach: Column, pending_s: Column) -> DataFrame:
+SERIES_ROWS_PER_TASK = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest group of ``keys`` (one aggregation, combined map-side)."""
+    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
+def evaluate_states(samples: DataFrame, keys: Sequence[str], time_col: str, breach: Column, pending_s: Column,
+                    largest_series: int | None = None, max_series_rows: int = SERIES_ROWS_PER_TASK,
+                    block_s: int = 86_400) -> DataFrame:
     """Add ``state`` and ``transition`` to samples of one or more series.
 
-    ``breach`` is true, false or null (no data). A run of consecutive breaching
-    samples gets an id from the running count of non-breaching samples; the
-    first time of its run decides between Pending and Firing.
+    ``breach`` is true, false or null (no data). A healthy or missing sample is
+    a reset; the breaching samples after a reset form one run, and the first
+    time of its run decides between Pending and Firing.
+
+    ``largest_series`` bounds the samples of the largest series when the
+    caller knows it (a tick grid); otherwise it is counted with one
+    aggregation. Series up to ``max_series_rows`` samples are windowed whole,
+    one task each; beyond that every series is cut into time blocks.
     """
+    if largest_series is None:
+        largest_series = largest_group(samples, keys)
+    if largest_series <= max_series_rows:
+        return _states_per_series(samples, keys, time_col, breach, pending_s)
+    return _states_in_blocks(samples, keys, time_col, breach, pending_s, block_s)
+
+
+def _states_per_series(samples: DataFrame, keys: Sequence[str], time_col: str, breach: Column,
+                       pending_s: Column) -> DataFrame:
+    """One window pass per series. A run of consecutive breaching samples gets an id
+    from the running count of non-breaching samples; its first time is the run start."""
     order = Window.partitionBy(*keys).orderBy(time_col)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = samples.withColumn("_breach", breach)
@@ -53,6 +79,72 @@ def evaluate_states(samples: DataFrame, keys: Sequence[str], time_col: str, brea
     return df.withColumn("transition", transition).drop("_breach", "_run", "_run_start")
 
 
+def _states_in_blocks(samples: DataFrame, keys: Sequence[str], time_col: str, breach: Column, pending_s: Column,
+                      block_s: int) -> DataFrame:
+    """Each series cut into blocks of ``block_s`` seconds that are windowed in
+    parallel, so a series holding a large share of the samples is spread over
+    many tasks. What crosses a block boundary is carried by one summary row per
+    series and block (ordered per series, one row per block): the start of the
+    run still open when the block begins, and the state of the block's last
+    sample for the next block's first transition.
+    """
+    t = F.col(time_col)
+    series_block = [*keys, "_block"]
+    in_block = Window.partitionBy(*series_block).orderBy(time_col)
+    df = samples.withColumn("_breach", breach).withColumn("_block", F.floor(F.unix_seconds(t) / F.lit(block_s)))
+    reset_time = F.when(~F.coalesce(F.col("_breach"), F.lit(False)), t)
+    df = df.withColumn("_reset", F.max(reset_time).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    # Start of a run that begins inside the block: its first breaching sample after the reset.
+    df = df.withColumn("_local_start", F.min(F.when(F.col("_breach"), t)).over(Window.partitionBy(*series_block, "_reset")))
+
+    last = F.max_by(F.struct(t.alias("_t"), "_breach", "_reset", "_local_start", pending_s.alias("_pending")), t)
+    blocks = df.groupBy(*series_block).agg(
+        F.min(t).alias("_first"), F.max(reset_time).alias("_block_reset"), last.alias("_last"),
+    )
+    by_block = Window.partitionBy(*keys).orderBy("_block")
+    # Run open after a block with a reset: it started at the block's last run start,
+    # or at the next block's first sample when the block ends healthy or missing.
+    open_after = F.when(
+        F.col("_block_reset").isNotNull(),
+        F.when(F.col("_last._breach") & F.col("_last._reset").isNotNull(), F.col("_last._local_start"))
+        .otherwise(F.lead("_first").over(by_block)),
+    )
+    carried_start = F.coalesce(
+        F.last("_open_after", ignorenulls=True).over(by_block.rowsBetween(Window.unboundedPreceding, -1)),
+        F.min("_first").over(Window.partitionBy(*keys)),
+    )
+    end = F.col("_last")
+    end_start = _run_start(end["_breach"], end["_reset"], F.col("_carried_start"), end["_local_start"])
+    end_state = _state(end["_breach"], F.unix_seconds(end["_t"]) - F.unix_seconds(end_start), end["_pending"])
+    carried = (
+        blocks.withColumn("_open_after", open_after)
+        .withColumn("_carried_start", carried_start)
+        .withColumn("_end_state", end_state)
+        .select(*series_block, "_carried_start", F.lag("_end_state").over(by_block).alias("_state_before"))
+    )
+    df = df.join(carried, series_block, "left")
+    run_start = _run_start(F.col("_breach"), F.col("_reset"), F.col("_carried_start"), F.col("_local_start"))
+    df = df.withColumn("state", _state(F.col("_breach"), F.unix_seconds(t) - F.unix_seconds(run_start), pending_s))
+    previous = F.coalesce(F.lag("state").over(in_block), F.col("_state_before"))
+    transition = F.when(previous.isNull(), F.col("state") != F.lit(NORMAL)).otherwise(F.col("state") != previous)
+    return df.withColumn("transition", transition).drop(
+        "_breach", "_block", "_reset", "_local_start", "_carried_start", "_state_before")
+
+
+def _run_start(breach: Column, reset: Column, carried_start: Column, local_start: Column) -> Column:
+    """First time of a breaching sample's run: carried in when no reset precedes it in its block."""
+    return F.when(breach, F.when(reset.isNull(), carried_start).otherwise(local_start))
+
+
+def _state(breach: Column, elapsed_s: Column, pending_s: Column) -> Column:
+    return (
+        F.when(breach.isNull(), F.lit(NO_DATA))
+        .when(~breach, F.lit(NORMAL))
+        .when(elapsed_s < pending_s, F.lit(PENDING))
+        .otherwise(F.lit(FIRING))
+    )
+
+
 RULES_BROADCAST_LIMIT = 10_000
 
 
@@ -79,7 +171,9 @@ def alert_states(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """
     joined = distinct_samples(samples).join(small_side(rules), "rule", "inner")
     breach = breaching(F.col("value"), F.col("comparator"), F.col("threshold"))
-    states = evaluate_states(joined, ["rule", "series"], "eval_ts", breach, F.col("pending_s"))
+    # Copies included, the raw count bounds each series' distinct samples.
+    largest = largest_group(samples, ["rule", "series"])
+    states = evaluate_states(joined, ["rule", "series"], "eval_ts", breach, F.col("pending_s"), largest_series=largest)
     return states.select("rule", "series", "eval_ts", "value", "state", "severity", "transition")
 
 
@@ -112,11 +206,11 @@ def trailing_minute_counts(rows: DataFrame, time_col: str, ticks: DataFrame, tic
 
 
 def threshold_alert(series: DataFrame, tick_col: str, comparator: str, threshold: float, pending_s: int,
-                    severity: str) -> DataFrame:
-    """States of one series of ``(tick, value)`` under one rule."""
+                    severity: str, ticks: int | None = None) -> DataFrame:
+    """States of one series of ``(tick, value)`` under one rule; ``ticks`` is the grid's length when known."""
     breach = breaching(F.col("value"), F.lit(comparator), F.lit(threshold))
     one = series.withColumn("_series", F.lit(1))
-    states = evaluate_states(one, ["_series"], tick_col, breach, F.lit(pending_s))
+    states = evaluate_states(one, ["_series"], tick_col, breach, F.lit(pending_s), largest_series=ticks)
     return states.select(tick_col, "value", "state", F.lit(severity).alias("severity"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.functions.time import tick_range
+from freshet.functions.time import tick_count, tick_range
 from freshet.operators import alerts, slo
 from freshet.operators.decode import counted_events
 from freshet.operators.versions import gold_order
@@ -32,7 +32,8 @@ def flatline_over(spark: SparkSession, events_silver: DataFrame, rules: DataFram
     ticks = tick_range(spark, start, end, int(rule["interval_s"]), "tick")
     values = alerts.trailing_minute_counts(events_silver.select("_ingested_at"), "_ingested_at", ticks, "tick")
     return alerts.threshold_alert(
-        values, "tick", rule["comparator"], rule["threshold"], int(rule["pending_s"]), rule["severity"]
+        values, "tick", rule["comparator"], rule["threshold"], int(rule["pending_s"]), rule["severity"],
+        ticks=tick_count(start, end, int(rule["interval_s"])),
     )
 
 
@@ -53,7 +54,8 @@ def staleness_alert(spark: SparkSession, root: str, start: str = "2026-01-24 00:
     rule = alerts.rule_of(_rules(spark, root), STALENESS_RULE)
     values = staleness_ticks(spark, root, start, end, int(rule["interval_s"]))
     return alerts.threshold_alert(
-        values, "tick", rule["comparator"], rule["threshold"], int(rule["pending_s"]), rule["severity"]
+        values, "tick", rule["comparator"], rule["threshold"], int(rule["pending_s"]), rule["severity"],
+        ticks=tick_count(start, end, int(rule["interval_s"])),
     )
 
 
