@@ -42,6 +42,17 @@ def scan_table(spark: SparkSession, location: str, schema: StructType, columns:
     return df.select(*columns) if columns else df
 
 
+def by_partition_column(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rows rebalanced on the partition column before a partitioned write.
+
+    Without it every task writes one small file into every day folder it
+    touches. The rebalance is planned by adaptive execution: it merges small
+    shuffle partitions and splits a day holding a large share of the rows
+    across several tasks, so no day funnels into one writer.
+    """
+    return df.hint("rebalance", partition_by) if partition_by else df
+
+
 def append_facts(df: DataFrame, location: str, partition_by: str | None = "event_date",
                  sort_by: tuple[str, ...] = ("user_id", "timestamp")) -> None:
     """Append-only fact sink: rows are sorted inside each file so Parquet statistics can skip row groups.
@@ -50,7 +61,7 @@ def append_facts(df: DataFrame, location: str, partition_by: str | None = "event
     writer needs anyway, so no second sort is planned.
     """
     order = ((partition_by,) if partition_by else ()) + tuple(sort_by)
-    writer = df.sortWithinPartitions(*order).write.mode("append")
+    writer = by_partition_column(df, partition_by).sortWithinPartitions(*order).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(location)
@@ -58,7 +69,7 @@ def append_facts(df: DataFrame, location: str, partition_by: str | None = "event
 
 def append_versions(df: DataFrame, location: str, partition_by: str | None = None) -> None:
     """Upsert by appending newer versions; readers resolve the latest one. Nothing is rewritten."""
-    writer = df.write.mode("append")
+    writer = by_partition_column(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(location)
@@ -66,7 +77,7 @@ def append_versions(df: DataFrame, location: str, partition_by: str | None = Non
 
 def overwrite_table(df: DataFrame, location: str, partition_by: str | None = None) -> None:
     """Replace a table's whole content (static partition overwrite)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = by_partition_column(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(location)
