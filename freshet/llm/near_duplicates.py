@@ -109,6 +109,16 @@ class Posting:
         return np.flatnonzero(100 * shared >= percent * (self.sizes + len(shingles) - shared))
 
 
+def _spanning(posting: Posting, sets: list[np.ndarray], asked: np.ndarray, groups: np.ndarray,
+              percent: int) -> Iterator[tuple[int, int]]:
+    """Compare the rows ``asked`` with all others; yield a link only where it joins two groups."""
+    for i in asked:
+        met = np.unique(groups[posting.similar(sets[i], percent)])
+        for group in met[met != groups[i]]:
+            yield i, group
+        groups[np.isin(groups, met)] = groups[i]
+
+
 def _cell_links(percent: int):
     """Links that span the groups of one block of a cell, and for each row whether it is linked to the cell's hub.
 
@@ -118,47 +128,36 @@ def _cell_links(percent: int):
 
     def links(key: tuple, cell: pa.Table) -> pa.Table:
         hub = key[0].as_py()
-        cell = cell.sort_by("id")
         ids = cell["id"].to_numpy()
         sets = [np.frombuffer(x, dtype=np.uint64) for x in cell["shingles"].to_pylist()]
         posting = Posting(sets)
         near_hub = np.zeros(len(ids), dtype=bool)
         for i in np.flatnonzero(ids == hub):
             near_hub[posting.similar(sets[i], percent)] = True
-        found = [(i, hub, True) for i in ids[near_hub]]
-        for i in np.flatnonzero(~near_hub):
-            others = posting.similar(sets[i], percent)
-            found.append((ids[i], ids[i], False))
-            found += [(ids[i], ids[j], None) for j in _one_linked(others, near_hub, i)]
-        a, b, flags = zip(*found)
-        return pa.table({"hub": pa.array([hub] * len(a), pa.int64()), "a": pa.array(a, pa.int64()),
-                         "b": pa.array(b, pa.int64()), "near_hub": pa.array(flags, pa.bool_())})
+        # A group is named by the position of one of its rows.
+        groups = np.where(near_hub, np.argmax(near_hub), np.arange(len(ids)))
+        joined = list(_spanning(posting, sets, np.flatnonzero(~near_hub), groups, percent))
+        a = np.concatenate((ids, ids[[i for i, _ in joined]]))
+        b = np.concatenate((np.where(near_hub, hub, ids), ids[[j for _, j in joined]]))
+        flags = pa.array([*near_hub.tolist(), *[None] * len(joined)], pa.bool_())
+        return pa.table({"hub": pa.array(np.full(len(a), hub)), "a": pa.array(a), "b": pa.array(b),
+                         "near_hub": flags})
 
     return links
 
 
-def _one_linked(others: np.ndarray, near_hub: np.ndarray, own: int) -> np.ndarray:
-    """Of the similar rows, one of those linked to the hub, and all earlier ones that aren't."""
-    joined = others[near_hub[others]]
-    return np.concatenate((joined[:1], others[~near_hub[others] & (others < own)]))
-
-
 def _visitor_links(percent: int):
-    """Links between the visitors of a block (rows of other blocks that differ from the hub) and its own rows."""
+    """Links between the visitors of a block (rows of another block that differ from the hub) and its own rows."""
 
     def links(cell: pa.Table) -> pa.Table:
+        ids = cell["id"].to_numpy()
         sets = [np.frombuffer(x, dtype=np.uint64) for x in cell["shingles"].to_pylist()]
-        ids, visits = cell["id"].to_numpy(), np.array(cell["visits"].to_pylist(), dtype=bool)
         near_hub = np.array(cell["near_hub"].to_pylist(), dtype=bool)
-        own = np.flatnonzero(~visits)
-        posting = Posting([sets[i] for i in own])
-        found = []
-        for i in np.flatnonzero(visits):
-            others = own[posting.similar(sets[i], percent)]
-            joined = others[near_hub[others]]
-            found += [(ids[i], ids[j]) for j in (*joined[:1], *others[~near_hub[others]])]
-        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()),
-                         "b": pa.array([x[1] for x in found], pa.int64())})
+        groups = np.where(near_hub, np.argmax(near_hub), np.arange(len(ids)))
+        visitors = np.flatnonzero(np.array(cell["visits"].to_pylist(), dtype=bool))
+        joined = list(_spanning(Posting(sets), sets, visitors, groups, percent))
+        return pa.table({"a": pa.array(ids[[i for i, _ in joined]], pa.int64()),
+                         "b": pa.array(ids[[j for _, j in joined]], pa.int64())})
 
     return links
 
@@ -192,10 +191,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     hub_rows = sizes.select("hub", F.col("hub").alias("id"), "blocks", F.expr("explode(sequence(0, blocks - 1)) block"))
     placed = placed.where("id <> hub").select("hub", "id", "blocks", "block").unionAll(hub_rows)
     # Several rows may have one id only if the input repeats ids; their sets all take part.
-    members = rows.join(cells.select("id").distinct(), "id", "left_semi")
+    # How many ids there are grows with the table, so they are never broadcast.
+    members = rows.join(cells.select("id").distinct().hint("merge"), "id", "left_semi")
     sets = written(members.mapInArrow(_sets, "id long, shingles binary"), "near_duplicates")
     inside = written(
-        placed.join(sets, "id").groupBy("hub", "block").applyInArrow(
+        placed.join(sets.hint("merge"), "id").groupBy("hub", "block").applyInArrow(
             _cell_links(percent), "hub long, a long, b long, near_hub boolean"),
         "near_duplicates")
 
