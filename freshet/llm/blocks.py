@@ -7,7 +7,7 @@ the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -120,3 +120,43 @@ class SpanHasher:
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
+def code_points(block: Block) -> tuple[str, np.ndarray, np.ndarray]:
+    """A block's text, its code points, and where among them each row starts and ends."""
+    text = bytes(block.data).decode("utf-8")
+    places = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))[block.offsets]
+    return text, np.frombuffer(text.encode("utf-32-le"), np.uint32), places
+
+
+class WordTable:
+    """Numbers distinct words in the order in which they are met, by their 64-bit hashes."""
+
+    def __init__(self, bound: int):
+        self.bound = bound
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def find(self, hashes: np.ndarray, forget: Callable[[], None], add: Callable[[np.ndarray], None]) -> np.ndarray:
+        """The number of each word. ``add`` gets the position of one occurrence of each new word.
+
+        A table that would grow beyond its bound is cleared first, and ``forget`` called.
+        """
+        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) and len(self.hashes) + len(distinct) > self.bound:
+            self.clear()
+            forget()
+        at = np.searchsorted(self.hashes, distinct)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == distinct[known]
+        new = np.flatnonzero(~known)
+        numbers = np.empty(len(distinct), np.int64)
+        numbers[known] = self.numbers[at[known]]
+        numbers[new] = len(self.hashes) + np.arange(len(new))
+        if len(new):
+            add(first[new])
+            self.hashes = np.insert(self.hashes, at[new], distinct[new])
+            self.numbers = np.insert(self.numbers, at[new], numbers[new])
+        return numbers[inverse]

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.blocks import Block, SpanHasher, text_blocks
+from freshet.llm.blocks import Block, SpanHasher, WordTable, code_points, text_blocks
 from freshet.llm.tables import documents
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -155,24 +155,23 @@ class BytePairs:
         labels = {number: word for word, number in tokens.items()}
         labels |= {number: text.encode() for text, number in self.special.items()}
         self.labels = Labels([labels.get(i, b"") for i in range(max(labels) + 1)])
+        self.words = WordTable(KNOWN_WORDS)
         self.forget()
 
     def forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
         self.firsts = np.zeros(0, np.int64)
         self.counts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, end to end, and where each text's ids start and end."""
-        text = bytes(block.data).decode("utf-8")
+        text, codes, places = code_points(block)
         if not text:
             return self.ids[:0], np.zeros(len(block.offsets), np.int64)
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        places = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))[block.offsets]
         starts = self._word_starts(text, codes, places)
         ends = np.append(starts[1:], len(codes))
-        rows = self._rows(text, SpanHasher(codes)(starts, ends), starts, ends)
+        rows = self.words.find(SpanHasher(codes)(starts, ends), self.forget,
+                               lambda at: self._add([text[a:b] for a, b in zip(starts[at], ends[at])]))
         counts = self.counts[rows]
         bounds = np.concatenate(([0], np.cumsum(counts)))[np.searchsorted(starts, places)]
         return self.ids[spread(self.firsts[rows], counts)], bounds
@@ -211,26 +210,12 @@ class BytePairs:
             cut[start + 1:end] = False
         return np.flatnonzero(cut)
 
-    def _rows(self, text: str, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The table's row of each word; words not met before are encoded and added."""
-        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.hashes) + len(distinct) > KNOWN_WORDS:
-            self.forget()
-        rows = np.searchsorted(self.hashes, distinct)
-        known = rows < len(self.hashes)
-        known[known] = self.hashes[rows[known]] == distinct[known]
-        new = np.flatnonzero(~known)
-        if len(new):
-            at = first[new]
-            found = [self._encode_word(text[a:b]) for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            counts = np.fromiter(map(len, found), np.int64, len(found))
-            firsts = len(self.ids) + np.cumsum(counts) - counts
-            self.ids = np.concatenate((self.ids, np.fromiter((i for x in found for i in x), np.uint32, counts.sum())))
-            self.hashes = np.insert(self.hashes, rows[new], distinct[new])
-            self.firsts = np.insert(self.firsts, rows[new], firsts)
-            self.counts = np.insert(self.counts, rows[new], counts)
-            rows = np.searchsorted(self.hashes, distinct)
-        return rows[inverse]
+    def _add(self, words: list[str]) -> None:
+        found = [self._encode_word(word) for word in words]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        self.firsts = np.concatenate((self.firsts, len(self.ids) + np.cumsum(counts) - counts))
+        self.counts = np.concatenate((self.counts, counts))
+        self.ids = np.concatenate((self.ids, np.fromiter((i for x in found for i in x), np.uint32, counts.sum())))
 
     def _encode_word(self, word: str) -> list[int]:
         special = self.special.get(word)
