@@ -7,8 +7,10 @@ the batch.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,21 +64,26 @@ class Spans:
     rows: np.ndarray
 
 
-def row_starts(block: Block) -> np.ndarray:
-    """Marks the first byte of every text that isn't empty."""
-    marks = np.zeros(len(block.data) + 1, dtype=bool)
-    marks[block.offsets] = True
+def runs(inside: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of true values that don't cross an edge, the start of a row's text."""
+    if not len(inside):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    before = np.concatenate(([True], ~inside[:-1])) | edge[:-1]
+    after = np.concatenate((~inside[1:], [True])) | edge[1:]
+    return np.flatnonzero(inside & before), np.flatnonzero(inside & after) + 1
+
+
+def edges(places: np.ndarray, size: int) -> np.ndarray:
+    """Marks where rows start, and the end of the last."""
+    marks = np.zeros(size + 1, dtype=bool)
+    marks[places] = True
     return marks
 
 
 def words(block: Block, space: np.ndarray = SPACE) -> Spans:
     """Maximal runs of bytes that aren't white space; a run never crosses from one text into the next."""
-    inside = ~space[block.data]
-    edge = row_starts(block)
-    before = np.concatenate(([True], ~inside[:-1])) | edge[:-1] if len(inside) else inside
-    after = np.concatenate((~inside[1:], [True])) | edge[1:] if len(inside) else inside
-    starts = np.flatnonzero(inside & before)
-    return Spans(starts, np.flatnonzero(inside & after) + 1, rows_at(block, starts))
+    starts, ends = runs(~space[block.data], edges(block.offsets, len(block.data)))
+    return Spans(starts, ends, rows_at(block, starts))
 
 
 def rows_at(block: Block, positions: np.ndarray) -> np.ndarray:
@@ -122,6 +129,18 @@ class SpanHasher:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
+@lru_cache(maxsize=1)
+def letters() -> np.ndarray:
+    """Each code point's lower case if it is a letter or a mark on one, else 0."""
+    table = np.zeros(0x110000, np.uint32)
+    for code in range(0x110000):
+        character = chr(code)
+        if unicodedata.category(character)[0] in "LM":
+            lower = character.lower()
+            table[code] = ord(lower) if len(lower) == 1 else code
+    return table
+
+
 def code_points(block: Block) -> tuple[str, np.ndarray, np.ndarray]:
     """A block's text, its code points, and where among them each row starts and ends."""
     text = bytes(block.data).decode("utf-8")

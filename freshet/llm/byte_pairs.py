@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.blocks import Block, SpanHasher, WordTable, code_points, text_blocks
+from freshet.llm.blocks import Block, SpanHasher, WordTable, code_points, edges, text_blocks
 from freshet.llm.tables import documents
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -177,8 +177,7 @@ class BytePairs:
         return self.ids[spread(self.firsts[rows], counts)], bounds
 
     def _word_starts(self, text: str, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        edge = np.zeros(len(codes) + 1, dtype=bool)
-        edge[places] = True
+        edge = edges(places, len(codes))
         whole = []
         for special in self.special:
             at = text.find(special)

@@ -9,7 +9,6 @@ each word has a segmentation.
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.blocks import SpanHasher, WordTable, code_points, text_blocks
+from freshet.llm.blocks import SpanHasher, WordTable, code_points, edges, letters, runs, text_blocks
 from freshet.llm.byte_pairs import byte_characters, default_vocabulary
 from freshet.llm.tables import documents
 
@@ -44,18 +43,6 @@ class LanguageModel:
     vocabulary: str
 
 
-@lru_cache(maxsize=1)
-def letters() -> np.ndarray:
-    """Each code point's lower case if it is a letter or a mark on one, else 0."""
-    table = np.zeros(0x110000, np.uint32)
-    for code in range(0x110000):
-        character = chr(code)
-        if unicodedata.category(character)[0] in "LM":
-            lower = character.lower()
-            table[code] = ord(lower) if len(lower) == 1 else code
-    return table
-
-
 class Pieces:
     """The vocabulary's pieces of up to ``PIECE_BYTES`` bytes, found by hash."""
 
@@ -127,12 +114,7 @@ def _words(column: pa.Array) -> Iterator[tuple]:
     for block in text_blocks(column):
         _, codes, places = code_points(block)
         codes = letters()[codes]
-        edge = np.zeros(len(codes) + 1, dtype=bool)
-        edge[places] = True
-        inside = codes > 0
-        begins = inside & (np.concatenate(([True], ~inside[:-1])) | edge[:-1]) if len(codes) else inside
-        starts = np.flatnonzero(begins)
-        stops = np.flatnonzero(inside & (np.concatenate((~inside[1:], [True])) | edge[1:])) + 1 if len(codes) else starts
+        starts, stops = runs(codes > 0, edges(places, len(codes)))
         parts = -(-(stops - starts) // WORD_LETTERS)
         part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         starts = np.repeat(starts, parts) + part * WORD_LETTERS
