@@ -22,13 +22,15 @@ from freshet.llm.tables import documents, labels
 # About how many texts with and without toxicity the model is fitted on, and how many features it keeps.
 SAMPLE_TEXTS = 5_000
 FEATURES = 2_000
-# A feature counts if this many toxic texts of the sample hold it.
-LEAST_TEXTS = 3
+# A feature is telling if chance alone would put so many of its texts among the toxic ones less often than this.
+CHANCE = 1e-3
+# Common words of long texts are telling too, if only a little; a feature must be this many times as frequent.
+LIFT = 10
 PREFIX_LETTERS = (4, 5, 6)
 GRADES = 3
-STEPS = 500
-LEARNING_RATE = 0.05
-DECAY = 1e-4
+STEPS = 1000
+LEARNING_RATE = 0.1
+DECAY = 1e-5
 TOXIC = 0.5
 
 
@@ -137,12 +139,14 @@ def fit_severity(judged: DataFrame, text_column: str = "text", grade_column: str
 
     counted = sample.mapInArrow(count_features, "feature long, toxic long, harmless long")
     seen = np.maximum(np.minimum(sizes, sample_texts), 1)
-    # How far the share of toxic texts with the feature is above that of harmless ones, in standard deviations.
-    bad, good = F.col("toxic") / float(seen[1]), F.col("harmless") / float(seen[0])
-    telling = (bad - good) / F.sqrt((bad + good) / float(2 * seen.min()))
+    # Chernoff's bound: the logarithm of how unlikely it is that so many of a feature's texts are toxic by chance.
+    share = float(seen[1] / seen.sum())
+    toxic_texts, all_texts = F.col("toxic"), F.col("toxic") + F.col("harmless")
+    evidence = toxic_texts * F.log(toxic_texts / (all_texts * share)) + F.when(F.col("harmless") > 0, F.col(
+        "harmless") * F.log(F.col("harmless") / (all_texts * (1 - share)))).otherwise(0.0)
     chosen = (counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-              .where(F.col("toxic") >= LEAST_TEXTS)
-              .orderBy(telling.desc(), "feature").limit(kept_features).select("feature").toArrow())
+              .where((toxic_texts / float(seen[1]) >= LIFT * F.col("harmless") / float(seen[0])) & (evidence > float(-np.log(CHANCE))))
+              .orderBy(evidence.desc(), "feature").limit(kept_features).select("feature").toArrow())
     hashes = np.sort(chosen["feature"].to_numpy().view(np.uint64))
     model = SeverityModel(hashes, np.zeros(len(hashes)), np.full(GRADES, 10.0))
     if not sizes.all() or not len(hashes):
