@@ -139,7 +139,8 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
     known = labelled.select(F.col(text_column).cast("string").alias("text"),
                             F.col(language_column).cast("string").alias("lang")).dropna()
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
-    chosen = known.join(sizes, "lang").where(
+    # One row per language, of which the model on the driver holds a whole column each.
+    chosen = known.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("n") < sample_texts * 1_000_000)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
