@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from freshet.llm.blocks import SpanHasher, code_points, edges, letters, runs, text_blocks
 from freshet.llm.samples import about
-from freshet.llm.tables import documents, labels
+from freshet.llm.tables import documents, labels, written
 
 # About how many texts with and without toxicity the model is fitted on, and how many features it keeps.
 SAMPLE_TEXTS = 5_000
@@ -115,9 +115,20 @@ def fit_severity(judged: DataFrame, text_column: str = "text", grade_column: str
     """
     judged = judged.select(F.col(text_column).cast("string").alias("text"),
                            F.col(grade_column).cast("int").alias("grade")).dropna()
+    sample, sizes = _sample(judged, F.col("text"), sample_texts)
+    return _fit(sample, sizes, sample_texts, kept_features)
+
+
+def _sample(judged: DataFrame, key: Column, texts: int) -> tuple[DataFrame, np.ndarray]:
+    """About ``texts`` rows of grade 0 and as many above, and how many rows of each there are."""
     harmless, toxic = judged.where("grade <= 0"), judged.where("grade > 0")
     sizes = np.array([harmless.count(), toxic.count()], dtype=np.float64)
-    sample = about(harmless, sample_texts, F.col("text")).unionAll(about(toxic, sample_texts, F.col("text")))
+    return about(harmless, texts, key).unionAll(about(toxic, texts, key)), sizes
+
+
+def _fit(sample: DataFrame, sizes: np.ndarray, sample_texts: int, kept_features: int) -> SeverityModel:
+    """Choose features, then fit; ``sample`` has columns ``text`` and ``grade``, neither of them null."""
+    sample = written(sample, "toxicity")
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How many harmless and toxic texts of each batch hold each feature."""
@@ -199,8 +210,11 @@ def severity(text: Column, model: SeverityModel) -> Column:
 
 def fit_on_labels(docs: DataFrame, judged: DataFrame) -> SeverityModel:
     """Fit on the texts of ``docs`` whose ``doc_id`` has a ``toxic`` label (0 or 1) in ``judged``."""
-    marked = judged.where("toxic is not null").select("doc_id", F.col("toxic").alias("grade"))
-    return fit_severity(docs.select("doc_id", "text").join(marked, "doc_id"))
+    marked = judged.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("grade"))
+    # The sample is drawn from the labels, so it is small and only its own texts are moved.
+    chosen, sizes = _sample(marked, F.col("doc_id"), SAMPLE_TEXTS)
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return _fit(texts.select("text", "grade"), sizes, SAMPLE_TEXTS, FEATURES)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
