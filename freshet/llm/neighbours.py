@@ -25,9 +25,13 @@ ROUNDS = 5
 # Rounds end early when fewer neighbours than this are new, per vector.
 SETTLED = 0.5
 BEAM = 100
-STEPS = 6
-PART_VECTORS = 5000
-PART_QUERIES = 250
+# How many of the best vectors seen a search moves on from, and how often at most.
+FRONTIER = 20
+STEPS = 8
+# The larger the parts, the fewer copies of a vector travel. A part refers to 50 times as many vectors at most, and
+# 1,000 queries to as many in one step: about 130 MB at 64 components.
+PART_VECTORS = 20_000
+PART_QUERIES = 1000
 CHUNK = 250
 
 LISTS = "neighbours array<long>, scores array<float>"
@@ -50,8 +54,12 @@ def best(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, keep: int)
 
 
 def vectors_of(table: pa.Table) -> np.ndarray:
-    rows = table["vector"].to_pylist()
-    return np.frombuffer(b"".join(rows), np.float16).reshape(len(rows), -1).astype(np.float32)
+    """The half-precision vectors of a table as rows of a matrix, without a copy."""
+    column = table["vector"].combine_chunks()
+    data = np.frombuffer(column.buffers()[2], np.uint8)
+    size = len(column[0].as_py())
+    first = np.frombuffer(column.buffers()[1], np.int32)[column.offset]
+    return data[first:first + size * len(column)].view(np.float16).reshape(len(column), -1)
 
 
 def lists(owners: np.ndarray, values: np.ndarray, ids: np.ndarray) -> pa.Array:
@@ -81,7 +89,7 @@ def highest(scores: np.ndarray, keep: int) -> np.ndarray:
 
 def within_part(rows: pa.Table) -> pa.Table:
     """Each vector's nearest neighbours among the rows of one part."""
-    ids, vectors = rows["id"].to_numpy(), vectors_of(rows)
+    ids, vectors = rows["id"].to_numpy(), vectors_of(rows).astype(np.float32)
     found = []
     for i in range(0, len(ids), CHUNK):
         scores = vectors[i:i + CHUNK] @ vectors.T
@@ -113,7 +121,7 @@ def introduce(nodes: pa.Table, others: pa.Table) -> pa.Table:
     groups[row, place] = at
     for i in range(0, len(groups), CHUNK):
         group = groups[i:i + CHUNK]
-        near = vectors[group]
+        near = vectors[group].astype(np.float32)
         scores = near @ near.transpose(0, 2, 1)
         scores[np.broadcast_to((group < 0)[:, None, :], scores.shape)] = -np.inf
         scores[:, range(group.shape[1]), range(group.shape[1])] = -np.inf
@@ -169,19 +177,24 @@ def build_graph(vectors: DataFrame, count: int) -> DataFrame:
 
 
 def look(beams: pa.Table, seen: pa.Table) -> pa.Table:
-    """Compare a part's queries with the vectors that any of them came by; ``fresh`` lists what entered each beam."""
+    """Compare a part's queries with the vectors that any of them came by.
+
+    ``fresh`` lists what is new among each query's best, from where the search goes on.
+    """
     beams = beams.sort_by("id")
-    ids, queries = beams["id"].to_numpy(), vectors_of(beams)
-    found = [flat(beams)]
-    if seen.num_rows and len(ids):
-        scores = queries @ vectors_of(seen).T
+    ids, queries = beams["id"].to_numpy(), vectors_of(beams).astype(np.float32)
+    found, seen_ids = flat(beams), seen["id"].to_numpy()
+    vectors = vectors_of(seen) if len(seen_ids) else queries[:0]
+    for i in range(0, len(vectors), PART_VECTORS):
+        scores = queries @ vectors[i:i + PART_VECTORS].astype(np.float32).T
         columns = highest(scores, BEAM)
-        found.append((np.repeat(ids, columns.shape[1]), seen["id"].to_numpy()[columns].ravel(),
-                      np.take_along_axis(scores, columns, 1).ravel()))
-    owners, others, scores = best(*map(np.concatenate, zip(*found)), BEAM)
-    before = {owner: set(row) for owner, row in zip(beams["id"].to_pylist(), beams["neighbours"].to_pylist())}
+        found = best(*map(np.concatenate, zip(found, (
+            np.repeat(ids, columns.shape[1]), seen_ids[i + columns].ravel(),
+            np.take_along_axis(scores, columns, 1).ravel()))), BEAM)
+    owners, others, scores = found
+    before = {owner: set(row[:FRONTIER]) for owner, row in zip(beams["id"].to_pylist(), beams["neighbours"].to_pylist())}
     after = lists(owners, others, ids)
-    fresh = [[x for x in row if x not in before[owner]] for owner, row in zip(ids.tolist(), after.to_pylist())]
+    fresh = [[x for x in row[:FRONTIER] if x not in before[owner]] for owner, row in zip(ids.tolist(), after.to_pylist())]
     return pa.table({"id": ids, "vector": beams["vector"], "neighbours": after, "scores": lists(owners, scores, ids),
                      "fresh": pa.array(fresh, pa.list_(pa.int64()))})
 
@@ -191,8 +204,8 @@ def search(graph: DataFrame, queries: DataFrame) -> DataFrame:
     count = queries.count()
     parts = max(1, -(-count // PART_QUERIES))
     start = graph.join(queries, "id", "left_semi")
-    beams = written(start.selectExpr("id", "vector", "neighbours", "scores", "array_append(neighbours, id) fresh"),
-                    "neighbours")
+    beams = written(start.selectExpr("id", "vector", "neighbours", "scores",
+                                     f"array_append(slice(neighbours, 1, {FRONTIER}), id) fresh"), "neighbours")
     for _ in range(STEPS):
         reached = beams.select(part(parts, "id").alias("part"), F.explode("fresh").alias("id")).distinct()
         onward = reached.join(graph.select("id", "neighbours"), "id").select(
