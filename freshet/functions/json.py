@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt"
+# A field of the element that marks the end of a parsed text; no payload field is read under this name.
+END = "_end_of_text"
 
 # JSON value types as reported by schema_of_variant.
 INTEGER = "BIGINT"
@@ -19,18 +20,23 @@ STRING = "STRING"
 
 
 def parse_fields(text: Column, fields: list[str]) -> Column:
-    """Parse a JSON object into a struct of VARIANT fields plus a corrupt-record column.
+    """Parse a JSON object into a struct of VARIANT fields; null for anything else.
 
-    The struct is null for null or empty text. ``_corrupt`` holds the text when
-    it is not a JSON object (malformed, an array or a scalar).
+    The parser stops after the first value it reads, so ``{...} x`` alone would pass as an object. The text is
+    therefore parsed as the first of two array elements: only if nothing but one value stands before the second,
+    which marks the end, was the text read to its end.
     """
-    schema = ", ".join(f"`{name}` variant" for name in fields) + f", {CORRUPT} string"
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    schema = "array<struct<" + ", ".join(f"`{name}`: variant" for name in [*fields, END]) + ">>"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f', {{"{END}": 1}}]')), schema, {"mode": "PERMISSIVE"})
+    # The one-element array gives the parsed value a name, so that each text is parsed once.
+    whole = F.transform(F.array(parsed), lambda p: F.when(
+        (F.size(p) == 2) & F.get(p, F.lit(1))[END].isNotNull(), F.get(p, F.lit(0))))
+    return F.get(whole, F.lit(0))
 
 
 def is_object(parsed: Column) -> Column:
     """True when ``parse_fields`` read a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def json_type(value: Column) -> Column:

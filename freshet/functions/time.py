@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = "1970-01-01 00:00:00"
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def epoch_seconds(text: str) -> int:
@@ -53,14 +54,19 @@ def floor_div(value: Column, divisor: int) -> Column:
     return (value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)
 
 
+def seconds_to_timestamp(seconds: Column) -> Column:
+    """Epoch seconds to a timestamp; null outside the years 1 to 9999, which SQL timestamps cover."""
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
+
+
 def micros_to_second(micros: Column) -> Column:
-    """Epoch microseconds to a timestamp floored to the whole second."""
-    return F.timestamp_seconds(floor_div(micros, 1_000_000).cast("bigint"))
+    """Epoch microseconds to a timestamp floored to the whole second; null when out of range."""
+    return seconds_to_timestamp(floor_div(micros, 1_000_000).cast("bigint"))
 
 
 def millis_to_second(millis: Column) -> Column:
-    """Epoch milliseconds to a timestamp floored to the whole second."""
-    return F.timestamp_seconds(floor_div(millis, 1_000).cast("bigint"))
+    """Epoch milliseconds to a timestamp floored to the whole second; null when out of range."""
+    return seconds_to_timestamp(floor_div(millis, 1_000).cast("bigint"))
 
 
 def floor_seconds(ts: Column, step: int) -> Column:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_support import data_dir
 from freshet.functions.time import floor_to_second
 from freshet.operators.decode import decode_event_changes, decode_user_changes
 from freshet.operators import slo

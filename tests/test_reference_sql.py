@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
+from table_support import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 from freshet.plans import catalog
 
 FOLDERS = ["sf0.01", "odd"]
