@@ -110,11 +110,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.unix_seconds(end) - F.unix_seconds(start)
 
 
-def tick_count(start: str, end: str, step_s: int) -> int:
-    """Number of ticks ``tick_range`` gives from ``start`` to ``end``."""
-    return (epoch_seconds(end) - epoch_seconds(start)) // step_s + 1
-
-
 def tick_range(spark, start: str, end: str, step_s: int, name: str = "tick"):
     """A one-column DataFrame of timestamps from ``start`` to ``end`` inclusive, every ``step_s`` seconds."""
     first, last = epoch_seconds(start), epoch_seconds(end)

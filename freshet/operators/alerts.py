@@ -25,16 +25,7 @@ def breaching(value: Column, comparator: Column, threshold: Column) -> Column:
     return F.when(comparator == F.lit("lt"), value < threshold).when(comparator == F.lit("gt"), value > threshold)
 
 
-SERIES_ROWS_PER_TASK = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the largest group of ``keys`` (one aggregation, combined map-side)."""
-    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def evaluate_states(samples: DataFrame, keys: Sequence[str], time_col: str, breach: Column, pending_s: Column,
-                    largest_series: int | None = None, max_series_rows: int = SERIES_ROWS_PER_TASK,
                     block_s: int = 86_400) -> DataFrame:
     """Add ``state`` and ``transition`` to samples of one or more series.
 
@@ -42,46 +33,7 @@ def evaluate_states(samples: DataFrame, keys: Sequence[str], time_col: str, brea
     a reset; the breaching samples after a reset form one run, and the first
     time of its run decides between Pending and Firing.
 
-    ``largest_series`` bounds the samples of the largest series when the
-    caller knows it (a tick grid); otherwise it is counted with one
-    aggregation. Series up to ``max_series_rows`` samples are windowed whole,
-    one task each; beyond that every series is cut into time blocks.
-    """
-    if largest_series is None:
-        largest_series = largest_group(samples, keys)
-    if largest_series <= max_series_rows:
-        return _states_per_series(samples, keys, time_col, breach, pending_s)
-    return _states_in_blocks(samples, keys, time_col, breach, pending_s, block_s)
-
-
-def _states_per_series(samples: DataFrame, keys: Sequence[str], time_col: str, breach: Column,
-                       pending_s: Column) -> DataFrame:
-    """One window pass per series. A run of consecutive breaching samples gets an id
-    from the running count of non-breaching samples; its first time is the run start."""
-    order = Window.partitionBy(*keys).orderBy(time_col)
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = samples.withColumn("_breach", breach)
-    df = df.withColumn("_run", F.sum(F.when(F.col("_breach"), F.lit(0)).otherwise(F.lit(1))).over(running))
-    # A run id also covers the healthy sample that precedes the run, so the
-    # run starts at its first *breaching* sample.
-    run_start = F.min(F.when(F.col("_breach"), F.col(time_col))).over(Window.partitionBy(*keys, "_run"))
-    df = df.withColumn("_run_start", F.when(F.col("_breach"), run_start))
-    elapsed = F.unix_seconds(F.col(time_col)) - F.unix_seconds(F.col("_run_start"))
-    state = (
-        F.when(F.col("_breach").isNull(), F.lit(NO_DATA))
-        .when(~F.col("_breach"), F.lit(NORMAL))
-        .when(elapsed < pending_s, F.lit(PENDING))
-        .otherwise(F.lit(FIRING))
-    )
-    df = df.withColumn("state", state)
-    previous = F.lag("state").over(order)
-    transition = F.when(previous.isNull(), F.col("state") != F.lit(NORMAL)).otherwise(F.col("state") != previous)
-    return df.withColumn("transition", transition).drop("_breach", "_run", "_run_start")
-
-
-def _states_in_blocks(samples: DataFrame, keys: Sequence[str], time_col: str, breach: Column, pending_s: Column,
-                      block_s: int) -> DataFrame:
-    """Each series cut into blocks of ``block_s`` seconds that are windowed in
+    Each series is cut into blocks of ``block_s`` seconds that are windowed in
     parallel, so a series holding a large share of the samples is spread over
     many tasks. What crosses a block boundary is carried by one summary row per
     series and block (ordered per series, one row per block): the start of the
@@ -145,35 +97,16 @@ def _state(breach: Column, elapsed_s: Column, pending_s: Column) -> Column:
     )
 
 
-RULES_BROADCAST_LIMIT = 10_000
-
-
-def small_side(df: DataFrame, max_rows: int = RULES_BROADCAST_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The row count is checked (one small job) before the hint is given, so a
-    table that grows past the bound falls back to a shuffled join instead of
-    being shipped to every executor.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Rows equal in ``(rule, series, eval_ts)`` are copies of one sample."""
     return samples.dropDuplicates(["rule", "series", "eval_ts"])
 
 
 def alert_states(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """Replay rules over a history of samples: one row per distinct sample with state and transition.
-
-    The rule table has one row per rule; it is broadcast to the samples once
-    its size is checked.
-    """
-    joined = distinct_samples(samples).join(small_side(rules), "rule", "inner")
+    """Replay rules over a history of samples: one row per distinct sample with state and transition."""
+    joined = distinct_samples(samples).join(rules, "rule", "inner")
     breach = breaching(F.col("value"), F.col("comparator"), F.col("threshold"))
-    # Copies included, the raw count bounds each series' distinct samples.
-    largest = largest_group(samples, ["rule", "series"])
-    states = evaluate_states(joined, ["rule", "series"], "eval_ts", breach, F.col("pending_s"), largest_series=largest)
+    states = evaluate_states(joined, ["rule", "series"], "eval_ts", breach, F.col("pending_s"))
     return states.select("rule", "series", "eval_ts", "value", "state", "severity", "transition")
 
 
@@ -206,11 +139,11 @@ def trailing_minute_counts(rows: DataFrame, time_col: str, ticks: DataFrame, tic
 
 
 def threshold_alert(series: DataFrame, tick_col: str, comparator: str, threshold: float, pending_s: int,
-                    severity: str, ticks: int | None = None) -> DataFrame:
-    """States of one series of ``(tick, value)`` under one rule; ``ticks`` is the grid's length when known."""
+                    severity: str) -> DataFrame:
+    """States of one series of ``(tick, value)`` under one rule."""
     breach = breaching(F.col("value"), F.lit(comparator), F.lit(threshold))
     one = series.withColumn("_series", F.lit(1))
-    states = evaluate_states(one, ["_series"], tick_col, breach, F.lit(pending_s), largest_series=ticks)
+    states = evaluate_states(one, ["_series"], tick_col, breach, F.lit(pending_s))
     return states.select(tick_col, "value", "state", F.lit(severity).alias("severity"))
 
 

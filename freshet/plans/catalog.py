@@ -83,6 +83,7 @@ JOBS = {
     "stream_users_to_silver": streams.stream_users_to_silver,
     "stream_events_to_silver": streams.stream_events_to_silver,
     "stream_throughput": streams.stream_throughput,
+    "stream_user_throughput": streams.stream_user_throughput,
     "stream_alert_states": streams.stream_alert_states,
     "stream_dedup_events": streams.stream_dedup_events,
     "stream_flatline_alert": streams.stream_flatline_alert,
@@ -149,6 +150,7 @@ REFERENCE_SQL = {
     "stream_users_to_silver": streams.STREAM_USERS_TO_SILVER_SQL,
     "stream_events_to_silver": streams.STREAM_EVENTS_TO_SILVER_SQL,
     "stream_throughput": streams.STREAM_THROUGHPUT_SQL,
+    "stream_user_throughput": streams.STREAM_USER_THROUGHPUT_SQL,
     "stream_alert_states": streams.STREAM_ALERT_STATES_SQL,
     "stream_flatline_alert": streams.STREAM_FLATLINE_ALERT_SQL,
 }

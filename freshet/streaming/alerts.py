@@ -1,131 +1,73 @@
-"""Alert states as streams.
+"""Alert states as streams, whatever the order in which samples and events arrive.
 
-``stream_alert_states`` carries each series' state from one evaluation to
-the next with ``applyInPandasWithState``, keyed by ``(rule, series)``: a
-group holds one series' samples of one micro-batch, and the state is three
-scalars per series. A sample at or before the last one processed is a
-repeat and changes nothing.
+Both streams re-evaluate from the first time that a micro-batch touches, with
+the batch rules of ``operators.alerts``, and write the states as newer
+versions; readers take the newest version of each. A breaching run may have
+begun before that time, so the evaluation starts at the last healthy sample
+before it. When samples arrive in order this covers the new ones only.
 
-``stream_flatline_alert`` evaluates the throughput flatline rule on a minute
-grid that includes silent minutes. Per micro-batch it appends the batch's
-partial counts per tick, then evaluates the ticks that can no longer change
-(those before the newest ingestion time seen) and carries the breaching run
-into the next batch through a one-row state table. All of it is tagged with
-the batch id, so a batch that runs again replaces its own output.
+Every table is tagged with the batch id, so a batch that runs again replaces
+its own output, and a restarted query goes on from the tables.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from datetime import timezone
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from freshet.functions.time import epoch_seconds, floor_seconds
-from freshet.operators.alerts import FIRING, NO_DATA, NORMAL, PENDING, small_side
-from freshet.streaming.batches import read_batches, write_batch
-
-# The per-group functions run in Python workers; shipping them by value means
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STATE = StructType([
-    StructField("last_us", LongType(), True),
-    StructField("last_state", StringType(), True),
-    StructField("run_start_us", LongType(), True),
-])
-
-_OUT = StructType([
-    StructField("rule", StringType(), True),
-    StructField("series", StringType(), True),
-    StructField("eval_us", LongType(), True),
-    StructField("value", DoubleType(), True),
-    StructField("state", StringType(), True),
-    StructField("severity", StringType(), True),
-    StructField("transition", BooleanType(), True),
-])
+from freshet.operators.alerts import NO_DATA, NORMAL, alert_states, distinct_samples, threshold_alert
+from freshet.operators.decode import classify_event_changes
+from freshet.sources.schemas import ALERT_SAMPLES, ALERT_STATES
+from freshet.streaming.batches import BATCH, latest_per_key, read_batches, write_batch
+from freshet.streaming.ingest import first_reads
 
-
-def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one series through the samples of a micro-batch, in time order."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    last_us, last_state, run_start = state.get if state.exists else (None, None, None)
-    pdf = pdf.drop_duplicates("eval_us").sort_values("eval_us")
-    if last_us is not None:
-        pdf = pdf[pdf["eval_us"] > last_us]
-    out = []
-    for row in pdf.itertuples(index=False):
-        value = None if pd.isna(row.value) else float(row.value)
-        if value is None:
-            current, run_start = NO_DATA, None
-        else:
-            breach = value < row.threshold if row.comparator == "lt" else value > row.threshold if row.comparator == "gt" else None
-            if breach is None:
-                current, run_start = NO_DATA, None
-            elif not breach:
-                current, run_start = NORMAL, None
-            else:
-                run_start = row.eval_us if run_start is None else run_start
-                current = PENDING if row.eval_us - run_start < row.pending_s * 1_000_000 else FIRING
-        transition = current != NORMAL if last_state is None else current != last_state
-        out.append((row.rule, row.series, row.eval_us, value, current, row.severity, transition))
-        last_us, last_state = row.eval_us, current
-    if last_us is not None:
-        state.update((last_us, last_state, run_start))
-    if out:
-        yield pd.DataFrame(out, columns=_OUT.fieldNames())
-
-
-def alert_state_stream(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per-sample alert states of a stream of samples under a static rule table."""
-    joined = samples.join(small_side(rules), "rule", "inner").select(
-        "rule", "series", F.unix_micros("eval_ts").alias("eval_us"), "value", "comparator", "threshold",
-        "pending_s", "severity",
-    )
-    states = joined.groupBy("rule", "series").applyInPandasWithState(
-        _advance, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return states.select(
-        "rule", "series", F.timestamp_micros("eval_us").alias("eval_ts"), "value", "state", "severity", "transition"
-    )
+SERIES = ["rule", "series"]
 
 
 def stream_alert_states(samples: DataFrame, rules: DataFrame, location: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Start the alert state stream; states go to ``location`` through the exactly-once file sink."""
+    """Start the alert state stream of samples under a static rule table; read it with ``read_alert_states``."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(distinct_samples(batch), f"{location}/samples", batch_id)
+        stored = read_batches(spark, f"{location}/samples", ALERT_SAMPLES, with_batch=True)
+        touched = stored.where(F.col(BATCH) == batch_id).groupBy(*SERIES).agg(F.min("eval_ts").alias("_first"))
+        # Whether a sample is healthy depends on its value alone, so any version of its state will do.
+        healthy = (
+            read_batches(spark, f"{location}/states", ALERT_STATES, with_batch=True)
+            .where((F.col(BATCH) < batch_id) & F.col("state").isin(NORMAL, NO_DATA))
+            .join(touched, SERIES).where(F.col("eval_ts") < F.col("_first"))
+            .groupBy(*SERIES).agg(F.max("eval_ts").alias("_healthy"))
+        )
+        since = touched.join(healthy, SERIES, "left")
+        history = stored.where(F.col(BATCH) <= batch_id).join(since, SERIES).where(
+            F.col("_healthy").isNull() | (F.col("eval_ts") >= F.col("_healthy")))
+        states = alert_states(history.select(*ALERT_SAMPLES.fieldNames()), rules).join(touched, SERIES)
+        write_batch(states.where(F.col("eval_ts") >= F.col("_first")).select(*ALERT_STATES.fieldNames()),
+                    f"{location}/states", batch_id)
+
     return (
-        alert_state_stream(samples, rules).writeStream.queryName("alert_states")
-        .format("parquet")
-        .outputMode("append")
-        .option("path", location)
+        samples.writeStream.queryName("alert_states")
+        .foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
+def read_alert_states(spark: SparkSession, location: str) -> DataFrame:
+    """The state of every sample so far."""
+    versions = read_batches(spark, f"{location}/states", ALERT_STATES, with_batch=True)
+    return latest_per_key(versions, [*SERIES, "eval_ts"]).select(*ALERT_STATES.fieldNames())
+
+
 # The live flatline alert.
 
 TICK_COUNTS = StructType([StructField("tick", TimestampType(), True), StructField("value", LongType(), True)])
-FLATLINE_STATE = StructType([
-    StructField("upto_us", LongType(), True),
-    StructField("run_start_us", LongType(), True),
-])
 FLATLINE = StructType([
     StructField("tick", TimestampType(), True),
     StructField("value", LongType(), True),
@@ -135,121 +77,73 @@ FLATLINE = StructType([
 
 
 class FlatlineAlert:
-    """The flatline rule over a minute grid ``[first_tick, last_tick]``, kept under ``location``."""
+    """The flatline rule over a minute grid ``[first_tick, last_tick]``, silent minutes included, under ``location``."""
 
     def __init__(self, spark: SparkSession, location: str, rule: dict, first_tick: str, last_tick: str):
         self.spark = spark
         self.location = location.rstrip("/")
         self.rule = rule
         self.step_s = int(rule["interval_s"])
-        self.first_us = epoch_seconds(first_tick) * 1_000_000
-        self.last_us = epoch_seconds(last_tick) * 1_000_000
-
-    @property
-    def counts(self) -> str:
-        return f"{self.location}/tick_counts"
-
-    @property
-    def state(self) -> str:
-        return f"{self.location}/state"
-
-    @property
-    def alerts(self) -> str:
-        return f"{self.location}/alerts"
-
-    def _carry(self, batch_id: int) -> tuple[int, int | None]:
-        """Ticks evaluated so far and the open breaching run, as left by the batches before ``batch_id``."""
-        rows = (
-            read_batches(self.spark, self.state, FLATLINE_STATE, with_batch=True)
-            .where(F.col("batch") < batch_id)
-            .orderBy(F.col("batch").desc())
-            .limit(1)
-            .collect()
-        )
-        if not rows:
-            return self.first_us - self.step_s * 1_000_000, None
-        return rows[0]["upto_us"], rows[0]["run_start_us"]
-
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` body over silver event rows: count, then evaluate the ticks now complete."""
-        ingested = rows.select("_ingested_at").persist()
-        try:
-            partial = self._tick_counts(ingested)
-            write_batch(partial, self.counts, batch_id)
-            newest = ingested.agg(F.max("_ingested_at").alias("m")).first()["m"]
-        finally:
-            ingested.unpersist()
-        upto = -1  # an empty batch completes no tick
-        if newest is not None:
-            newest_us = int(newest.replace(tzinfo=newest.tzinfo or timezone.utc).timestamp() * 1_000_000)
-            # The newest tick strictly before the newest row: rows of later ticks cannot change it.
-            step_us = self.step_s * 1_000_000
-            upto = min(self.last_us, ((newest_us - 1) // step_us) * step_us)
-        self._evaluate(batch_id, upto)
+        self.first = epoch_seconds(first_tick)
+        self.last = epoch_seconds(last_tick)
+
+    def _alerts(self) -> DataFrame:
+        return read_batches(self.spark, f"{self.location}/alerts", FLATLINE, with_batch=True)
+
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` body over event messages: count the new ones, then evaluate the ticks they touch."""
+        new = first_reads(messages, batch_id, f"{self.location}/messages", classify_event_changes).where("accepted")
+        write_batch(self._tick_counts(new), f"{self.location}/tick_counts", batch_id)
+        oldest, newest = new.agg(F.unix_seconds(F.min("_ingested_at")), F.unix_seconds(F.max("_ingested_at"))).first()
+        done = self._evaluated(batch_id)
+        if newest is None:
+            self._evaluate(batch_id, done + self.step_s, done)
+            return
+        # Rows to come may still add to the newest row's own tick; earlier ones are taken as complete for now.
+        complete = min(self.last, (newest - 1) // self.step_s * self.step_s)
+        touched = -(-oldest // self.step_s) * self.step_s
+        self._evaluate(batch_id, min(touched, done + self.step_s), max(done, complete))
 
     def finish(self) -> None:
-        """Evaluate every remaining tick up to the end of the grid, once the stream has stopped.
+        """Evaluate every remaining tick up to the end of the grid, once the stream has stopped."""
+        last_batch = self._alerts().agg(F.max(BATCH)).first()[0]
+        batch_id = 0 if last_batch is None else last_batch + 1
+        self._evaluate(batch_id, self._evaluated(batch_id) + self.step_s, self.last)
 
-        Runs as the batch after the last one the stream wrote, so it carries
-        the stream's open breaching run and is itself idempotent.
-        """
-        done = read_batches(self.spark, self.state, FLATLINE_STATE, with_batch=True).agg(F.max("batch")).first()[0]
-        self._evaluate(0 if done is None else done + 1, self.last_us)
+    def _evaluated(self, batch_id: int) -> int:
+        """The last tick that batches before ``batch_id`` have evaluated."""
+        newest = self._alerts().where(F.col(BATCH) < batch_id).agg(F.unix_seconds(F.max("tick"))).first()[0]
+        return self.first - self.step_s if newest is None else newest
 
-    def _tick_counts(self, ingested: DataFrame) -> DataFrame:
+    def _tick_counts(self, rows: DataFrame) -> DataFrame:
         t = F.col("_ingested_at")
         floor = floor_seconds(t, self.step_s)
         step = F.make_dt_interval(secs=F.lit(self.step_s))
         on_tick = t == floor
         close = F.when(on_tick, floor).otherwise(floor + step)
         ticks = F.explode(F.when(on_tick, F.array(close, close + step)).otherwise(F.array(close)))
-        return ingested.select(ticks.alias("tick")).groupBy("tick").agg(F.count(F.lit(1)).alias("value"))
-
-    def _evaluate(self, batch_id: int, upto_us: int) -> None:
-        done_us, run_start_us = self._carry(batch_id)
-        step_us = self.step_s * 1_000_000
-        if upto_us <= done_us:
-            write_batch(self.spark.createDataFrame([(done_us, run_start_us)], FLATLINE_STATE), self.state, batch_id)
-            write_batch(self.spark.createDataFrame([], FLATLINE), self.alerts, batch_id)
-            return
-        grid = self.spark.range(done_us + step_us, upto_us + 1, step_us).select(F.timestamp_micros("id").alias("tick"))
-        lo, hi = F.timestamp_micros(F.lit(done_us + step_us)), F.timestamp_micros(F.lit(upto_us))
+        return rows.select(ticks.alias("tick")).groupBy("tick").agg(F.count(F.lit(1)).alias("value"))
+
+    def _evaluate(self, batch_id: int, start: int, end: int) -> None:
+        """Write the states of the ticks from ``start`` to ``end``."""
+        start = max(start, self.first)
+        earlier = latest_per_key(self._alerts().where(
+            (F.col(BATCH) < batch_id) & (F.unix_seconds("tick") < start)), ["tick"])
+        healthy = earlier.where(F.col("state") == NORMAL).agg(F.unix_seconds(F.max("tick"))).first()[0]
+        grid = self.spark.range(self.first if healthy is None else healthy, end + 1, self.step_s).select(
+            F.timestamp_seconds("id").alias("tick"))
         counts = (
-            read_batches(self.spark, self.counts, TICK_COUNTS)
-            .where(F.col("tick").between(lo, hi))
-            .groupBy("tick")
-            .agg(F.sum("value").alias("value"))
-        )
-        values = grid.join(counts, "tick", "left").select("tick", F.coalesce("value", F.lit(0)).cast("bigint").alias("value"))
-        breach = (F.col("value") < F.lit(self.rule["threshold"])) if self.rule["comparator"] == "lt" else (
-            F.col("value") > F.lit(self.rule["threshold"]))
-        order = Window.orderBy("tick")
-        running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        df = values.withColumn("_breach", breach).withColumn(
-            "_run", F.sum(F.when(F.col("_breach"), 0).otherwise(1)).over(running)
-        )
-        run_first = F.min(F.when(F.col("_breach"), F.unix_micros("tick"))).over(Window.partitionBy("_run"))
-        carried = F.lit(run_start_us).cast("bigint") if run_start_us is not None else F.lit(None).cast("bigint")
-        start = F.when(F.col("_breach"), F.when((F.col("_run") == 0) & carried.isNotNull(), carried).otherwise(run_first))
-        df = df.withColumn("_start", start)
-        elapsed = F.unix_micros("tick") - F.col("_start")
-        state = (
-            F.when(~F.col("_breach"), F.lit(NORMAL))
-            .when(elapsed < F.lit(int(self.rule["pending_s"]) * 1_000_000), F.lit(PENDING))
-            .otherwise(F.lit(FIRING))
+            read_batches(self.spark, f"{self.location}/tick_counts", TICK_COUNTS, with_batch=True)
+            .where(F.col(BATCH) <= batch_id).groupBy("tick").agg(F.sum("value").alias("value"))
         )
-        out = df.select("tick", "value", state.alias("state"), F.lit(self.rule["severity"]).alias("severity"),
-                        "_start").persist()
-        try:
-            write_batch(out.select(*FLATLINE.fieldNames()), self.alerts, batch_id)
-            last = out.orderBy(F.col("tick").desc()).select("_start").first()
-        finally:
-            out.unpersist()
-        write_batch(self.spark.createDataFrame([(upto_us, last["_start"])], FLATLINE_STATE), self.state, batch_id)
+        values = grid.join(counts, "tick", "left").select("tick", F.coalesce("value", F.lit(0)).alias("value"))
+        states = threshold_alert(values, "tick", self.rule["comparator"], self.rule["threshold"],
+                                 int(self.rule["pending_s"]), self.rule["severity"])
+        write_batch(states.where(F.unix_seconds("tick") >= start), f"{self.location}/alerts", batch_id)
 
-    def start(self, silver_events: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         return (
-            silver_events.select("_ingested_at").writeStream.queryName("flatline_alert")
+            messages.writeStream.queryName("flatline_alert")
             .foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
@@ -258,4 +152,4 @@ class FlatlineAlert:
 
     def read(self) -> DataFrame:
         """The alert states evaluated so far, one row per tick."""
-        return read_batches(self.spark, self.alerts, FLATLINE)
+        return latest_per_key(self._alerts(), ["tick"]).select(*FLATLINE.fieldNames())

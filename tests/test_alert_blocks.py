@@ -1,4 +1,4 @@
-"""Alert states, per whole series or in time blocks, equal a sample-by-sample replay of the rule, across block edges."""
+"""Alert states in time blocks equal a sample-by-sample replay of the rule, across block edges."""
 
 from __future__ import annotations
 
@@ -51,12 +51,8 @@ def test_blocked_states_equal_a_plain_replay(spark):
     df = spark.createDataFrame(rows, "series string, eval_ts timestamp, value double")
     breach = F.when(F.col("value").isNull(), F.lit(None).cast("boolean")).otherwise(F.col("value") > F.lit(THRESHOLD))
     expected = sorted((name, *r) for name, samples in series.items() for r in replay(samples))
-    whole_series = evaluate_states(df, ["series"], "eval_ts", breach, F.lit(PENDING_S))
-    runs = [("whole series", whole_series)] + [
-        (block_s, evaluate_states(df, ["series"], "eval_ts", breach, F.lit(PENDING_S), max_series_rows=0,
-                                  block_s=block_s))
-        for block_s in (300, 3600, 10**9)
-    ]
+    runs = [(block_s, evaluate_states(df, ["series"], "eval_ts", breach, F.lit(PENDING_S), block_s=block_s))
+            for block_s in (300, 3600, 86_400, 10**9)]
     for label, got in runs:
         actual = sorted(tuple(r) for r in got.select("series", "eval_ts", "state", "transition").collect())
         assert actual == expected, label
