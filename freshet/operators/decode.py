@@ -258,6 +258,21 @@ def counted_events(events_silver: DataFrame) -> DataFrame:
     return events_silver.where(F.col("_op").isin(*COUNTED_OPS) & F.col("user_id").isNotNull())
 
 
+def distinct_activity(classified: DataFrame) -> DataFrame:
+    """``user_id`` and ``timestamp`` of counted events, one row per distinct message.
+
+    Beside its key a message carries only numbers, a time and a flag through the dedup, so Spark can hash the
+    messages; text columns would force it to sort them.
+    """
+    counted = F.col("_reject").isNull() & F.col("_op").isin(*COUNTED_OPS) & F.col("user_id").isNotNull()
+    return (
+        classified.select(*MESSAGE_KEY, "user_id", "timestamp", counted.alias("_counted"))
+        .dropDuplicates(MESSAGE_KEY)
+        .where("_counted")
+        .select("user_id", "timestamp")
+    )
+
+
 def staged_events(events_silver: DataFrame) -> DataFrame:
     """The staging view of events: ``user_id, event_type, timestamp, metadata``."""
     return events_silver.select("user_id", "event_type", "timestamp", "metadata")

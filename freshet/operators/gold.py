@@ -25,9 +25,13 @@ GOLD_COLUMNS = ["date", "user_id", "full_name", "email", "total_events", "last_e
 
 def daily_event_counts(events_silver: DataFrame) -> DataFrame:
     """Counted events per ``(date, user_id)``: ``total_events`` and ``last_event_at``."""
+    return daily_totals(counted_events(events_silver))
+
+
+def daily_totals(counted: DataFrame) -> DataFrame:
+    """Rows per ``(date, user_id)`` of events already known to count."""
     return (
-        counted_events(events_silver)
-        .groupBy(utc_date(F.col("timestamp")).alias("date"), F.col("user_id"))
+        counted.groupBy(utc_date(F.col("timestamp")).alias("date"), F.col("user_id"))
         .agg(F.count(F.lit(1)).alias("total_events"), F.max("timestamp").alias("last_event_at"))
     )
 

@@ -49,14 +49,14 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
 def events_per_minute(spark: SparkSession, root: str, start: str = "2026-01-14 09:00:00",
                       end: str = "2026-01-14 15:00:00") -> DataFrame:
     """Dashboard panel: silver event rows ingested per minute within ``[start, end]``."""
-    events = reports.filter_time_range(inputs.events_silver(spark, root), "_ingested_at", ts_lit(start), ts_lit(end))
+    events = reports.filter_time_range(inputs.events_arrived(spark, root, start, end), "_ingested_at", ts_lit(start), ts_lit(end))
     return reports.per_minute(events, "_ingested_at", "events_per_minute")
 
 
 def users_per_minute(spark: SparkSession, root: str, start: str = "2026-01-05 00:00:00",
                      end: str = "2026-01-05 06:00:00") -> DataFrame:
     """Dashboard panel: silver user change rows ingested per minute, every version counted."""
-    users = reports.filter_time_range(inputs.users_silver(spark, root), "_ingested_at", ts_lit(start), ts_lit(end))
+    users = reports.filter_time_range(inputs.users_arrived(spark, root, start, end), "_ingested_at", ts_lit(start), ts_lit(end))
     return reports.per_minute(users, "_ingested_at", "users_per_minute")
 
 
@@ -67,7 +67,7 @@ def events_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_event_count(spark: SparkSession, root: str, now: str = "2026-01-14 12:00:00") -> DataFrame:
     """Alert query: silver event rows ingested in the minute up to ``now``; 0 when none."""
-    recent = reports.filter_trailing(inputs.events_silver(spark, root), "_ingested_at", ts_lit(now), 60)
+    recent = reports.filter_trailing(inputs.events_arrived(spark, root, now, now, 60), "_ingested_at", ts_lit(now), 60)
     return reports.global_count(recent, "value")
 
 

@@ -24,14 +24,16 @@ from freshet.operators.decode import (
 from freshet.operators.gold import (
     GOLD_COLUMNS,
     daily_user_activity as build_daily_user_activity,
+    daily_totals,
     events_in_range,
     events_since_high_water as filter_since_mark,
     high_water_mark as mark_of,
+    join_events_to_users,
     read_mark,
     with_build_time,
 )
 from freshet.operators.quality import not_null_checks
-from freshet.operators.versions import current_gold as resolve_gold
+from freshet.operators.versions import active_users, current_gold as resolve_gold
 from freshet.plans import inputs
 from freshet.plans.silver import ACTIVE_USERS_SQL, EVENTS_TO_SILVER_SQL
 from freshet.session import new_run_dir
@@ -145,7 +147,8 @@ def raise_on_failed_checks(checks: DataFrame) -> None:
 
 def daily_user_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per day and active user: events, last event time, and the user's current name and email."""
-    return build_daily_user_activity(inputs.events_silver(spark, root), inputs.users_silver(spark, root))
+    totals = daily_totals(inputs.counted_activity(spark, root))
+    return join_events_to_users(totals, active_users(inputs.users_silver(spark, root))).select(*GOLD_COLUMNS)
 
 
 def gold_full_refresh(spark: SparkSession, root: str, now: str = BUILD_NOW) -> DataFrame:

@@ -8,12 +8,15 @@ cached between jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from freshet.functions.time import epoch_seconds
 from freshet.operators.decode import (
     classify_event_changes,
     classify_user_changes,
     decode_event_changes,
     decode_user_changes,
+    distinct_activity,
 )
 from freshet.sources.tables import read_messages, read_table
 
@@ -29,6 +32,27 @@ def event_log(spark: SparkSession, root: str) -> DataFrame:
     return read_messages(spark, root, EVENT_TOPIC_LOG)
 
 
+def arrived(log: DataFrame, since: str, until: str, lead_s: int = 0) -> DataFrame:
+    """Messages whose arrival, floored to the second, lies in ``[since - lead_s, until]``.
+
+    The condition is on the stored broker time, so Parquet skips row groups outside the range before any payload is
+    parsed. Copies of a message carry the same time and stay together.
+    """
+    first, end = epoch_seconds(since) - lead_s, epoch_seconds(until) + 1
+    return log.where((F.col("timestamp") >= F.timestamp_seconds(F.lit(first)))
+                     & (F.col("timestamp") < F.timestamp_seconds(F.lit(end))))
+
+
+def users_arrived(spark: SparkSession, root: str, since: str, until: str) -> DataFrame:
+    """Silver users of the messages that arrived in a period."""
+    return decode_user_changes(arrived(user_log(spark, root), since, until))
+
+
+def events_arrived(spark: SparkSession, root: str, since: str, until: str, lead_s: int = 0) -> DataFrame:
+    """Silver events of the messages that arrived in a period, begun ``lead_s`` seconds earlier."""
+    return decode_event_changes(arrived(event_log(spark, root), since, until, lead_s))
+
+
 def users_silver(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     return decode_user_changes(user_log(spark, root), strict)
 
@@ -47,3 +71,8 @@ def classified_events(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_gold(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "user_activity_daily")
+
+
+def counted_activity(spark: SparkSession, root: str) -> DataFrame:
+    """User and time of every counted event."""
+    return distinct_activity(classified_events(spark, root))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def flatline_over(spark: SparkSession, events_silver: DataFrame, rules: DataFram
 def flatline_alert(spark: SparkSession, root: str, start: str = "2026-01-14 09:00:00",
                    end: str = "2026-01-14 15:00:00") -> DataFrame:
     """Throughput flatline alert every minute over a period: fires after two silent minutes."""
-    return flatline_over(spark, inputs.events_silver(spark, root), _rules(spark, root), start, end)
+    return flatline_over(spark, inputs.events_arrived(spark, root, start, end, 60), _rules(spark, root), start, end)
 
 
 def staleness_ticks(spark: SparkSession, root: str, start: str, end: str, step_s: int) -> DataFrame:
@@ -96,7 +98,10 @@ def lag_slo(spark: SparkSession, root: str) -> DataFrame:
 def throughput_degradation(spark: SparkSession, root: str, first_minute: str = "2026-01-14 00:00:00",
                            last_minute: str = "2026-01-14 23:59:00", ratio: float = 0.2) -> DataFrame:
     """Minutes whose ingest count is below a fifth of the trailing hour's average."""
-    return slo.throughput_degradation(spark, inputs.events_silver(spark, root), first_minute, last_minute, ratio)
+    # The last minute is counted whole, and the first needs the hour before it.
+    until = str(datetime.fromisoformat(last_minute) + timedelta(seconds=59))
+    events = inputs.events_arrived(spark, root, first_minute, until, 3600)
+    return slo.throughput_degradation(spark, events, first_minute, last_minute, ratio)
 
 
 def latency_slo(spark: SparkSession, root: str, first_day: str = "2026-01-05", last_day: str = "2026-02-03") -> DataFrame:
