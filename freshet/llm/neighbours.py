@@ -161,10 +161,10 @@ def build_graph(vectors: DataFrame, count: int) -> DataFrame:
             proposals.groupBy(part(parts, "id").alias("part"))).applyInArrow(accept, schema), "neighbours")
 
     graph = empty
-    for turn in range(2 if parts > 1 else 1):
+    for turn in range(2):
         graph = update(graph, vectors.groupBy(part(parts, "id", F.lit(turn)).alias("part")).applyInArrow(
             within_part, f"id long, {LISTS}"))
-    for _ in range(ROUNDS if parts > 1 else 0):
+    for _ in range(ROUNDS):
         asked = graph.select(part(parts, "id").alias("part"), F.explode("neighbours").alias("id")).distinct()
         worst = F.when(F.size("scores") == NEIGHBOURS, F.element_at("scores", -1)).otherwise(float("-inf"))
         others = asked.join(graph.select("id", "vector", worst.cast("float").alias("worst")), "id")
