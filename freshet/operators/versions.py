@@ -101,3 +101,25 @@ def version_conflicts(users_silver: DataFrame) -> DataFrame:
         )
         .where(F.col("rows") > 1)
     )
+
+
+def user_history(users_silver: DataFrame) -> DataFrame:
+    """Periods in which a live user's name and email stayed the same, by change version.
+
+    Of changes that share a version the last offset counts. A period runs from the change that starts it to the one
+    that ends it, exclusive; ``valid_to`` is null for the current one. A delete ends a period, and a later insert
+    starts another even with equal values.
+    """
+    by_version = Window.partitionBy("user_id").orderBy("_version")
+    state = F.struct("is_deleted", "full_name", "email")
+    changes = latest_by_key(users_silver, ["user_id", "_version"], [F.col("_seq").desc()]).select(
+        "user_id", "_version", "is_deleted",
+        F.when(F.col("is_deleted") == 0, F.col("full_name")).alias("full_name"),
+        F.when(F.col("is_deleted") == 0, F.col("email")).alias("email"))
+    before = F.lag(state).over(by_version)
+    starts = changes.withColumn("_before", before).where(F.col("_before").isNull() | (~F.col("_before").eqNullSafe(state)))
+    return (
+        starts.withColumn("valid_to", F.lead("_version").over(by_version))
+        .where(F.col("is_deleted") == 0)
+        .select("user_id", F.col("_version").alias("valid_from"), "valid_to", "full_name", "email")
+    )

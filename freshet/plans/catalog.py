@@ -17,6 +17,7 @@ JOBS = {
     "compact_user_versions": silver.compact_user_versions,
     "current_events": silver.current_events,
     "version_conflicts": silver.version_conflicts,
+    "user_history": silver.user_history,
     "quarantine_summary": silver.quarantine_summary,
     "compact_event_versions": silver.compact_event_versions,
     # The daily activity table.
@@ -29,6 +30,7 @@ JOBS = {
     "high_water_mark": gold.high_water_mark,
     "events_since_high_water": gold.events_since_high_water,
     "current_gold": gold.current_gold,
+    "compact_gold_versions": gold.compact_gold_versions,
     "gold_drift": gold.gold_drift,
     # Dashboards and manual checks.
     "active_users": dashboards.active_users,
@@ -96,6 +98,7 @@ REFERENCE_SQL = {
     "compact_user_versions": silver.COMPACT_USER_VERSIONS_SQL,
     "current_events": silver.CURRENT_EVENTS_SQL,
     "version_conflicts": silver.VERSION_CONFLICTS_SQL,
+    "user_history": silver.USER_HISTORY_SQL,
     "quarantine_summary": silver.QUARANTINE_SUMMARY_SQL,
     "compact_event_versions": silver.COMPACT_EVENT_VERSIONS_SQL,
     "daily_user_activity": gold.DAILY_USER_ACTIVITY_SQL,
@@ -106,6 +109,7 @@ REFERENCE_SQL = {
     "high_water_mark": gold.HIGH_WATER_MARK_SQL,
     "events_since_high_water": gold.EVENTS_SINCE_HIGH_WATER_SQL,
     "current_gold": gold.CURRENT_GOLD_SQL,
+    "compact_gold_versions": gold.CURRENT_GOLD_SQL,
     "gold_drift": gold.GOLD_DRIFT_SQL,
     "active_users": dashboards.ACTIVE_USERS_QUERY_SQL,
     "list_users": dashboards.LIST_USERS_SQL,

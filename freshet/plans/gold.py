@@ -262,6 +262,16 @@ def current_gold(spark: SparkSession, root: str) -> DataFrame:
     return resolve_gold(inputs.stored_gold(spark, root))
 
 
+def compact_gold_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the current version of every day and user to a new location, so readers need not resolve every build.
+
+    The stored table stays as it is. Later builds can be appended to the compacted one, whose rows keep their build time.
+    """
+    location = f"{new_run_dir(spark, 'compact_gold_versions')}/gold_compacted"
+    append_versions(resolve_gold(inputs.stored_gold(spark, root)), location, partition_by="date")
+    return scan_table(spark, location, GOLD).select(*GOLD.fieldNames())
+
+
 def gold_drift(spark: SparkSession, root: str) -> DataFrame:
     """Day-user rows where the stored table and a fresh rebuild disagree, up to the stored mark."""
     stored_all = inputs.stored_gold(spark, root)

@@ -15,6 +15,7 @@ from freshet.operators.decode import (
     rejects_per_day,
 )
 from freshet.operators.versions import compact_versions, event_order, user_order, current_events as resolve_events
+from freshet.operators.versions import user_history as periods_of
 from freshet.operators.versions import version_conflicts as find_version_conflicts
 from freshet.plans import inputs
 from freshet.session import new_run_dir
@@ -119,6 +120,11 @@ def version_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return find_version_conflicts(inputs.users_silver(spark, root))
 
 
+def user_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity periods of every user's name and email, for audits and reports as of a past date."""
+    return periods_of(inputs.users_silver(spark, root))
+
+
 # Reference SQL (DuckDB) for the decoders, an independent statement of the
 # decoding rules over the raw logs. Tests compare the Spark jobs with it.
 
@@ -277,3 +283,20 @@ COMPACT_EVENT_VERSIONS_SQL = f"""
 SELECT * FROM ({EVENTS_TO_SILVER_SQL})
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _version DESC, _seq DESC) = 1
 """
+
+USER_HISTORY_SQL = f"""
+WITH changes AS (
+    SELECT user_id, _version, is_deleted, CASE WHEN is_deleted = 0 THEN full_name END AS full_name,
+           CASE WHEN is_deleted = 0 THEN email END AS email
+    FROM ({USERS_TO_SILVER_SQL})
+    QUALIFY row_number() OVER (PARTITION BY user_id, _version ORDER BY _seq DESC) = 1
+), starts AS (
+    SELECT * FROM changes
+    WINDOW w AS (PARTITION BY user_id ORDER BY _version)
+    QUALIFY lag(_version) OVER w IS NULL OR is_deleted IS DISTINCT FROM lag(is_deleted) OVER w
+         OR full_name IS DISTINCT FROM lag(full_name) OVER w OR email IS DISTINCT FROM lag(email) OVER w
+)
+SELECT user_id, valid_from, valid_to, full_name, email FROM (
+    SELECT *, _version AS valid_from, lead(_version) OVER (PARTITION BY user_id ORDER BY _version) AS valid_to FROM starts
+) WHERE is_deleted = 0
+"""

@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from freshet.plans import dashboards, gold, inputs, monitoring
 from freshet.operators.gold import daily_totals
+from freshet.operators.versions import active_users, current_gold
+from freshet.plans import dashboards, gold, inputs, monitoring, silver
 from table_support import data_dir
 
 
@@ -28,3 +29,22 @@ def test_time_range_reaches_the_scan(spark, job):
 def test_daily_totals_hash_the_events(spark):
     assert "SortAggregate" not in plan_of(daily_totals(inputs.counted_activity(spark, data_dir("sf0.001"))))
     assert gold.daily_user_activity(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_compacted_table_reads_the_same_also_after_a_later_build(spark):
+    root = data_dir("sf0.001")
+    stored = inputs.stored_gold(spark, root)
+    compacted = gold.compact_gold_versions(spark, root).select(stored.columns)
+    later = stored.limit(20).selectExpr(
+        "date", "user_id", "full_name", "email", "total_events + 1 total_events", "last_event_at",
+        "_updated_at + interval 90 days _updated_at")
+    for extra in (later.limit(0), later):
+        whole, small = current_gold(stored.unionByName(extra)), current_gold(compacted.unionByName(extra))
+        assert whole.exceptAll(small).count() == 0 and small.exceptAll(whole).count() == 0
+
+
+def test_open_periods_are_the_active_users(spark):
+    root = data_dir("sf0.01")
+    current = silver.user_history(spark, root).where("valid_to is null").select("user_id", "full_name", "email")
+    users = active_users(inputs.users_silver(spark, root)).select("user_id", "full_name", "email")
+    assert sorted(map(str, current.collect())) == sorted(map(str, users.collect()))
