@@ -42,14 +42,18 @@ def part(parts: int, *key: Column | str) -> Column:
 
 
 def best(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
-    """Each owner's ``keep`` highest scores, best first, with each other vector once."""
-    order = np.lexsort((-scores, others, owners))
+    """Each owner's ``keep`` highest scores, best first, ties by id, with each other vector once."""
+    order = np.lexsort((others, owners))
     owners, others, scores = owners[order], others[order], scores[order]
     once = np.append(True, (owners[1:] != owners[:-1]) | (others[1:] != others[:-1]))[:len(owners)]
     owners, others, scores = owners[once], others[once], scores[once]
-    order = np.lexsort((others, -scores, owners))
-    owners, others, scores = owners[order], others[order], scores[order]
-    top = np.arange(len(owners)) - np.searchsorted(owners, owners) < keep
+    # Owner number and falling score in one integer, so that a single key is sorted. The bits of floats rise with
+    # their value if positive, and fall if negative.
+    number = np.cumsum(np.append(False, owners[1:] != owners[:-1])[:len(owners)])
+    bits = (scores.astype(np.float32) + np.float32(0)).view(np.int32).astype(np.int64)
+    order = np.argsort((number << 33) - np.where(bits < 0, -(bits & 0x7FFFFFFF), bits), kind="stable")
+    owners, others, scores, number = owners[order], others[order], scores[order], number[order]
+    top = np.arange(len(owners)) - np.searchsorted(number, number) < keep
     return owners[top], others[top], scores[top]
 
 
@@ -130,7 +134,9 @@ def introduce(nodes: pa.Table, others: pa.Table) -> pa.Table:
         to = np.take_along_axis(np.broadcast_to(group[:, None, :], (*group.shape, group.shape[1])), columns, 2)
         of = np.broadcast_to(group[:, :, None], to.shape)
         good = (of >= 0) & (scores > worst[of])
-        found.append(best(ids[of[good]], ids[to[good]], scores[good], NEIGHBOURS))
+        of, to, scores = of[good], to[good], scores[good]
+        _, once = np.unique(of * len(ids) + to, return_index=True)
+        found.append((ids[of[once]], ids[to[once]], scores[once]))
     return as_proposals(*best(*map(np.concatenate, zip(*found)), NEIGHBOURS))
 
 
