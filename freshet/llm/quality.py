@@ -120,8 +120,12 @@ def fit_non_negative(trusted: np.ndarray, unlabelled: np.ndarray, prior: float)
 
 
 def fit_quality(trusted: DataFrame, unlabelled: DataFrame, prior: float, text_column: str = "text",
-                trusted_texts: int = TRUSTED_TEXTS, unlabelled_texts: int = UNLABELLED_TEXTS) -> QualityModel:
-    """Fit on bounded random samples; only their measures, some forty numbers a text, reach the driver."""
+                trusted_texts: int = TRUSTED_TEXTS, unlabelled_texts: int = UNLABELLED_TEXTS,
+                id_column: str = "doc_id") -> QualityModel:
+    """Fit on bounded random samples; only their measures, some forty numbers a text, reach the driver.
+
+    Samples are drawn by id, so that null and repeated texts keep their share. Rows without an id are left out.
+    """
 
     @F.arrow_udf("array<float>")
     def measured(column: pa.Array) -> pa.Array:
@@ -130,7 +134,7 @@ def fit_quality(trusted: DataFrame, unlabelled: DataFrame, prior: float, text_co
 
     def sample(df: DataFrame, rows: int) -> np.ndarray:
         text = F.col(text_column).cast("string")
-        found = about(df, rows, text).select(measured(text).alias("m")).toArrow()["m"].combine_chunks()
+        found = about(df.where(F.col(id_column).isNotNull()), rows, F.col(id_column)).select(measured(text).alias("m")).toArrow()["m"].combine_chunks()
         return np.asarray(found.flatten()).reshape(len(found), len(MARKS) + 8)
 
     return fit_non_negative(sample(trusted, trusted_texts), sample(unlabelled, unlabelled_texts), prior)

@@ -66,6 +66,18 @@ def test_quality_of_odd_texts_and_without_labels(spark, docs_of, clashing):
         assert len(scores) == len(ODD) and all(0 <= s <= 1 for s in scores)
 
 
+def test_null_and_repeated_texts_keep_their_share_of_the_sample(docs_of, monkeypatch):
+    monkeypatch.setattr(quality, "fit_non_negative", lambda trusted, unlabelled, prior: unlabelled)
+    texts = [None if i % 10 == 0 else "the same text" if i % 3 == 0 else f"text {'of words ' * (i % 50 + 2)}{i}"
+             for i in range(4000)]
+    docs = docs_of([*enumerate(texts), *[(None, "without an id")] * 500])
+    sample = quality.fit_quality(docs.limit(0), docs, 0.5, unlabelled_texts=800)
+    words = quality.np.expm1(sample[:, -1]).round()
+    assert 700 < len(sample) < 900
+    assert 0.07 < (words == 0).mean() < 0.13
+    assert 0.25 < (words == 3).mean() < 0.35
+
+
 def test_toxicity_of_documents_outside_the_sample(spark, root):
     docs, judged = documents(spark, root), labels(spark, root)
     apart = F.col("doc_id") % 4 == 0
