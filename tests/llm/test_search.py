@@ -23,6 +23,44 @@ def test_every_notice_is_found_amid_other_words(docs_of, clashing):
     assert find_notices(docs_of([]), NOTICES).count() == 0
 
 
+def test_related_licenses_are_told_apart(docs_of):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later")
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met: * Redistributions of source code must retain the above copyright notice, "
+           "this list of conditions and the following disclaimer. * Redistributions in binary form must reproduce the "
+           "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+           "other materials provided with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS")
+    names = ("* Neither the name of the company nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission.")
+    expected = [
+        ("GPL-2.0-or-later", gnu.format("General Public License", "2")),
+        ("GPL-3.0-or-later", gnu.format("General Public License", "3")),
+        ("LGPL-2.1-or-later", gnu.format("Lesser General Public License", "2.1")),
+        ("AGPL-3.0-or-later", gnu.format("Affero General Public License", "3")),
+        ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+        ("CC-BY-4.0", commons.format("")),
+        ("CC-BY-NC-4.0", commons.format("-NonCommercial")),
+        ("CC-BY-NC-ND-4.0", commons.format("-NonCommercial-NoDerivatives")),
+        ("BSD-2-Clause", bsd.format("")),
+        ("BSD-3-Clause", bsd.format(names)),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+        ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                    "License 2.0 which is available at"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("CC0-1.0", "CC0 1.0 Universal"),
+    ]
+    found = find_notices(docs_of([f"some words {text} and others" for _, text in expected]), NOTICES).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(expected)]
+
+
+def test_rows_of_one_id_keep_their_notices(docs_of):
+    found = find_notices(docs_of([(1, "Released under the MIT License."), (1, "Licensed under CC BY 4.0.")]), NOTICES)
+    assert {r.license for r in found.collect()} == {"MIT", "CC-BY-4.0"}
+
+
 def test_templates_need_three_words(docs_of):
     with pytest.raises(ValueError):
         find_notices(docs_of([]), [("x", "two words")])
