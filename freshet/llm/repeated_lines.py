@@ -12,24 +12,24 @@ WINDOW_LINES = 3
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         window_lines: int = WINDOW_LINES) -> DataFrame:
-    """Remove lines that repeat an earlier passage of ``window_lines`` lines or more.
+    """Remove lines that repeat an earlier passage of ``window_lines`` lines or more, and repeated shorter texts.
 
-    Texts are cut at line feeds, and every ``window_lines`` consecutive lines are one window; windows of blank lines
-    only don't count. Where a window occurs more than once, in one document or several, the occurrence in the
+    Texts are cut at line feeds, and every ``window_lines`` consecutive lines are one window, as is the whole of a
+    shorter text; windows of blank lines only don't count. Where a window occurs more than once, in one document or several, the occurrence in the
     smallest id, and there the first, stays; the lines that later ones cover are removed. So each removed line is
     still present in an earlier place.
 
     Returns one row per input row: ``id_column``; ``text_column`` without the removed lines; ``n_lines``;
-    ``removed``, an array of (start, end) line numbers from 0, end excluded. Shorter texts have no window and stay.
+    ``removed``, an array of (start, end) line numbers from 0, end excluded.
     A null text stays null, with 0 lines. Ids are expected to be unique: rows repeated in full stay alike, and rows
     without an id stay as they are. Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
                        F.split(F.col(text_column).cast("string"), "\n", -1).alias("lines"))
-    places = F.sequence(F.lit(0), F.size("lines") - window_lines)
+    places = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("lines") - window_lines))
     # Two 64-bit hashes, so that among any number of windows different ones are not taken for equal.
     window = F.transform(places, lambda i: F.slice("lines", i + 1, window_lines))
-    windows = (rows.where((F.col("id").isNotNull()) & (F.size("lines") >= window_lines))
+    windows = (rows.where(F.col("id").isNotNull() & F.col("lines").isNotNull())
                .select("id", F.posexplode(window).alias("line", "window"))
                .where(F.trim(F.array_join("window", "")) != "")
                .select("id", "line", F.xxhash64("window").alias("a"), F.xxhash64(F.lit(1), "window").alias("b")))
@@ -51,7 +51,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         F.col("id").alias(id_column),
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(text_column),
         F.greatest(F.size("lines"), F.lit(0)).alias("n_lines"),
-        F.coalesce("removed", F.expr("cast(array() as array<struct<start: int, end: int>>)")).alias("removed"))
+        F.coalesce(F.expr("transform(removed, x -> struct(x.start as start, least(x.end, size(lines)) as end))"), F.expr("cast(array() as array<struct<start: int, end: int>>)")).alias("removed"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -107,7 +107,7 @@ def without_repeats(texts):
             out[i] = None
             continue
         lines, covered = text.split("\n"), set()
-        for at in range(len(lines) - 2):
+        for at in range(max(1, len(lines) - 2)):
             window = tuple(lines[at:at + 3])
             if "".join(window).strip(" "):
                 if window in seen:
@@ -128,6 +128,12 @@ def test_repeated_lines_equal_brute_force(docs_of, clashing):
         assert sum(s.end - s.start for s in r.removed) in (r.n_lines - kept, r.n_lines - kept + 1)
 
 
+def test_repeated_texts_of_one_or_two_lines_are_removed(docs_of):
+    found = drop_repeated_lines(docs_of(["one line", "two\nlines", "one line", "two\nlines", "two", " ", " "])).collect()
+    assert [(r.text, [tuple(x) for x in r.removed]) for r in sorted(found)] == [
+        ("one line", []), ("two\nlines", []), ("", [(0, 1)]), ("", [(0, 2)]), ("two", []), (" ", []), (" ", [])]
+
+
 def test_repeated_lines_without_ids_and_rows(docs_of):
     found = drop_repeated_lines(docs_of([(None, "a\nb\nc"), (None, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc")])).collect()
     assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, "a\nb\nc"), (0, "a\nb\nc"), (1, "a\nb\nc"), (2, "")]
