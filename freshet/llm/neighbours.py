@@ -3,8 +3,8 @@
 Each vector starts with its nearest neighbours within two random parts of the table. Then rounds of joins follow: a
 neighbour's neighbour is likely a neighbour, so all neighbours of a vector are compared with each other, and each
 vector keeps the best it was shown. A search starts from the query's own neighbours and moves on to the neighbours of
-the best vectors seen, until it finds no better ones. Both work on half-precision copies; the final candidates are
-compared in double precision on the original vectors.
+the best vectors seen, until it finds no better ones. Both compare the original vectors in double precision, so that
+near copies are told apart and vectors may differ in size at will.
 
 Equal vectors are one node, whatever their number. Tasks hold parts of bounded size with the vectors they refer to.
 """
@@ -28,13 +28,15 @@ BEAM = 100
 # How many of the best vectors seen a search moves on from, and how often at most.
 FRONTIER = 20
 STEPS = 8
-# The larger the parts, the fewer copies of a vector travel. A part refers to 50 times as many vectors at most, and
-# 1,000 queries to as many in one step: about 130 MB at 64 components.
+# Up to this many vectors are compared with each other in full.
 PART_VECTORS = 20_000
-PART_QUERIES = 1000
+# The larger the parts, the fewer copies of a vector travel. A part's nodes refer to 50 times as many vectors at most,
+# and 250 queries to as many in one step: about 130 MB at 64 components.
+PART_NODES = 5000
+PART_QUERIES = 250
 CHUNK = 250
 
-LISTS = "neighbours array<long>, scores array<float>"
+LISTS = "neighbours array<long>, scores array<double>"
 
 
 def part(parts: int, *key: Column | str) -> Column:
@@ -47,23 +49,17 @@ def best(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, keep: int)
     owners, others, scores = owners[order], others[order], scores[order]
     once = np.append(True, (owners[1:] != owners[:-1]) | (others[1:] != others[:-1]))[:len(owners)]
     owners, others, scores = owners[once], others[once], scores[once]
-    # Owner number and falling score in one integer, so that a single key is sorted. The bits of floats rise with
-    # their value if positive, and fall if negative.
     number = np.cumsum(np.append(False, owners[1:] != owners[:-1])[:len(owners)])
-    bits = (scores.astype(np.float32) + np.float32(0)).view(np.int32).astype(np.int64)
-    order = np.argsort((number << 33) - np.where(bits < 0, -(bits & 0x7FFFFFFF), bits), kind="stable")
+    order = np.lexsort((-scores, number))
     owners, others, scores, number = owners[order], others[order], scores[order], number[order]
     top = np.arange(len(owners)) - np.searchsorted(number, number) < keep
     return owners[top], others[top], scores[top]
 
 
 def vectors_of(table: pa.Table) -> np.ndarray:
-    """The half-precision vectors of a table as rows of a matrix, without a copy."""
+    """The vectors of a table as rows of a matrix."""
     column = table["vector"].combine_chunks()
-    data = np.frombuffer(column.buffers()[2], np.uint8)
-    size = len(column[0].as_py())
-    first = np.frombuffer(column.buffers()[1], np.int32)[column.offset]
-    return data[first:first + size * len(column)].view(np.float16).reshape(len(column), -1)
+    return column.flatten().to_numpy().reshape(len(column), -1)
 
 
 def lists(owners: np.ndarray, values: np.ndarray, ids: np.ndarray) -> pa.Array:
@@ -93,7 +89,7 @@ def highest(scores: np.ndarray, keep: int) -> np.ndarray:
 
 def within_part(rows: pa.Table) -> pa.Table:
     """Each vector's nearest neighbours among the rows of one part."""
-    ids, vectors = rows["id"].to_numpy(), vectors_of(rows).astype(np.float32)
+    ids, vectors = rows["id"].to_numpy(), vectors_of(rows)
     found = []
     for i in range(0, len(ids), CHUNK):
         scores = vectors[i:i + CHUNK] @ vectors.T
@@ -111,7 +107,7 @@ def introduce(nodes: pa.Table, others: pa.Table) -> pa.Table:
     ``others`` holds the neighbours' vectors, and the lowest score that still counts for each.
     """
     if not nodes.num_rows or not others.num_rows:
-        return as_proposals(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))
+        return as_proposals(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     others = others.sort_by("id")
     ids, vectors, worst = others["id"].to_numpy(), vectors_of(others), others["worst"].to_numpy()
     owners, neighbours, scores = flat(nodes)
@@ -125,7 +121,7 @@ def introduce(nodes: pa.Table, others: pa.Table) -> pa.Table:
     groups[row, place] = at
     for i in range(0, len(groups), CHUNK):
         group = groups[i:i + CHUNK]
-        near = vectors[group].astype(np.float32)
+        near = vectors[group]
         scores = near @ near.transpose(0, 2, 1)
         scores[np.broadcast_to((group < 0)[:, None, :], scores.shape)] = -np.inf
         scores[:, range(group.shape[1]), range(group.shape[1])] = -np.inf
@@ -156,11 +152,11 @@ def accept(nodes: pa.Table, proposals: pa.Table) -> pa.Table:
 
 
 def build_graph(vectors: DataFrame, count: int) -> DataFrame:
-    """The neighbour graph of distinct vectors (``id`` and half-precision ``vector``), as a stored table."""
-    parts = -(-count // PART_VECTORS)
-    schema = f"id long, vector binary, {LISTS}, fresh int"
+    """The neighbour graph of distinct vectors (``id`` and ``vector``), as a stored table."""
+    wholes, parts = -(-count // PART_VECTORS), -(-count // PART_NODES)
+    schema = f"id long, vector array<double>, {LISTS}, fresh int"
     empty = vectors.selectExpr("id", "vector", "cast(array() as array<long>) neighbours",
-                               "cast(array() as array<float>) scores", "0 fresh")
+                               "cast(array() as array<double>) scores", "0 fresh")
 
     def update(graph: DataFrame, proposals: DataFrame) -> DataFrame:
         return written(graph.groupBy(part(parts, "id").alias("part")).cogroup(
@@ -168,12 +164,12 @@ def build_graph(vectors: DataFrame, count: int) -> DataFrame:
 
     graph = empty
     for turn in range(2):
-        graph = update(graph, vectors.groupBy(part(parts, "id", F.lit(turn)).alias("part")).applyInArrow(
+        graph = update(graph, vectors.groupBy(part(wholes, "id", F.lit(turn)).alias("part")).applyInArrow(
             within_part, f"id long, {LISTS}"))
     for _ in range(ROUNDS):
         asked = graph.select(part(parts, "id").alias("part"), F.explode("neighbours").alias("id")).distinct()
         worst = F.when(F.size("scores") == NEIGHBOURS, F.element_at("scores", -1)).otherwise(float("-inf"))
-        others = asked.join(graph.select("id", "vector", worst.cast("float").alias("worst")), "id")
+        others = asked.join(graph.select("id", "vector", worst.cast("double").alias("worst")), "id")
         proposals = graph.select("id", "neighbours", "scores").groupBy(part(parts, "id").alias("part")).cogroup(
             others.groupBy("part")).applyInArrow(introduce, f"id long, {LISTS}")
         graph = update(graph, proposals)
@@ -188,11 +184,11 @@ def look(beams: pa.Table, seen: pa.Table) -> pa.Table:
     ``fresh`` lists what is new among each query's best, from where the search goes on.
     """
     beams = beams.sort_by("id")
-    ids, queries = beams["id"].to_numpy(), vectors_of(beams).astype(np.float32)
+    ids, queries = beams["id"].to_numpy(), vectors_of(beams)
     found, seen_ids = flat(beams), seen["id"].to_numpy()
     vectors = vectors_of(seen) if len(seen_ids) else queries[:0]
     for i in range(0, len(vectors), PART_VECTORS):
-        scores = queries @ vectors[i:i + PART_VECTORS].astype(np.float32).T
+        scores = queries @ vectors[i:i + PART_VECTORS].T
         columns = highest(scores, BEAM)
         found = best(*map(np.concatenate, zip(found, (
             np.repeat(ids, columns.shape[1]), seen_ids[i + columns].ravel(),
@@ -218,7 +214,7 @@ def search(graph: DataFrame, queries: DataFrame) -> DataFrame:
             "part", F.explode(F.array_append("neighbours", F.col("id"))).alias("id")).distinct()
         seen = onward.join(graph.select("id", "vector"), "id")
         beams = written(beams.drop("fresh").groupBy(part(parts, "id").alias("part")).cogroup(
-            seen.groupBy("part")).applyInArrow(look, f"id long, vector binary, {LISTS}, fresh array<long>"),
+            seen.groupBy("part")).applyInArrow(look, f"id long, vector array<double>, {LISTS}, fresh array<long>"),
             "neighbours")
         if not beams.agg(F.sum(F.size("fresh"))).first()[0]:
             break
@@ -239,13 +235,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
     rows = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>")
                            .alias("v"), is_query.alias("asked"))
             .where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0)))
-    usual = rows.groupBy(F.size("v").alias("size")).agg(
-        F.max(F.array_max(F.transform("v", F.abs))).alias("largest"),
-        F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
+    usual = rows.groupBy(F.size("v").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
     if usual is None:
         return rows.selectExpr("id query_id", "1 rank", f"id `{id_column}`", "0d score").limit(0)
     rows = rows.where(F.size("v") == usual["size"])
-    scale = float(usual["largest"])
 
     # Of equal vectors the smallest id is the node. A query needs k + 1 of them at most.
     named = rows.groupBy("v").agg(F.min("id").alias("node"))
@@ -255,16 +248,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
                .join(nodes, "v").select("node", "id", "v"))
     members = written(members.dropDuplicates(["node", "id"]), "neighbours")
 
-    def halve(column: pa.Array) -> pa.Array:
-        return pa.array([(np.asarray(v.values) / scale).astype(np.float16).tobytes() for v in column], pa.binary())
-
-    halved = F.arrow_udf(halve, "binary")
-    graph = build_graph(nodes.select(F.col("node").alias("id"), halved("v").alias("vector")), nodes.count())
+    graph = build_graph(nodes.select(F.col("node").alias("id"), F.col("v").alias("vector")), nodes.count())
     asked = written(rows.where("asked").join(nodes, "v").select(F.col("id").alias("query_id"), "node", "v")
                     .dropDuplicates(["query_id"]), "neighbours")
     found = search(graph, asked.select(F.col("node").alias("id")).distinct())
 
-    # The best nodes by half precision, with a margin, are compared anew.
+    # Nodes stand for all rows of equal vectors; the margin covers ties.
     near = found.select("id", F.explode(F.array_distinct(F.concat(
         F.array("id"), F.slice("neighbours", 1, min(BEAM, 2 * k + 10))))).alias("other"))
     product = F.aggregate(F.zip_with("v", "w", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)

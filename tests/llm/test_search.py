@@ -84,6 +84,17 @@ def test_search_on_the_graph_finds_nearly_all(spark, monkeypatch):
     assert all(r.score == pytest.approx(vectors[r.query_id] @ vectors[r.vec_id]) for r in found)
 
 
+def test_near_copies_are_told_apart_beside_an_outlier(spark):
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=16)
+    vectors = {i: centre + 1e-5 * rng.normal(size=16) for i in range(1000)}
+    vectors[1000] = -1e8 * centre
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    found = nearest(table, F.col("vec_id") % 50 == 1, k=20).collect()
+    expected = exact(vectors, list(range(1, 1000, 50)), 20)
+    assert len(found) == 400 and sum(r.vec_id in expected[r.query_id] for r in found) >= 0.95 * 400
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     rows = [(i, [1.0, 0.0]) for i in range(30)] + [(30, [0.5, 1.0]), (30, [0.5, 1.0])]
     rows += [(31, None), (32, [0.0, 0.0]), (33, [None, 1.0]), (34, [float("nan"), 1.0]), (35, [float("inf"), 1.0]),
