@@ -4,15 +4,16 @@ Features are words, or words and pairs of neighbouring words, hashed to buckets
 much more often it occurs in the target than in the documents, and a document's weight is the mean gain of its features.
 Random noise turns the highest weights into a random draw in proportion to them.
 
-The vocabulary has a head and a tail. The words that occur most often, and their pairs, are counted once over all
-documents; each task gets their CRC values and buckets ready made, and a frequent word's CRC also begins those of its pairs.
-Features outside the head are hashed where they occur. Both ways give the same bucket, so the totals are exact whatever
+The vocabulary has a head and a tail. Words and pairs are counted over all documents; each task gets the CRC values and
+buckets of the frequent ones ready made, and a frequent word's CRC also begins those of its pairs. Features outside the
+head are hashed where they occur. Both ways give the same bucket, so the totals are exact whatever
 the head holds.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -33,10 +34,11 @@ HEAD_WORDS = 20_000
 HEAD_PAIRS = 50_000
 # Longer features aren't kept in the head, so that its size is bounded.
 HEAD_BYTES = 64
+# A task sends its counts on when it holds more distinct features than this.
+TALLIED = 500_000
 
 # ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_BYTES = re.compile(WORD.encode())
+WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 class WordStates(dict):
@@ -67,7 +69,7 @@ class Features:
 
     def of(self, text: str | None) -> tuple[int, np.ndarray]:
         """The number of words, and the bucket of every feature; repeated features count each time."""
-        words = WORD_BYTES.findall((text or "").encode().lower())
+        words = WORD.findall((text or "").encode().lower())
         found = np.fromiter(map(self.states.__getitem__, words), np.int64, len(words)) % self.buckets
         if self.longest == 2 and len(words) > 1:
             pairs = np.fromiter(map(self.pairs.__getitem__, zip(words, words[1:])), np.int64, len(words) - 1)
@@ -75,19 +77,39 @@ class Features:
         return len(words), found
 
 
-def frequent_features(texts: Column, docs: DataFrame, longest: int) -> tuple[list[str], list[str]]:
-    """The words, and the pairs if these are features, that occur most often in all documents."""
-    lower = F.translate(texts, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = docs.select(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)).alias("words"))
+def frequent_features(texts: DataFrame, longest: int) -> tuple[list[str], list[str]]:
+    """The words, and the pairs if these are features, of which every ``HEAD_WORDS``th or ``HEAD_PAIRS``th at least is one.
 
-    def most(features: Column, keep: int) -> list[str]:
-        counted = (words.select(F.explode(features).alias("feature")).where(F.octet_length("feature") <= HEAD_BYTES)
-                   .groupBy("feature").count())
-        return [r.feature for r in counted.orderBy(F.desc("count"), "feature").limit(keep).collect()]
+    There can be no more than that many of them. ``texts`` has one text column.
+    """
 
-    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    return most(F.col("words"), HEAD_WORDS), most(pairs, HEAD_PAIRS) if longest == 2 else []
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [Counter() for _ in range(longest)]
+        for batch in batches:
+            for text in batch.column(0):
+                words = WORD.findall((text.as_py() or "").encode().lower())
+                counts[0].update(words)
+                if longest == 2:
+                    counts[1].update(map(b" ".join, zip(words, words[1:])))
+                if sum(map(len, counts)) > TALLIED:
+                    yield from tallied(counts)
+        yield from tallied(counts)
+
+    counts = written(texts.mapInArrow(tally, "words int, feature string, n long").groupBy("words", "feature").agg(
+        F.sum("n").alias("n")), "resampling")
+    totals = {r.words: r.n for r in counts.groupBy("words").agg(F.sum("n").alias("n")).collect()}
+    found = [[r.feature for r in counts.where((F.col("words") == size) & (F.col("n") * keep >= totals.get(size, 0))
+                                              & (F.octet_length("feature") <= HEAD_BYTES)).collect()]
+             for size, keep in ((1, HEAD_WORDS), (2, HEAD_PAIRS))[:longest]]
+    return found[0], found[1] if longest == 2 else []
+
+
+def tallied(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
+    """The counts so far, which start again from nothing."""
+    for words, counter in enumerate(counts, 1):
+        features, n = pa.array(counter.keys(), pa.binary()).cast(pa.string()), pa.array(counter.values(), pa.int64())
+        counter.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), words, np.int32)), features, n], ["words", "feature", "n"])
 
 
 def bucket_totals(texts: DataFrame, features: Features) -> np.ndarray:
@@ -122,7 +144,7 @@ def importance(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", te
     features and weigh 0; so does every document if both tables are empty of words. Other columns are ignored.
     """
     text = F.col(text_column).cast("string")
-    features = Features(*frequent_features(text, docs, longest), buckets, longest)
+    features = Features(*frequent_features(docs.select(text), longest), buckets, longest)
     gains = bucket_gains(bucket_totals(docs.select(text), features), bucket_totals(target.select(text), features))
 
     @F.arrow_udf("n_words long, n_features long, weight long")

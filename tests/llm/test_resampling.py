@@ -42,6 +42,7 @@ def made_up_texts():
 def test_weights_equal_a_plain_computation_whatever_the_head_holds(docs_of, clashing, monkeypatch, longest, head):
     monkeypatch.setattr(resampling, "HEAD_WORDS", head)
     monkeypatch.setattr(resampling, "HEAD_PAIRS", head)
+    monkeypatch.setattr(resampling, "TALLIED", head)
     texts, target = made_up_texts(), ["the end of the", None, "中文 b2"]
     found = importance(clashing(docs_of(texts)), docs_of(target), buckets=50, longest=longest).collect()
     assert [(r.n_words, r.n_features, r.weight) for r in sorted(found, key=lambda r: r.doc_id)] == plain_weights(
