@@ -61,9 +61,8 @@ def name_conversations(turns: DataFrame, turnless: DataFrame | None = None) -> D
     named = ordered.select("conv_id", F.arrays_zip(names.alias("prefix"), F.col("letters.words").alias("words")).cast(EDGE)
                            .alias("string"))
     if turnless is not None:
-        empty = turnless.select(F.col("conv_id").cast("long")).where("conv_id is not null").distinct()
-        named = named.unionByName(empty.join(letters.select("conv_id"), "conv_id", "left_anti").withColumn(
-            "string", F.array().cast(EDGE)))
+        ids = turnless.select(F.col("conv_id").cast("long")).where("conv_id is not null").distinct()
+        named = named.join(ids, "conv_id", "full_outer").withColumn("string", F.coalesce("string", F.array().cast(EDGE)))
     return written(named.select("conv_id", F.coalesce(prefix("string", F.size("string")), F.lit(ROOT)).alias("node"), "string"),
                    "prefix_trie")
 
