@@ -31,9 +31,10 @@ MESSAGE_KEY = ["_topic", "_partition", "_seq"]
 REASONS = ("not_object", "bad_op", "no_version", "bad_document", "no_key")
 
 
-def _messages(messages: DataFrame) -> DataFrame:
-    """Message columns renamed so they cannot clash with payload fields."""
+def _messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Message columns renamed so they cannot clash with payload fields; those of ``keep`` under their own names too."""
     return messages.select(
+        *keep,
         F.col("key").alias("_key"),
         F.col("value").alias("_value"),
         F.col("topic").alias("_topic"),
@@ -62,15 +63,17 @@ def _reason(*tests: tuple[str, Column]) -> Column:
     return expr
 
 
-def classify_user_changes(messages: DataFrame, strict: bool = False, with_source: bool = False) -> DataFrame:
+def classify_user_changes(messages: DataFrame, strict: bool = False, with_source: bool = False,
+                          with_image: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver user columns plus ``_reject`` and ``_value`` for every message that is not silently dropped.
 
     ``strict`` keeps missing names and emails null instead of ``''``, so that
     not-null checks can see them. ``with_source`` also keeps the envelope's
     ``source`` object (``_source``, a variant) and ``after.created_at``
-    (``_created_at``).
+    (``_created_at``), ``with_image`` the row after the change (``_image``, a
+    variant), and ``keep`` the message columns it names.
     """
-    m = _messages(messages).where(~is_silent_drop(F.col("_value")))
+    m = _messages(messages, keep).where(~is_silent_drop(F.col("_value")))
     fields = ["op", "ts_ms", "before", "after"] + (["source"] if with_source else [])
     m = m.withColumn("_env", J.parse_fields(F.col("_value"), fields))
     env = F.col("_env")
@@ -112,6 +115,8 @@ def classify_user_changes(messages: DataFrame, strict: bool = False, with_source
         F.col("_value"),
         F.col("_message_ts"),
         *extras,
+        *([after.alias("_image")] if with_image else []),
+        *keep,
     )
 
 
@@ -121,14 +126,17 @@ def _key_oid(key: Column) -> Column:
     return J.as_text(J.parse_fields(id_text, ["$oid"])["$oid"])
 
 
-def classify_event_changes(messages: DataFrame, strict: bool = False, with_source: bool = False) -> DataFrame:
+def classify_event_changes(messages: DataFrame, strict: bool = False, with_source: bool = False,
+                           with_image: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver event columns plus ``_reject`` and ``_value`` for every message that is not silently dropped.
 
     The document travels as a JSON string in ``after``. ``strict`` keeps a
     missing event type and date null instead of ``''`` and 1970-01-01.
-    ``with_source`` also keeps the envelope's ``source`` object (``_source``).
+    ``with_source`` also keeps the envelope's ``source`` object (``_source``),
+    ``with_image`` the whole document (``_image``, a variant), and ``keep`` the
+    message columns it names.
     """
-    m = _messages(messages).where(~is_silent_drop(F.col("_value")))
+    m = _messages(messages, keep).where(~is_silent_drop(F.col("_value")))
     fields = ["op", "ts_ms", "after"] + (["source"] if with_source else [])
     m = m.withColumn("_env", J.parse_fields(F.col("_value"), fields))
     env = F.col("_env")
@@ -175,6 +183,8 @@ def classify_event_changes(messages: DataFrame, strict: bool = False, with_sourc
         F.col("_value"),
         F.col("_message_ts"),
         *([env["source"].alias("_source")] if with_source else []),
+        *([F.try_parse_json(doc_text).alias("_image")] if with_image else []),
+        *keep,
     )
 
 
@@ -258,18 +268,18 @@ def counted_events(events_silver: DataFrame) -> DataFrame:
     return events_silver.where(F.col("_op").isin(*COUNTED_OPS) & F.col("user_id").isNotNull())
 
 
-def distinct_activity(classified: DataFrame) -> DataFrame:
-    """``user_id`` and ``timestamp`` of counted events, one row per distinct message.
+def distinct_activity(classified: DataFrame, *more: Column) -> DataFrame:
+    """``user_id`` and ``timestamp`` of counted events, and ``more`` columns, one row per distinct message.
 
     Beside its key a message carries only numbers, a time and a flag through the dedup, so Spark can hash the
     messages; text columns would force it to sort them.
     """
     counted = F.col("_reject").isNull() & F.col("_op").isin(*COUNTED_OPS) & F.col("user_id").isNotNull()
     return (
-        classified.select(*MESSAGE_KEY, "user_id", "timestamp", counted.alias("_counted"))
+        classified.select(*MESSAGE_KEY, "user_id", "timestamp", *more, counted.alias("_counted"))
         .dropDuplicates(MESSAGE_KEY)
         .where("_counted")
-        .select("user_id", "timestamp")
+        .drop(*MESSAGE_KEY, "_counted")
     )
 
 

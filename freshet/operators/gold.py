@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.time import date_lit, epoch_date, utc_date
@@ -28,11 +28,11 @@ def daily_event_counts(events_silver: DataFrame) -> DataFrame:
     return daily_totals(counted_events(events_silver))
 
 
-def daily_totals(counted: DataFrame) -> DataFrame:
-    """Rows per ``(date, user_id)`` of events already known to count."""
+def daily_totals(counted: DataFrame, *more: Column) -> DataFrame:
+    """Rows per ``(date, user_id)`` of events already known to count, with ``more`` aggregates if given."""
     return (
         counted.groupBy(utc_date(F.col("timestamp")).alias("date"), F.col("user_id"))
-        .agg(F.count(F.lit(1)).alias("total_events"), F.max("timestamp").alias("last_event_at"))
+        .agg(F.count(F.lit(1)).alias("total_events"), F.max("timestamp").alias("last_event_at"), *more)
     )
 
 
@@ -82,3 +82,22 @@ def events_since_high_water(events_silver: DataFrame, mark: date | Column, date_
 def events_in_range(events_silver: DataFrame, start: date, end: date, date_column: str = "event_date") -> DataFrame:
     """Events whose day lies in ``[start, end]``."""
     return events_silver.where(F.col(date_column).between(date_lit(start), date_lit(end)))
+
+
+def due_ranges(stored: DataFrame, rebuilt: DataFrame, late_per_day: DataFrame) -> DataFrame:
+    """The fewest date ranges to recompute so that ``stored``, the current rows, gets every row of ``rebuilt``.
+
+    A day is due if one of its rebuilt rows is missing from the stored table or differs there. Each range is a run of days
+    that are all due: ``start_date`` and ``end_date`` (inclusive), ``days``, ``stale_rows``, and ``late_events``, the ``late`` of
+    ``late_per_day``. Rows that are only stored make no day due, since recomputing removes none.
+    """
+    values = F.struct(*GOLD_COLUMNS[2:])
+    held = stored.select("date", "user_id", values.alias("held"))
+    stale = rebuilt.select("date", "user_id", values.alias("now")).join(held, ["date", "user_id"], "left").where(
+        F.col("held").isNull() | ~F.col("now").eqNullSafe(F.col("held")))
+    days = stale.groupBy("date").agg(F.count("*").alias("stale_rows")).join(late_per_day, "date", "left")
+    # Days that follow each other lie equally far from their number in the order of all due days.
+    run = F.date_sub("date", F.row_number().over(Window.orderBy("date")))
+    return days.withColumn("run", run).groupBy("run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("days"),
+        F.sum("stale_rows").alias("stale_rows"), F.coalesce(F.sum("late"), F.lit(0)).alias("late_events")).drop("run")

@@ -7,7 +7,7 @@ tables that states the same result independently of the Spark code.
 
 from __future__ import annotations
 
-from freshet.plans import capture, checks, dashboards, gold, monitoring, silver, streams
+from freshet.plans import capture, checks, dashboards, gold, layers, monitoring, silver, streams
 
 JOBS = {
     # Silver ingest and version resolution.
@@ -20,6 +20,10 @@ JOBS = {
     "user_history": silver.user_history,
     "quarantine_summary": silver.quarantine_summary,
     "compact_event_versions": silver.compact_event_versions,
+    "events_with_user_as_of": silver.events_with_user_as_of,
+    "quarantine_replay": silver.quarantine_replay,
+    "payload_field_profile": silver.payload_field_profile,
+    "set_up_layers": layers.set_up_layers,
     # The daily activity table.
     "daily_user_activity": gold.daily_user_activity,
     "gold_full_refresh": gold.gold_full_refresh,
@@ -32,6 +36,7 @@ JOBS = {
     "current_gold": gold.current_gold,
     "compact_gold_versions": gold.compact_gold_versions,
     "gold_drift": gold.gold_drift,
+    "gold_rebuild_plan": gold.gold_rebuild_plan,
     # Dashboards and manual checks.
     "active_users": dashboards.active_users,
     "list_users": dashboards.list_users,
@@ -101,6 +106,10 @@ REFERENCE_SQL = {
     "user_history": silver.USER_HISTORY_SQL,
     "quarantine_summary": silver.QUARANTINE_SUMMARY_SQL,
     "compact_event_versions": silver.COMPACT_EVENT_VERSIONS_SQL,
+    "events_with_user_as_of": silver.EVENTS_WITH_USER_AS_OF_SQL,
+    "quarantine_replay": silver.QUARANTINE_REPLAY_SQL,
+    "payload_field_profile": silver.PAYLOAD_FIELD_PROFILE_SQL,
+    "set_up_layers": layers.SET_UP_LAYERS_SQL,
     "daily_user_activity": gold.DAILY_USER_ACTIVITY_SQL,
     "gold_full_refresh": gold.GOLD_FULL_REFRESH_SQL,
     "gold_incremental": gold.GOLD_INCREMENTAL_SQL,
@@ -111,6 +120,7 @@ REFERENCE_SQL = {
     "current_gold": gold.CURRENT_GOLD_SQL,
     "compact_gold_versions": gold.CURRENT_GOLD_SQL,
     "gold_drift": gold.GOLD_DRIFT_SQL,
+    "gold_rebuild_plan": gold.GOLD_REBUILD_PLAN_SQL,
     "active_users": dashboards.ACTIVE_USERS_QUERY_SQL,
     "list_users": dashboards.LIST_USERS_SQL,
     "active_user_count": dashboards.ACTIVE_USER_COUNT_SQL,

@@ -76,8 +76,8 @@ def latest_events(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return reports.latest_events(inputs.events_silver(spark, root), n)
 
 
-def late_arrivals_per_day(spark: SparkSession, root: str, start: str = "2026-01-05 00:00:00",
-                          end: str = "2026-02-04 00:00:00") -> DataFrame:
+def late_arrivals_per_day(spark: SparkSession, root: str, start: str = inputs.ACTIVITY_PERIOD[0],
+                          end: str = inputs.ACTIVITY_PERIOD[1]) -> DataFrame:
     """Per event day in ``[start, end)``: counted inserts and updates, and how many arrived a day or more late."""
     events = counted_events(inputs.events_silver(spark, root)).where(
         F.col("_op").isin("c", "u") & (F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(end))

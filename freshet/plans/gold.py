@@ -14,17 +14,19 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.functions.time import date_lit, ts_lit
+from freshet.functions.time import date_lit, ts_lit, utc_date
 from freshet.operators.decode import (
     accepted_rows,
     classify_event_changes,
     classify_user_changes,
     counted_events,
+    distinct_activity,
 )
 from freshet.operators.gold import (
     GOLD_COLUMNS,
     daily_user_activity as build_daily_user_activity,
     daily_totals,
+    due_ranges,
     events_in_range,
     events_since_high_water as filter_since_mark,
     high_water_mark as mark_of,
@@ -298,6 +300,20 @@ def gold_drift(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def gold_rebuild_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The date ranges that backfills must recompute for the stored table to match a full refresh, with their size.
+
+    The event log is decoded once, into totals per day and user from which both the rebuilt rows and the late arrivals come.
+    """
+    start, end = map(ts_lit, inputs.ACTIVITY_PERIOD)
+    late = (F.col("_op").isin("c", "u") & (F.col("timestamp") >= start) & (F.col("timestamp") < end)
+            & (utc_date(F.col("_ingested_at")) > utc_date(F.col("timestamp"))))
+    events = distinct_activity(inputs.classified_events(spark, root), late.cast("int").alias("late"))
+    location = f"{new_run_dir(spark, 'gold_rebuild_plan')}/totals"
+    daily_totals(events, F.sum("late").alias("late")).write.parquet(location)
+    totals = spark.read.parquet(location)
+    rebuilt = join_events_to_users(totals.drop("late"), active_users(inputs.users_silver(spark, root)))
+    return due_ranges(current_gold(spark, root), rebuilt, totals.groupBy("date").agg(F.sum("late").alias("late")))
 
 
 # Reference SQL (DuckDB).
@@ -380,3 +396,26 @@ WHERE s.user_id IS NULL OR r.user_id IS NULL
    OR s.total_events IS DISTINCT FROM r.total_events OR s.last_event_at IS DISTINCT FROM r.last_event_at
    OR s.full_name IS DISTINCT FROM r.full_name OR s.email IS DISTINCT FROM r.email
 """
+
+GOLD_REBUILD_PLAN_SQL = f"""
+WITH stale AS (
+    SELECT r.date, count(*) AS stale_rows FROM ({DAILY_USER_ACTIVITY_SQL}) r
+    LEFT JOIN ({CURRENT_GOLD_SQL}) s ON s.date = r.date AND s.user_id = r.user_id
+    WHERE s.user_id IS NULL OR s.total_events IS DISTINCT FROM r.total_events
+       OR s.last_event_at IS DISTINCT FROM r.last_event_at OR s.full_name IS DISTINCT FROM r.full_name
+       OR s.email IS DISTINCT FROM r.email
+    GROUP BY 1
+), late AS (
+    SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS date, count(*) AS late FROM ({EVENTS_TO_SILVER_SQL})
+    WHERE _op IN ('c', 'u') AND user_id IS NOT NULL AND "timestamp" >= TIMESTAMPTZ '2026-01-05 00:00:00+00'
+      AND "timestamp" < TIMESTAMPTZ '2026-02-04 00:00:00+00'
+      AND CAST(timezone('UTC', _ingested_at) AS DATE) > CAST(timezone('UTC', "timestamp") AS DATE)
+    GROUP BY 1
+), starts AS (
+    SELECT *, CASE WHEN date - lag(date) OVER (ORDER BY date) = 1 THEN 0 ELSE 1 END AS opens FROM stale LEFT JOIN late USING (date)
+), runs AS (
+    SELECT *, sum(opens) OVER (ORDER BY date) AS run FROM starts
+)
+SELECT min(date) AS start_date, max(date) AS end_date, count(*) AS days, sum(stale_rows) AS stale_rows,
+       coalesce(sum(late), 0) AS late_events FROM runs GROUP BY run
+"""

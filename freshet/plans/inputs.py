@@ -23,6 +23,9 @@ from freshet.sources.tables import read_messages, read_table
 USER_TOPIC_LOG = "user_change_log"
 EVENT_TOPIC_LOG = "event_change_log"
 
+# The days over which late arrivals are counted; the end is exclusive.
+ACTIVITY_PERIOD = ("2026-01-05 00:00:00", "2026-02-04 00:00:00")
+
 
 def user_log(spark: SparkSession, root: str) -> DataFrame:
     return read_messages(spark, root, USER_TOPIC_LOG)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +16,20 @@ from freshet.operators.decode import (
     rejects_of,
     rejects_per_day,
 )
+from freshet.operators.as_of import join_as_of
+from freshet.operators.payloads import field_profile, image_fields
+from freshet.operators.quarantine import outcomes_per_reason, replay
 from freshet.operators.versions import compact_versions, event_order, user_order, current_events as resolve_events
 from freshet.operators.versions import user_history as periods_of
 from freshet.operators.versions import version_conflicts as find_version_conflicts
 from freshet.plans import inputs
 from freshet.session import new_run_dir
 from freshet.sources.schemas import REJECTS, SILVER_EVENTS, SILVER_USERS
-from freshet.sources.tables import append_facts, append_versions, scan_table
+from freshet.sources.tables import append_facts, append_versions, read_table, scan_table
 
 
-def _ingest(classified: DataFrame, columns: list[str], write_silver, quarantine: str) -> None:
+def ingest(classified: DataFrame, columns: list[str], write_silver: Callable[[DataFrame], None], quarantine: str) -> None:
+    """Hand accepted rows to ``write_silver`` and append rejects to ``quarantine``, parsing each payload once."""
     rows = distinct_classified(classified, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_silver(rows.where(F.col("_reject").isNull()).select(*columns))
@@ -34,13 +40,13 @@ def _ingest(classified: DataFrame, columns: list[str], write_silver, quarantine:
 
 def ingest_users(messages: DataFrame, silver: str, quarantine: str) -> None:
     """Decode user change messages once; append accepted rows to ``silver`` and rejects to ``quarantine``."""
-    _ingest(classify_user_changes(messages), SILVER_USERS.fieldNames(), lambda rows: append_versions(rows, silver),
+    ingest(classify_user_changes(messages), SILVER_USERS.fieldNames(), lambda rows: append_versions(rows, silver),
             quarantine)
 
 
 def ingest_events(messages: DataFrame, silver: str, quarantine: str) -> None:
     """Decode event change messages once; append accepted rows to ``silver`` (by event date) and rejects."""
-    _ingest(
+    ingest(
         classify_event_changes(messages), SILVER_EVENTS.fieldNames(),
         lambda rows: append_facts(rows, silver, partition_by="event_date", sort_by=("user_id", "timestamp")),
         quarantine,
@@ -125,6 +131,34 @@ def user_history(spark: SparkSession, root: str) -> DataFrame:
     return periods_of(inputs.users_silver(spark, root))
 
 
+def events_with_user_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every current event with its user's name and email at the time of the event.
+
+    Later renames and deletes change no earlier event. Both are null if the user was unknown or deleted at that time.
+    """
+    location = f"{new_run_dir(spark, 'events_with_user_as_of')}/current_events"
+    current_events(spark, root).drop("metadata").write.parquet(location)
+    return join_as_of(spark.read.parquet(location), user_history(spark, root), "user_id", F.unix_millis("timestamp"),
+                      ["full_name", "email"])
+
+
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Decode quarantined messages again and count, per topic and former reason, how many are accepted now.
+
+    All messages are written with their outcome, a folder for each, so those accepted can be ingested from there.
+    """
+    location = f"{new_run_dir(spark, 'quarantine_replay')}/messages"
+    replay(read_table(spark, root, "message_quarantine")).write.partitionBy("outcome").parquet(location)
+    return outcomes_per_reason(spark.read.parquet(location))
+
+
+def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types in the rows and documents that change messages carry, to find renamed or retyped fields."""
+    users = classify_user_changes(inputs.user_log(spark, root), with_image=True)
+    events = classify_event_changes(inputs.event_log(spark, root), with_image=True)
+    return field_profile(image_fields(users).unionByName(image_fields(events)))
+
+
 # Reference SQL (DuckDB) for the decoders, an independent statement of the
 # decoding rules over the raw logs. Tests compare the Spark jobs with it.
 
@@ -300,3 +334,51 @@ SELECT user_id, valid_from, valid_to, full_name, email FROM (
     SELECT *, _version AS valid_from, lead(_version) OVER (PARTITION BY user_id ORDER BY _version) AS valid_to FROM starts
 ) WHERE is_deleted = 0
 """
+
+EVENTS_WITH_USER_AS_OF_SQL = f"""
+SELECT e.event_id, e.user_id, e.event_type, e."timestamp", h.full_name, h.email
+FROM ({CURRENT_EVENTS_SQL}) e
+LEFT JOIN ({USER_HISTORY_SQL}) h
+  ON e.user_id = h.user_id AND epoch_ms(e."timestamp") >= h.valid_from
+ AND epoch_ms(e."timestamp") < coalesce(h.valid_to, 9223372036854775807)
+"""
+
+_QUARANTINED_USERS = "(SELECT * FROM message_quarantine WHERE topic = 'postgres.public.users')"
+_QUARANTINED_EVENTS = "(SELECT * FROM message_quarantine WHERE topic = 'mongo.commerce.events')"
+
+QUARANTINE_REPLAY_SQL = f"""
+WITH decoded AS (
+    SELECT topic, "partition", "offset", ({USER_REASON_SQL}) IS NULL AS good
+    FROM ({USER_CHANGES_SQL.replace("user_change_log", _QUARANTINED_USERS)})
+    UNION ALL
+    SELECT topic, "partition", "offset", ({EVENT_REASON_SQL}) IS NULL
+    FROM ({EVENT_CHANGES_SQL.replace("event_change_log", _QUARANTINED_EVENTS)})
+), outcomes AS (
+    SELECT q.topic, q.reason, CASE WHEN d.good THEN 'accepted'
+           WHEN d.good IS NULL AND q.topic IN ('postgres.public.users', 'mongo.commerce.events') THEN 'ignored'
+           ELSE 'rejected' END AS outcome
+    FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM message_quarantine) q
+    LEFT JOIN decoded d USING (topic, "partition", "offset")
+)
+SELECT topic, reason, count(*) AS quarantined, count(*) FILTER (outcome = 'accepted') AS accepted,
+       count(*) FILTER (outcome = 'ignored') AS ignored, count(*) FILTER (outcome = 'rejected') AS rejected
+FROM outcomes GROUP BY topic, reason
+"""
+
+PAYLOAD_FIELD_PROFILE_SQL = f"""
+WITH images AS (
+    SELECT topic, "timestamp", json_extract(value, '$.after') AS image FROM ({USER_CHANGES_SQL})
+    WHERE ({USER_REASON_SQL}) IS NULL AND json_type(value, '$.after') = 'OBJECT'
+    UNION ALL
+    SELECT topic, "timestamp", CAST(doc AS JSON) FROM ({EVENT_CHANGES_SQL}) WHERE ({EVENT_REASON_SQL}) IS NULL AND doc_ok
+), fields AS (
+    SELECT topic, "timestamp", f.key AS field,
+           CASE f.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+    FROM images, json_each(images.image) f
+)
+SELECT topic, field, json_type, count(*) AS messages,
+       count(*) / (SELECT count(*) FROM images i WHERE i.topic = fields.topic) AS share,
+       min("timestamp") AS first_at, max("timestamp") AS last_at
+FROM fields GROUP BY topic, field, json_type
+"""

@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 # time; skew-join splitting keeps a hot user from stalling one task. Stream
 # state (message keys within the dedup horizon, recent documents) lives in
 # RocksDB on local disk, not on the executor heap, and is checkpointed as
-# changelogs, so it can grow with the volume.
+# changelogs, so it can grow with the volume. Unions that keep their inputs'
+# partitioning fail when adaptive execution merges partitions of one input.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -70,6 +70,18 @@ REJECTS = _schema(
     ("value", StringType()),
 )
 
+# Messages that a decoder set aside, as they were, with its reason.
+QUARANTINE = _schema(
+    ("topic", StringType()),
+    ("partition", IntegerType()),
+    ("offset", LongType()),
+    ("key", StringType()),
+    ("value", StringType()),
+    ("timestamp", TimestampType()),
+    ("reason", StringType()),
+    ("quarantined_at", TimestampType()),
+)
+
 # The daily activity table, versioned by _updated_at.
 GOLD = _schema(
     ("date", DateType()),
@@ -175,4 +187,5 @@ TABLES = {
     "alert_samples": ALERT_SAMPLES,
     "alert_rules": ALERT_RULES,
     "user_activity_daily": GOLD,
+    "message_quarantine": QUARANTINE,
 }

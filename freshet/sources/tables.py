@@ -1,4 +1,4 @@
-"""Scans of stored tables and the append, overwrite and create sinks.
+"""Scans of stored tables, the append and overwrite sinks, and tables of the catalog.
 
 A table folder holds one Parquet dataset per table, named ``<name>.parquet``.
 Every read declares its schema; none is inferred.
@@ -83,19 +83,31 @@ def overwrite_table(df: DataFrame, location: str, partition_by: str | None = Non
     writer.parquet(location)
 
 
-def create_tables(spark: SparkSession, root: str, layers: dict[str, StructType], reset: bool = False) -> dict[str, str]:
-    """Create empty Parquet tables for the given layers (``CREATE TABLE IF NOT EXISTS``).
+def create_table(spark: SparkSession, name: str, schema: StructType, location: str,
+                 partition_by: str | None = None) -> None:
+    """Register an empty table of the catalog over the folder ``location``, unless there is one of this name."""
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    partitioned = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioned} LOCATION '{location}'")
 
-    With ``reset`` the tables are emptied first (``DROP TABLE IF EXISTS``). Returns each layer's location.
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Take a table out of the catalog, if it is there. Its files stay, so a query that reads them can finish.
+
+    Tables whose files the catalog would delete are refused.
     """
-    locations = {}
-    for name, schema in layers.items():
-        location = f"{root.rstrip('/')}/{name}"
-        exists = _exists(spark, location)
-        if reset or not exists:
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
-        locations[name] = location
-    return locations
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} wasn't created over a folder of its own; dropping it would delete its files")
+        spark.sql(f"DROP TABLE {name}")
+
+
+def insert_rows(df: DataFrame, name: str, partition_by: str | None = None, sort_by: tuple[str, ...] = ()) -> None:
+    """Add rows to a table of the catalog, matched by column name."""
+    rows = by_partition_column(df.select(df.sparkSession.table(name).columns), partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*((partition_by,) if partition_by else ()), *sort_by)
+    rows.write.insertInto(name)
 
 
 def partition_dates(spark: SparkSession, location: str, column: str) -> list:

@@ -19,6 +19,7 @@ TABLES = [
     "alert_samples",
     "alert_rules",
     "user_activity_daily",
+    "message_quarantine",
 ]
 
 
