@@ -113,18 +113,17 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Per topic: ``reread`` (partition-offset pairs read more than once) and ``replayed``
     (distinct messages whose key and value repeat those of a lower offset in the same partition).
 
-    Both are grouped counts. A replay is found by grouping distinct messages on
-    ``(topic, partition, key, value)``: every message of a group but the one at
-    the lowest offset repeats an earlier one. Keys compare as in SQL: a
-    message without a key repeats nothing.
+    Both are grouped counts. A replay is found by grouping distinct messages on their key and value: every message of a
+    group but the one at the lowest offset repeats an earlier one. A digest stands for both, so payloads aren't shuffled.
+    Keys compare as in SQL: a message without a key repeats nothing.
     """
-    per_offset = messages.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("key").alias("key"), F.first("value").alias("value")
-    )
+    digest = F.unhex(F.sha2(F.concat(F.sha2("key", 256), F.col("value")), 256))
+    per_offset = messages.select("topic", "partition", "offset", digest.alias("digest")).groupBy(
+        "topic", "partition", "offset").agg(F.count(F.lit(1)).alias("_copies"), F.first("digest").alias("digest"))
     reread = per_offset.groupBy("topic").agg(F.count_if(F.col("_copies") > 1).cast("bigint").alias("reread"))
     replayed = (
-        per_offset.where(F.col("value").isNotNull() & F.col("key").isNotNull())
-        .groupBy("topic", "partition", "key", "value")
+        per_offset.where(F.col("digest").isNotNull())
+        .groupBy("topic", "partition", "digest")
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("topic")
         .agg(F.sum(F.col("_n") - 1).cast("bigint").alias("replayed"))
@@ -146,11 +145,19 @@ def late_arrivals_per_day(events: DataFrame) -> DataFrame:
 
 
 def replay_messages(messages: DataFrame, from_offset: int, limit: int) -> DataFrame:
-    """Bounded replay of a topic from ``from_offset``, in partition and offset order, with keys."""
-    distinct = messages.dropDuplicates(["topic", "partition", "offset"])
-    return (
-        distinct.where(F.col("offset") >= F.lit(from_offset))
-        .orderBy("partition", "offset")
+    """Bounded replay of a topic from ``from_offset``, in partition and offset order, with keys.
+
+    The places of the first ``limit`` messages are found first, so only their payloads are moved.
+    """
+    place = ["topic", "partition", "offset"]
+    first = (
+        messages.where(F.col("offset") >= F.lit(from_offset)).select(*place).distinct()
+        .orderBy("partition", "offset", "topic")
         .limit(limit)
+    )
+    return (
+        messages.join(F.broadcast(first), place, "left_semi")
+        .dropDuplicates(place)
+        .orderBy("partition", "offset", "topic")
         .select("key", "value", "partition", "offset", "timestamp")
     )

@@ -35,7 +35,7 @@ from freshet.operators.gold import (
     with_build_time,
 )
 from freshet.operators.quality import not_null_checks
-from freshet.operators.versions import active_users, current_gold as resolve_gold
+from freshet.operators.versions import active_users, compact_versions, current_gold as resolve_gold, user_order
 from freshet.plans import inputs
 from freshet.plans.silver import ACTIVE_USERS_SQL, EVENTS_TO_SILVER_SQL
 from freshet.session import new_run_dir
@@ -213,23 +213,26 @@ def replay_schedule(spark: SparkSession, user_messages: DataFrame, event_message
 
     Both logs are decoded once into work tables under ``work`` that keep each
     row's broker time (``_message_ts``); events are partitioned by event date.
-    A build then filters on broker time, and its high-water-mark filter on
-    ``event_date`` prunes the event table to the days it recomputes, so each
-    build reads a few days of events, not the whole log. One append per build;
-    late events and later deletes play out as they did.
+    A build's high-water-mark filter on ``event_date`` prunes the event table to
+    the days it recomputes. Users are carried from build to build: each one
+    merges the changes since the last into the table of current users, delete
+    markers included, so no build ranks the whole history again. One append per
+    build; late events and later deletes play out as they did.
     """
     extra = ["_message_ts"]
-    users_at = f"{work}/users"
-    events_at = f"{work}/events"
-    accepted_rows(classify_user_changes(user_messages), SILVER_USERS.fieldNames() + extra).write.mode(
-        "errorifexists").parquet(users_at)
+    users_at, events_at = f"{work}/users", f"{work}/events"
+    changes = accepted_rows(classify_user_changes(user_messages), SILVER_USERS.fieldNames() + extra)
+    changes.sortWithinPartitions("_message_ts").write.mode("errorifexists").parquet(users_at)
     events = accepted_rows(classify_event_changes(event_messages), SILVER_EVENTS.fieldNames() + extra)
     events.write.mode("errorifexists").partitionBy("event_date").parquet(events_at)
-    users = spark.read.parquet(users_at)
-    events = spark.read.parquet(events_at)
-    for build_time in builds:
+    changes, events = spark.read.parquet(users_at), spark.read.parquet(events_at)
+    current, since = spark.createDataFrame([], SILVER_USERS), F.lit(True)
+    for number, build_time in enumerate(builds):
         visible = F.col("_message_ts") <= ts_lit(build_time)
-        incremental_build(events.where(visible), users.where(visible), target, build_time)
+        merged = current.unionByName(changes.where(since & visible).select(*SILVER_USERS.fieldNames()))
+        compact_versions(merged, ["user_id"], user_order()).write.parquet(f"{work}/current_users/{number}")
+        current, since = scan_table(spark, f"{work}/current_users/{number}", SILVER_USERS), ~visible
+        incremental_build(events.where(visible), current, target, build_time)
     return target
 
 
