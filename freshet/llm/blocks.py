@@ -26,6 +26,9 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+PRIME = (1 << 31) - 1
+PRIME_BASE = 1_365_091_837
+PRIME_INVERSE = pow(PRIME_BASE, -1, PRIME)
 
 
 @dataclass
@@ -105,28 +108,41 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def prime_powers(base: int, n: int) -> np.ndarray:
+    """Powers of ``base`` modulo ``PRIME``, by doubling the list."""
+    out = np.ones(1, dtype=np.uint64)
+    while len(out) < n:
+        out = np.concatenate((out, out * np.uint64(pow(base, len(out), PRIME)) % np.uint64(PRIME)))
+    return out[:n]
+
+
 class SpanHasher:
-    """64-bit hashes of any spans of an array of codes, from one running sum.
+    """64-bit hashes of any spans of an array of codes, from two running sums.
 
-    The hash of a span is a polynomial in ``BASE`` over its codes, so equal spans hash equally wherever they stand.
+    Each sum is a polynomial over a span's codes, so equal spans hash equally wherever they stand. Modulo a power of two alone,
+    some regular texts would collide whatever the base; the polynomial modulo a prime tells them apart.
     """
 
-    tables: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+    tables: tuple[np.ndarray, ...] = tuple(np.zeros(0, np.uint64) for _ in range(4))
 
     def __init__(self, codes: np.ndarray):
         n = len(codes) + 1
         if len(SpanHasher.tables[0]) < n:
             size = max(n, BLOCK_BYTES + BLOCK_BYTES // 4)
-            SpanHasher.tables = powers(BASE, size), powers(INVERSE, size)
-        up, self.down = SpanHasher.tables
+            SpanHasher.tables = (powers(BASE, size), powers(INVERSE, size), prime_powers(PRIME_BASE, size),
+                                 prime_powers(PRIME_INVERSE, size))
+        up, self.down, prime_up, self.prime_down = SpanHasher.tables
         terms = codes.astype(np.uint64)
         terms += np.uint64(1)
+        self.prime_sums = np.zeros(n, dtype=np.uint64)
+        np.cumsum(terms * prime_up[:n - 1] % np.uint64(PRIME), out=self.prime_sums[1:])
         terms *= up[:n - 1]
         self.sums = np.zeros(n, dtype=np.uint64)
         np.cumsum(terms, out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+        prime = (self.prime_sums[ends] - self.prime_sums[starts]) % np.uint64(PRIME) * self.prime_down[starts] % np.uint64(PRIME)
+        return mix(mix((self.sums[ends] - self.sums[starts]) * self.down[starts]) + prime)
 
 
 @lru_cache(maxsize=1)
@@ -141,6 +157,12 @@ def letters() -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=1)
+def is_letter() -> np.ndarray:
+    """For every code point, whether it is a letter by itself; marks aren't."""
+    return np.fromiter((unicodedata.category(chr(code))[0] == "L" for code in range(0x110000)), bool)
+
+
 def code_points(block: Block) -> tuple[str, np.ndarray, np.ndarray]:
     """A block's text, its code points, and where among them each row starts and ends."""
     text = bytes(block.data).decode("utf-8")

@@ -19,16 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.blocks import SpanHasher, WordTable, code_points, edges, letters, runs, text_blocks
+from freshet.llm.blocks import SpanHasher, WordTable, code_points, edges, is_letter, letters, runs, text_blocks
 from freshet.llm.byte_pairs import byte_characters, default_vocabulary
 from freshet.llm.tables import documents
 
 UNKNOWN = "und"
 # About how many labelled texts of each language the model is fitted on.
 SAMPLE_TEXTS = 400
-PIECE_BYTES = 6
-# Longer runs of letters are scored in parts of this many characters.
-WORD_LETTERS = 24
+# With more languages than this, the most frequent ones are learned.
+MOST_LANGUAGES = 200
+# Longer runs of letters are scored in parts of this many characters, at most 65 bytes with the space in front.
+WORD_LETTERS = 16
+# Probabilities are multiplied by this for each byte, so that those of 65 bytes stay within a double's range.
+BYTE_SCALE = 1000.0
 ROUNDS = 4
 SMOOTHING = 0.1
 KNOWN_WORDS = 1_000_000
@@ -44,18 +47,18 @@ class LanguageModel:
 
 
 class Pieces:
-    """The vocabulary's pieces of up to ``PIECE_BYTES`` bytes, found by hash."""
+    """The vocabulary's pieces, found by hash."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             tokens = json.load(file)["model"]["vocab"]
         to_byte = byte_characters()
-        spelled = sorted(bytes(map(to_byte.__getitem__, token)) for token in tokens if len(token) <= PIECE_BYTES)
+        spelled = sorted(bytes(map(to_byte.__getitem__, token)) for token in tokens)
         sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
         ends = np.cumsum(sizes)
         hashes = SpanHasher(np.frombuffer(b"".join(spelled), np.uint8))(ends - sizes, ends)
         order = np.argsort(hashes)
-        self.hashes, self.count = hashes[order], len(spelled)
+        self.hashes, self.count, self.longest = hashes[order], len(spelled), int(sizes.max())
 
     def arcs(self, words: list[bytes]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For each end and size of a piece: the words that hold one there, and which one. Ends come in order."""
@@ -64,7 +67,7 @@ class Pieces:
         hasher = SpanHasher(np.frombuffer(b"".join(words), np.uint8))
         for end in range(1, sizes.max(initial=0) + 1):
             rows = np.flatnonzero(sizes >= end)
-            for size in range(1, min(end, PIECE_BYTES) + 1):
+            for size in range(1, min(end, self.longest) + 1):
                 hashes = hasher(starts[rows] + end - size, starts[rows] + end)
                 found = np.minimum(np.searchsorted(self.hashes, hashes), self.count - 1)
                 hit = self.hashes[found] == hashes
@@ -82,8 +85,9 @@ def forward(words: list[bytes], table: Pieces, probabilities: np.ndarray) -> np.
     sums = np.zeros((max(map(len, words)) + 1, len(words), probabilities.shape[1]))
     sums[0] = 1
     for end, size, rows, found in table.arcs(words):
-        sums[end, rows] += sums[end - size, rows] * probabilities[found]
-    return np.log(sums[np.fromiter(map(len, words), np.int64), np.arange(len(words))])
+        sums[end, rows] += sums[end - size, rows] * (probabilities[found] * BYTE_SCALE**size)
+    sizes = np.fromiter(map(len, words), np.int64)
+    return np.log(sums[sizes, np.arange(len(words))]) - sizes[:, None] * np.log(BYTE_SCALE)
 
 
 def fit_pieces(counts: dict[str, int], table: Pieces) -> np.ndarray:
@@ -98,11 +102,11 @@ def fit_pieces(counts: dict[str, int], table: Pieces) -> np.ndarray:
         before[0] = 1
         after[sizes, np.arange(len(words))] = 1
         for end, size, rows, found in arcs:
-            before[end, rows] += before[end - size, rows] * probabilities[found]
+            before[end, rows] += before[end - size, rows] * (probabilities[found] * BYTE_SCALE**size)
         expected = np.full(table.count, SMOOTHING)
         share = weights / before[sizes, np.arange(len(words))]
         for end, size, rows, found in reversed(arcs):
-            through = after[end, rows] * probabilities[found]
+            through = after[end, rows] * (probabilities[found] * BYTE_SCALE**size)
             expected += np.bincount(found, before[end - size, rows] * through * share[rows], table.count)
             after[end - size, rows] += through
         probabilities = expected / expected.sum()
@@ -110,11 +114,17 @@ def fit_pieces(counts: dict[str, int], table: Pieces) -> np.ndarray:
 
 
 def _words(column: pa.Array) -> Iterator[tuple]:
-    """For each block: its lower-cased code points, the words' starts and ends, and the rows' bounds among them."""
+    """For each block: its lower-cased code points, the words' starts and ends, and the rows' bounds among them.
+
+    Words are runs of letters and of marks on them; marks alone, such as those of emoji, are none.
+    """
     for block in text_blocks(column):
         _, codes, places = code_points(block)
+        before = np.concatenate(([0], np.cumsum(is_letter()[codes])))
         codes = letters()[codes]
         starts, stops = runs(codes > 0, edges(places, len(codes)))
+        real = before[stops] > before[starts]
+        starts, stops = starts[real], stops[real]
         parts = -(-(stops - starts) // WORD_LETTERS)
         part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         starts = np.repeat(starts, parts) + part * WORD_LETTERS
@@ -129,19 +139,21 @@ def _spell(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]
 
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
-                  sample_texts: int = SAMPLE_TEXTS, vocabulary: str | None = None) -> LanguageModel:
+                  sample_texts: int = SAMPLE_TEXTS, vocabulary: str | None = None, id_column: str = "doc_id",
+                  most_languages: int = MOST_LANGUAGES) -> LanguageModel:
     """Fit one unigram model per language on a random sample of about ``sample_texts`` texts of each.
 
-    Rows without text or language are left out. The sample's word counts, whose size that bound fixes, are all that
+    Rows are drawn by ``id_column``, so repeated texts count as often as they occur. Rows without text or language are left
+    out, as are languages beyond the ``most_languages`` most frequent ones. The sample's word counts, whose size that bound fixes, are all that
     reaches the driver.
     """
     path = vocabulary or default_vocabulary()
-    known = labelled.select(F.col(text_column).cast("string").alias("text"),
-                            F.col(language_column).cast("string").alias("lang")).dropna()
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
-    # One row per language, of which the model on the driver holds a whole column each.
+    text = F.col(text_column).cast("string")
+    known = labelled.select(text.alias("text"), F.col(language_column).cast("string").alias("lang"),
+                            F.xxhash64(F.col(id_column), text).alias("draw")).dropna()
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages)
     chosen = known.join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("n") < sample_texts * 1_000_000)
+        F.pmod("draw", F.lit(1_000_000)) * F.col("n") < sample_texts * 1_000_000)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()

@@ -147,7 +147,7 @@ def _cell_links(percent: int):
 
 
 def _visitor_links(percent: int):
-    """Links between the visitors of a block (rows of another block that differ from the hub) and its own rows."""
+    """Links between a party of visitors (rows of other blocks that differ from the hub) and a block's own rows."""
 
     def links(cell: pa.Table) -> pa.Table:
         ids = cell["id"].to_numpy()
@@ -162,6 +162,22 @@ def _visitor_links(percent: int):
     return links
 
 
+def meetings(split: DataFrame, cell_rows: int) -> DataFrame:
+    """Which rows of large cells meet in which block (``hub``, ``id``, ``blocks``, ``block`` and ``near_hub``).
+
+    Rows that differ from their hub visit all other blocks, in parties of about ``cell_rows``. A block is copied once for
+    each party, so not at all where none visits, however many near copies the cell holds.
+    """
+    visitors = split.where("not near_hub")
+    parties = visitors.groupBy("hub").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("parties"))
+    visits = visitors.join(parties, "hub").select(
+        "hub", "id", "near_hub", F.lit(True).alias("visits"), F.expr("cast(pmod(xxhash64(id, 1), parties) as int) party"),
+        F.expr("explode(filter(sequence(0, blocks - 1), b -> b <> block)) block"))
+    hosts = split.join(parties, "hub").select(
+        "hub", "id", "near_hub", F.lit(False).alias("visits"), F.expr("explode(sequence(0, parties - 1)) party"), "block")
+    return visits.unionByName(hosts)
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     percent: int = 75, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Group documents whose 5-word shingle sets have a Jaccard similarity of at least ``percent`` hundredths.
@@ -203,13 +219,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     split = placed.where("blocks > 1 and id <> hub").join(
         inside.where("near_hub is not null").select("hub", F.col("a").alias("id"), "near_hub").distinct(),
         ["hub", "id"])
-    visits = split.where("not near_hub").select(
-        "hub", "id", "near_hub", F.lit(True).alias("visits"), F.col("block").alias("origin"),
-        F.expr("explode(filter(sequence(0, blocks - 1), b -> b <> block)) block"))
-    hosts = split.select(
-        "hub", "id", "near_hub", F.lit(False).alias("visits"),
-        F.expr("explode(filter(sequence(0, blocks - 1), b -> b <> block)) origin"), "block")
-    across = visits.unionByName(hosts).join(sets, "id").groupBy("hub", "block", "origin").applyInArrow(
+    across = meetings(split, cell_rows).join(sets, "id").groupBy("hub", "block", "party").applyInArrow(
         _visitor_links(percent), "a long, b long")
 
     groups = connected_components(inside.select("a", "b").unionAll(across))

@@ -15,9 +15,9 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     """Remove lines that repeat an earlier passage of ``window_lines`` lines or more, and repeated shorter texts.
 
     Texts are cut at line feeds, and every ``window_lines`` consecutive lines are one window, as is the whole of a
-    shorter text; windows of blank lines only don't count. Where a window occurs more than once, in one document or several, the occurrence in the
-    smallest id, and there the first, stays; the lines that later ones cover are removed. So each removed line is
-    still present in an earlier place.
+    shorter text; windows of blank lines only (white space, carriage returns included) don't count. Where a window occurs
+    more than once, in one document or several, the occurrence in the smallest id, and there the first, stays; the lines
+    that later ones cover are removed. So each removed line is still present in an earlier place.
 
     Returns one row per input row: ``id_column``; ``text_column`` without the removed lines; ``n_lines``;
     ``removed``, an array of (start, end) line numbers from 0, end excluded.
@@ -31,7 +31,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     window = F.transform(places, lambda i: F.slice("lines", i + 1, window_lines))
     windows = (rows.where(F.col("id").isNotNull() & F.col("lines").isNotNull())
                .select("id", F.posexplode(window).alias("line", "window"))
-               .where(F.trim(F.array_join("window", "")) != "")
+               .where(F.array_join("window", "").rlike(r"\S"))
                .select("id", "line", F.xxhash64("window").alias("a"), F.xxhash64(F.lit(1), "window").alias("b")))
     first = windows.groupBy("a", "b").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
     later = (windows.join(first.where("n > 1"), ["a", "b"]).where(F.struct("id", "line") > F.col("first"))

@@ -10,7 +10,7 @@ import duckdb
 
 from freshet.llm.components import connected_components
 from freshet.llm.exact_duplicates import EXACT_DUPLICATES_SQL, exact_duplicate_documents, exact_duplicates
-from freshet.llm.near_duplicates import near_duplicates
+from freshet.llm.near_duplicates import meetings, near_duplicates
 from freshet.llm.repeated_lines import drop_repeated_lines
 
 ODD = [None, "", "   \n\t ", "one", "one", "one two three four", "a b c d e", "A B C D E", "é ü 中 x y z", "a\0b c d e f"]
@@ -84,6 +84,27 @@ def test_near_duplicates_in_cells_of_several_blocks(docs_of):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_force(texts)
 
 
+def test_copies_between_blocks_grow_in_proportion(spark):
+    def sent(n, visitors):
+        rows = spark.range(1, n + 1).selectExpr("0L hub", "id", f"{n} div 50 blocks", f"cast(id % ({n} div 50) as int) block",
+                                                f"id > {visitors} near_hub")
+        return meetings(rows, 50).count()
+
+    assert sent(1000, 0) == sent(4000, 0) == 0
+    assert sent(1000, 3) == 1000 + 3 * 19 and sent(4000, 3) == 4000 + 3 * 79
+
+
+def mirrored_words():
+    """Two words of 1,024 letters, alike but for two letters that change places, that simple polynomials take for equal."""
+    order = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    return order, order.translate(str.maketrans("ab", "ba"))
+
+
+def test_mirrored_words_are_not_near_duplicates(docs_of):
+    one, other = mirrored_words()
+    assert all(r.kept for r in near_duplicates(docs_of([f"{one} x y z", f"{other} x y z"])).collect())
+
+
 def test_near_duplicates_without_ids_and_rows(docs_of):
     text = "a b c d e f g"
     found = near_duplicates(docs_of([(None, text), (4, text), (4, text), (9, text)])).collect()
@@ -109,7 +130,7 @@ def without_repeats(texts):
         lines, covered = text.split("\n"), set()
         for at in range(max(1, len(lines) - 2)):
             window = tuple(lines[at:at + 3])
-            if "".join(window).strip(" "):
+            if "".join(window).strip():
                 if window in seen:
                     covered |= {at, at + 1, at + 2}
                 seen.add(window)
@@ -119,7 +140,8 @@ def without_repeats(texts):
 
 def test_repeated_lines_equal_brute_force(docs_of, clashing):
     rng = random.Random(3)
-    texts = [None, "", "\n\n\n\n", "a\na\na\na\na", "x\ny", "x\ny\nz", "w\nx\ny\nz\n"]
+    texts = [None, "", "\n\n\n\n", "a\na\na\na\na", "x\ny", "x\ny\nz", "w\nx\ny\nz\n", "p\r\n\r\n\r\n\r\nq",
+              "r\r\n\r\n\r\n\r\ns"]
     texts += ["\n".join(rng.choice("abcd") for _ in range(rng.randrange(12))) for _ in range(60)]
     found = drop_repeated_lines(clashing(docs_of(texts))).collect()
     assert {r.doc_id: r.text for r in found} == without_repeats(texts)

@@ -36,6 +36,18 @@ def test_languages_of_odd_texts(docs_of, clashing):
     assert all(0 <= r.x.score <= 1 for r in found)
 
 
+def test_rare_scripts_leave_other_texts_alone(docs_of):
+    rare = ["\U0001d4d0" * 24, "\U00010330" * 40, "ሀለሐ" * 20]
+    texts = [(i, text) for i, text in enumerate(["the cat and the dog"] * 40 + ["der Hund und die Katze"] * 40 + rare)]
+    learned = docs_of(texts).withColumn("lang", F.when(F.col("doc_id") < 40, "en").otherwise("de"))
+    model = languages.fit_languages(learned)
+    assert languages.np.isfinite(languages.np.log(model.probabilities)).all()
+    found = docs_of([*rare, "the dog", "die Katze", "\u2764\ufe0f 1\ufe0f\u20e3"]).coalesce(1).select(
+        "doc_id", languages.identify_language(F.col("text"), model).alias("x")).orderBy("doc_id").collect()
+    assert [r.x.lang_pred for r in found[3:]] == ["en", "de", "und"]
+    assert all(0 <= r.x.score <= 1 for r in found)
+
+
 def test_a_model_of_no_language_knows_none(docs_of):
     model = languages.fit_languages(docs_of([]))
     found = docs_of(["text"]).select(languages.identify_language(F.col("text"), model).alias("x")).first()

@@ -16,7 +16,8 @@ from freshet.llm.byte_pairs import decode, default_vocabulary, encode, encoding_
 from freshet.llm.packing import best_two_fit, pack, packed_texts, token_pieces
 
 ODD = [None, "", " ", "  a", "I'll 'tis don't '' 's''s 're x  \n", "a <|endoftext|> b", "<|endoftext|>", "<|endof",
-       "text|>", "é　 ü'd 中文 한국어 ½", "a" * 5000, "word " * 3000, "\U0001f600\U0001f468‍\U0001f469", "\t'sx\n\n'T"]
+       "text|>", "é　 ü'd 中文 한국어 ½", "a" * 5000, "word " * 3000, "\U0001f600\U0001f468‍\U0001f469", "\t'sx\n\n'T",
+       *("".join(letters[bin(i).count("1") % 2] for i in range(1024)) for letters in ("ab", "ba"))]
 
 
 @pytest.fixture(scope="module")
