@@ -109,11 +109,16 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def prime_powers(base: int, n: int) -> np.ndarray:
-    """Powers of ``base`` modulo ``PRIME``, by doubling the list."""
-    out = np.ones(1, dtype=np.uint64)
-    while len(out) < n:
-        out = np.concatenate((out, out * np.uint64(pow(base, len(out), PRIME)) % np.uint64(PRIME)))
-    return out[:n]
+    """Powers of ``base`` modulo ``PRIME``."""
+    out = np.ones(n, dtype=np.uint32)
+    done = 1
+    while done < n:
+        step = np.uint64(pow(base, done, PRIME))
+        for i in range(0, min(done, n - done), BLOCK_BYTES):
+            part = out[i:min(i + BLOCK_BYTES, done, n - done)]
+            out[done + i:done + i + len(part)] = part * step % np.uint64(PRIME)
+        done *= 2
+    return out
 
 
 class SpanHasher:
@@ -123,7 +128,7 @@ class SpanHasher:
     some regular texts would collide whatever the base; the polynomial modulo a prime tells them apart.
     """
 
-    tables: tuple[np.ndarray, ...] = tuple(np.zeros(0, np.uint64) for _ in range(4))
+    tables: tuple[np.ndarray, ...] = (np.zeros(0, np.uint64),)
 
     def __init__(self, codes: np.ndarray):
         n = len(codes) + 1
@@ -132,13 +137,15 @@ class SpanHasher:
             SpanHasher.tables = (powers(BASE, size), powers(INVERSE, size), prime_powers(PRIME_BASE, size),
                                  prime_powers(PRIME_INVERSE, size))
         up, self.down, prime_up, self.prime_down = SpanHasher.tables
-        terms = codes.astype(np.uint64)
-        terms += np.uint64(1)
-        self.prime_sums = np.zeros(n, dtype=np.uint64)
-        np.cumsum(terms * prime_up[:n - 1] % np.uint64(PRIME), out=self.prime_sums[1:])
-        terms *= up[:n - 1]
-        self.sums = np.zeros(n, dtype=np.uint64)
-        np.cumsum(terms, out=self.sums[1:])
+        self.sums, self.prime_sums = np.zeros((2, n), dtype=np.uint64)
+        for i in range(0, n - 1, BLOCK_BYTES):
+            place = slice(i, min(i + BLOCK_BYTES, n - 1))
+            after = slice(i + 1, place.stop + 1)
+            terms = codes[place].astype(np.uint64) + np.uint64(1)
+            np.cumsum(terms * prime_up[place] % np.uint64(PRIME), out=self.prime_sums[after])
+            np.cumsum(terms * up[place], out=self.sums[after])
+            self.prime_sums[after] += self.prime_sums[i]
+            self.sums[after] += self.sums[i]
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         prime = (self.prime_sums[ends] - self.prime_sums[starts]) % np.uint64(PRIME) * self.prime_down[starts] % np.uint64(PRIME)

@@ -29,6 +29,7 @@ SHINGLE_WORDS = 5
 CHUNKS = 12
 CHUNK_PLACES = 5
 CELL_ROWS = 2000
+PLACES = 1_000_000
 
 PLACE = powers(0xD6E8FEB86659FD93, SHINGLE_WORDS + 1)[1:]
 PERMUTATIONS = powers(0xA0761D6478BD642F, CHUNKS * CHUNK_PLACES + 1)[1:]
@@ -104,8 +105,13 @@ class Posting:
         """Positions of the sets whose similarity with ``shingles`` is at least ``percent`` hundredths."""
         first = np.searchsorted(self.shingles, shingles, side="left")
         counts = np.searchsorted(self.shingles, shingles, side="right") - first
-        places = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
-        shared = np.bincount(self.owners[places], minlength=len(self.sizes))
+        shared = np.zeros(len(self.sizes), np.int64)
+        ends = np.cumsum(counts)
+        # Long near copies share so many shingles that their places are looked up in parts.
+        cuts = np.searchsorted(ends, np.arange(PLACES, ends[-1] if len(ends) else 0, PLACES))
+        for start, count in zip(np.split(first, cuts), np.split(counts, cuts)):
+            places = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+            shared += np.bincount(self.owners[places], minlength=len(self.sizes))
         return np.flatnonzero(100 * shared >= percent * (self.sizes + len(shingles) - shared))
 
 
