@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.operators.decode import COUNTED_OPS
+from freshet.operators.decode import COUNTED_OPS, staged_events
 from freshet.operators.quality import (
     check_unique as unique_check,
     not_null_checks,
@@ -46,7 +46,7 @@ def check_gold_not_null(spark: SparkSession, root: str) -> DataFrame:
 def check_staging_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Not-null tests on staged users and events, decoded strictly so missing fields stay null."""
     users = active_users(inputs.users_silver(spark, root, strict=True))
-    events = inputs.events_silver(spark, root, strict=True).where(F.col("_op").isin(*COUNTED_OPS))
+    events = staged_events(inputs.events_silver(spark, root, strict=True).where(F.col("_op").isin(*COUNTED_OPS)))
     return not_null_checks(users, USERS_NOT_NULL).select(F.lit("users").alias("model"), "*").unionByName(
         not_null_checks(events, EVENTS_NOT_NULL).select(F.lit("events").alias("model"), "*")
     )
