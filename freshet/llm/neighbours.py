@@ -1,224 +1,179 @@
 """Approximate nearest neighbours: a neighbour graph built by NN-descent, and greedy search on it.
 
-Each vector starts with its nearest neighbours within two random parts of the table. Then rounds of joins follow: a
-neighbour's neighbour is likely a neighbour, so all neighbours of a vector are compared with each other, and each
-vector keeps the best it was shown. A search starts from the query's own neighbours and moves on to the neighbours of
-the best vectors seen, until it finds no better ones. Both compare the original vectors in double precision, so that
-near copies are told apart and vectors may differ in size at will.
-
-Equal vectors are one node, whatever their number. Tasks hold parts of bounded size with the vectors they refer to.
+Each vector starts with its nearest neighbours among small blocks of vectors that lie on the same sides of random
+planes. Then rounds of joins follow: a neighbour's neighbour is likely a neighbour, so the neighbours of each vector are
+introduced to each other, and each vector keeps the best it was shown. A search starts from the query's own neighbours
+and moves on to the neighbours of the best vectors seen, until it finds no better ones. Both compare the original vectors
+in double precision, so that near copies are told apart and vectors may differ in size at will.
+
+The graph is a table of edges with at most ``NEIGHBOURS`` rows a vector, so that a round's rows grow with the number of
+vectors, and a vector that is near to very many others costs no task more than the rest. Equal vectors are one node.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freshet.llm.tables import written
 from freshet.sources.tables import table_path
 
 NEIGHBOURS = 50
+# How many of a node's other neighbours each neighbour gets to know in a round, at most.
 PROPOSALS = 8
-ROUNDS = 5
+ROUNDS = 6
 # Rounds end early when fewer neighbours than this are new, per vector.
 SETTLED = 0.5
+# The start compares blocks of this many vectors, in as many orders as there are turns.
+BLOCK = 1000
+TURNS = 3
+PLANES = 16
+# Nodes whose neighbours' vectors are in a task's memory at a time: about 6 MB at 64 components.
+PART_NODES = 250
+# How many of the best vectors seen a search keeps, and moves on from.
 BEAM = 100
-# How many of the best vectors seen a search moves on from, and how often at most.
-FRONTIER = 20
-STEPS = 8
-# Up to this many vectors are compared with each other in full.
-PART_VECTORS = 20_000
-# The larger the parts, the fewer copies of a vector travel. A part's nodes refer to 50 times as many vectors at most,
-# and 250 queries to as many in one step: about 130 MB at 64 components.
-PART_NODES = 5000
-PART_QUERIES = 250
-CHUNK = 250
-
-LISTS = "neighbours array<long>, scores array<double>"
-
-
-def part(parts: int, *key: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int")
-
-
-def best(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
-    """Each owner's ``keep`` highest scores, best first, ties by id, with each other vector once."""
-    order = np.lexsort((others, owners))
-    owners, others, scores = owners[order], others[order], scores[order]
-    once = np.append(True, (owners[1:] != owners[:-1]) | (others[1:] != others[:-1]))[:len(owners)]
-    owners, others, scores = owners[once], others[once], scores[once]
-    number = np.cumsum(np.append(False, owners[1:] != owners[:-1])[:len(owners)])
-    order = np.lexsort((-scores, number))
-    owners, others, scores, number = owners[order], others[order], scores[order], number[order]
-    top = np.arange(len(owners)) - np.searchsorted(number, number) < keep
-    return owners[top], others[top], scores[top]
-
-
-def vectors_of(table: pa.Table) -> np.ndarray:
-    """The vectors of a table as rows of a matrix."""
-    column = table["vector"].combine_chunks()
-    return column.flatten().to_numpy().reshape(len(column), -1)
-
-
-def lists(owners: np.ndarray, values: np.ndarray, ids: np.ndarray) -> pa.Array:
-    """``values`` grouped by owner, one list for each of the ascending ``ids``."""
-    bounds = np.append(np.searchsorted(owners, ids), len(owners)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
+# How often a search moves on from what is new among the best vectors seen, at most.
+STEPS = 6
 
+EDGES = "id long, other long, score double"
 
-def flat(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, neighbour and score of every entry of a table's lists."""
-    neighbours = table["neighbours"].combine_chunks()
-    sizes = neighbours.value_lengths().to_numpy()
-    return (np.repeat(table["id"].to_numpy(), sizes), neighbours.flatten().to_numpy(),
-            table["scores"].combine_chunks().flatten().to_numpy())
 
-
-def as_proposals(owners: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.Table:
-    ids = np.unique(owners)
-    return pa.table({"id": ids, "neighbours": lists(owners, others, ids), "scores": lists(owners, scores, ids)})
+def vectors_of(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The vectors of a table as rows of a matrix."""
+    column = table["vector"]
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
-def highest(scores: np.ndarray, keep: int) -> np.ndarray:
-    """Columns of each row's highest scores, in no order."""
-    keep = min(keep, scores.shape[-1])
-    return np.argpartition(-scores, keep - 1, axis=-1)[..., :keep]
+def as_edges(ids: np.ndarray, others: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
+    return {"id": ids, "other": others, "score": scores}
 
 
-def within_part(rows: pa.Table) -> pa.Table:
-    """Each vector's nearest neighbours among the rows of one part."""
-    ids, vectors = rows["id"].to_numpy(), vectors_of(rows)
-    found = []
-    for i in range(0, len(ids), CHUNK):
-        scores = vectors[i:i + CHUNK] @ vectors.T
-        columns = highest(scores, NEIGHBOURS + 1)
-        owners = np.repeat(ids[i:i + CHUNK], columns.shape[1])
-        others, scores = ids[columns].ravel(), np.take_along_axis(scores, columns, 1).ravel()
-        apart = owners != others
-        found.append((owners[apart], others[apart], scores[apart]))
-    return as_proposals(*best(*map(np.concatenate, zip(*found)), NEIGHBOURS))
+def within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's nearest neighbours among the ``BLOCK`` rows around it."""
+    for batch in batches:
+        all_ids, all_vectors = batch["id"].to_numpy(), vectors_of(batch)
+        # Blocks of even size, so that none is left with a few rows.
+        for rows in np.array_split(np.arange(len(all_ids)), -(-len(all_ids) // BLOCK) or 1):
+            ids, vectors = all_ids[rows], all_vectors[rows]
+            keep = min(NEIGHBOURS, len(ids) - 1)
+            if keep < 1:
+                continue
+            scores = vectors @ vectors.T
+            np.fill_diagonal(scores, -np.inf)
+            columns = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
+            yield pa.RecordBatch.from_pydict(as_edges(
+                np.repeat(ids, keep), ids[columns].ravel(), np.take_along_axis(scores, columns, 1).ravel()))
 
 
-def introduce(nodes: pa.Table, others: pa.Table) -> pa.Table:
-    """Compare all neighbours of each node with each other, and propose the best to each of them.
+def introduce(rows: pa.Table) -> pa.Table:
+    """Propose the neighbours of each node to each other, where they are better than what the other has.
 
-    ``others`` holds the neighbours' vectors, and the lowest score that still counts for each.
+    ``rows`` are a part's edges with the neighbours' vectors and the lowest score that still counts for each. Two
+    neighbours that were both there in the last round have met.
     """
-    if not nodes.num_rows or not others.num_rows:
-        return as_proposals(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-    others = others.sort_by("id")
-    ids, vectors, worst = others["id"].to_numpy(), vectors_of(others), others["worst"].to_numpy()
-    owners, neighbours, scores = flat(nodes)
-    at = np.searchsorted(ids, neighbours)
-    # A neighbour may not know the node yet.
-    new = scores > worst[at]
-    found = [(neighbours[new], owners[new], scores[new])]
-    row = np.searchsorted(np.unique(owners), owners)
-    place = np.arange(len(row)) - np.searchsorted(row, row)
-    groups = np.full((row[-1] + 1, place.max() + 1), -1)
-    groups[row, place] = at
-    for i in range(0, len(groups), CHUNK):
-        group = groups[i:i + CHUNK]
-        near = vectors[group]
-        scores = near @ near.transpose(0, 2, 1)
-        scores[np.broadcast_to((group < 0)[:, None, :], scores.shape)] = -np.inf
-        scores[:, range(group.shape[1]), range(group.shape[1])] = -np.inf
-        columns = highest(scores, PROPOSALS)
-        scores = np.take_along_axis(scores, columns, 2)
-        to = np.take_along_axis(np.broadcast_to(group[:, None, :], (*group.shape, group.shape[1])), columns, 2)
-        of = np.broadcast_to(group[:, :, None], to.shape)
-        good = (of >= 0) & (scores > worst[of])
-        of, to, scores = of[good], to[good], scores[good]
-        _, once = np.unique(of * len(ids) + to, return_index=True)
-        found.append((ids[of[once]], ids[to[once]], scores[once]))
-    return as_proposals(*best(*map(np.concatenate, zip(*found)), NEIGHBOURS))
-
-
-def accept(nodes: pa.Table, proposals: pa.Table) -> pa.Table:
-    """Merge proposals into the nodes' lists; ``fresh`` counts the neighbours that are new."""
-    nodes = nodes.sort_by("id")
-    old = flat(nodes)
-    owners, others, scores = best(*map(np.concatenate, zip(old, flat(proposals))), NEIGHBOURS)
-    ids = nodes["id"].to_numpy()
-    known = pa.table({"a": old[0], "b": old[1]}).group_by(["a", "b"]).aggregate([])
-    now = pa.table({"a": owners, "b": others})
-    kept = now.join(known, ["a", "b"], join_type="left semi").num_rows
-    fresh = np.zeros(len(ids), np.int32)
-    fresh[:1] = len(owners) - kept
-    return pa.table({"id": ids, "vector": nodes["vector"], "neighbours": lists(owners, others, ids),
-                     "scores": lists(owners, scores, ids), "fresh": fresh})
+    rows = rows.sort_by("id")
+    ids, others, worst = (rows[name].to_numpy() for name in ("id", "other", "worst"))
+    fresh, vectors = rows["fresh"].to_numpy(), vectors_of(rows)
+    first = np.searchsorted(ids, ids)
+    place = np.arange(len(ids)) - first
+    groups = np.full((len(ids), place.max() + 1), -1)
+    groups[first, place] = np.arange(len(ids))
+    groups = groups[np.unique(first)]
+
+    near = vectors[groups]
+    scores = near @ near.transpose(0, 2, 1)
+    there = groups >= 0
+    useful = there[:, :, None] & there[:, None, :] & (fresh[groups][:, :, None] | fresh[groups][:, None, :])
+    useful &= (scores > worst[groups][:, :, None]) & ~np.eye(groups.shape[1], dtype=bool)
+    scores[~useful] = -np.inf
+    keep = min(PROPOSALS, groups.shape[1])
+    columns = np.argpartition(-scores, keep - 1, axis=2)[:, :, :keep]
+    scores = np.take_along_axis(scores, columns, 2)
+    of = np.broadcast_to(groups[:, :, None], columns.shape)
+    to = np.take_along_axis(np.broadcast_to(groups[:, None, :], useful.shape), columns, 2)
+    good = scores > -np.inf
+    # A new neighbour may not know the node yet.
+    back = fresh & (rows["score"].to_numpy() > worst)
+    return pa.table(as_edges(np.append(others[of[good]], others[back]), np.append(others[to[good]], ids[back]),
+                             np.append(scores[good], rows["score"].to_numpy()[back])))
+
+
+def best(edges: DataFrame, keep: int) -> DataFrame:
+    """Each node's ``keep`` edges of highest score, each once, ties by id; ``fresh`` only if all copies of it are."""
+    once = edges.groupBy("id", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
+    order = Window.partitionBy("id").orderBy(F.desc("score"), "other")
+    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
+
+
+def side_of_planes(vectors: DataFrame, turn: int) -> Column:
+    """The sides of ``PLANES`` planes that a vector lies on, as text; each plane stands between two random vectors."""
+    drawn = vectors.orderBy(F.xxhash64("id", F.lit(turn)), "id").limit(2 * PLANES).collect()
+    points = np.array([row["vector"] for row in drawn], float)
+    points = points / np.abs(points).max(axis=1, keepdims=True)
+    pairs = len(points) // 2
+    normals = points[:pairs] - points[pairs:2 * pairs]
+    middles = (normals * (points[:pairs] + points[pairs:2 * pairs])).sum(axis=1) / 2
+
+    @F.pandas_udf("string")
+    def sides(column: pd.Series) -> pd.Series:
+        rows = np.stack(column.to_numpy()).astype(float)
+        above = (rows / np.abs(rows).max(axis=1, keepdims=True)) @ normals.T > middles
+        return pd.Series(["".join("01"[x] for x in row) for row in above.tolist()], dtype=object)
+
+    return sides("vector")
 
 
 def build_graph(vectors: DataFrame, count: int) -> DataFrame:
-    """The neighbour graph of distinct vectors (``id`` and ``vector``), as a stored table."""
-    wholes, parts = -(-count // PART_VECTORS), -(-count // PART_NODES)
-    schema = f"id long, vector array<double>, {LISTS}, fresh int"
-    empty = vectors.selectExpr("id", "vector", "cast(array() as array<long>) neighbours",
-                               "cast(array() as array<double>) scores", "0 fresh")
-
-    def update(graph: DataFrame, proposals: DataFrame) -> DataFrame:
-        return written(graph.groupBy(part(parts, "id").alias("part")).cogroup(
-            proposals.groupBy(part(parts, "id").alias("part"))).applyInArrow(accept, schema), "neighbours")
-
-    graph = empty
-    for turn in range(2):
-        graph = update(graph, vectors.groupBy(part(wholes, "id", F.lit(turn)).alias("part")).applyInArrow(
-            within_part, f"id long, {LISTS}"))
+    """The neighbour graph of distinct vectors (``id`` and ``vector``), as a stored table of edges."""
+    starts = None
+    for turn in range(TURNS):
+        ordered = (vectors.withColumn("sides", side_of_planes(vectors, turn))
+                   .repartitionByRange(-(-count // (10 * BLOCK)) or 1, "sides", "id").sortWithinPartitions("sides", "id"))
+        start = ordered.select("id", "vector").mapInArrow(within_blocks, EDGES)
+        starts = start if starts is None else starts.union(start)
+    graph = written(best(starts.withColumn("fresh", F.lit(True)), NEIGHBOURS), "neighbours")
+
+    part = F.pmod(F.xxhash64("id"), F.lit(-(-count // PART_NODES) or 1))
     for _ in range(ROUNDS):
-        asked = graph.select(part(parts, "id").alias("part"), F.explode("neighbours").alias("id")).distinct()
-        worst = F.when(F.size("scores") == NEIGHBOURS, F.element_at("scores", -1)).otherwise(float("-inf"))
-        others = asked.join(graph.select("id", "vector", worst.cast("double").alias("worst")), "id")
-        proposals = graph.select("id", "neighbours", "scores").groupBy(part(parts, "id").alias("part")).cogroup(
-            others.groupBy("part")).applyInArrow(introduce, f"id long, {LISTS}")
-        graph = update(graph, proposals)
-        if graph.agg(F.sum("fresh")).first()[0] < SETTLED * count:
+        worst = graph.where(F.col("rank") == NEIGHBOURS).select("id", F.col("score").alias("worst"))
+        others = vectors.join(worst, "id", "left").select(
+            F.col("id").alias("other"), "vector", F.coalesce("worst", F.lit(float("-inf"))).alias("worst"))
+        proposals = graph.drop("rank").join(others, "other").groupBy(part).applyInArrow(introduce, EDGES)
+        known = graph.select("id", "other", "score", F.lit(False).alias("fresh"))
+        graph = written(best(known.union(proposals.withColumn("fresh", F.lit(True))), NEIGHBOURS), "neighbours")
+        if graph.where("fresh").count() < SETTLED * count:
             break
     return graph
 
 
-def look(beams: pa.Table, seen: pa.Table) -> pa.Table:
-    """Compare a part's queries with the vectors that any of them came by.
+def inner_product(left: str, right: str) -> Column:
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y.cast("double"))
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
-    ``fresh`` lists what is new among each query's best, from where the search goes on.
-    """
-    beams = beams.sort_by("id")
-    ids, queries = beams["id"].to_numpy(), vectors_of(beams)
-    found, seen_ids = flat(beams), seen["id"].to_numpy()
-    vectors = vectors_of(seen) if len(seen_ids) else queries[:0]
-    for i in range(0, len(vectors), PART_VECTORS):
-        scores = queries @ vectors[i:i + PART_VECTORS].T
-        columns = highest(scores, BEAM)
-        found = best(*map(np.concatenate, zip(found, (
-            np.repeat(ids, columns.shape[1]), seen_ids[i + columns].ravel(),
-            np.take_along_axis(scores, columns, 1).ravel()))), BEAM)
-    owners, others, scores = found
-    before = {owner: set(row[:FRONTIER]) for owner, row in zip(beams["id"].to_pylist(), beams["neighbours"].to_pylist())}
-    after = lists(owners, others, ids)
-    fresh = [[x for x in row[:FRONTIER] if x not in before[owner]] for owner, row in zip(ids.tolist(), after.to_pylist())]
-    return pa.table({"id": ids, "vector": beams["vector"], "neighbours": after, "scores": lists(owners, scores, ids),
-                     "fresh": pa.array(fresh, pa.list_(pa.int64()))})
-
-
-def search(graph: DataFrame, queries: DataFrame) -> DataFrame:
-    """Greedy search from the nodes ``queries`` (column ``id``): the best ``BEAM`` nodes found for each, itself too."""
-    count = queries.count()
-    parts = max(1, -(-count // PART_QUERIES))
-    start = graph.join(queries, "id", "left_semi")
-    beams = written(start.selectExpr("id", "vector", "neighbours", "scores",
-                                     f"array_append(slice(neighbours, 1, {FRONTIER}), id) fresh"), "neighbours")
+
+def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """Greedy search from the nodes ``queries`` (column ``id``): edges to the best ``BEAM`` nodes found for each."""
+    asked = vectors.join(queries, "id", "left_semi").withColumnRenamed("vector", "query")
+    links = graph.select(F.col("id").alias("via"), F.col("other").alias("next"))
+    found = graph.join(queries, "id", "left_semi").withColumn("fresh", F.lit(True))
     for _ in range(STEPS):
-        reached = beams.select(part(parts, "id").alias("part"), F.explode("fresh").alias("id")).distinct()
-        onward = reached.join(graph.select("id", "neighbours"), "id").select(
-            "part", F.explode(F.array_append("neighbours", F.col("id"))).alias("id")).distinct()
-        seen = onward.join(graph.select("id", "vector"), "id")
-        beams = written(beams.drop("fresh").groupBy(part(parts, "id").alias("part")).cogroup(
-            seen.groupBy("part")).applyInArrow(look, f"id long, vector array<double>, {LISTS}, fresh array<long>"),
-            "neighbours")
-        if not beams.agg(F.sum(F.size("fresh"))).first()[0]:
+        onward = (found.where("fresh").select("id", F.col("other").alias("via")).join(links, "via")
+                  .where("next <> id").select("id", F.col("next").alias("other")).distinct()
+                  .join(found, ["id", "other"], "left_anti"))
+        seen = (onward.join(vectors.withColumnRenamed("id", "other"), "other").join(asked, "id")
+                .select("id", "other", inner_product("query", "vector").alias("score"), F.lit(True).alias("fresh")))
+        known = found.select("id", "other", "score", F.lit(False).alias("fresh"))
+        found = written(best(known.union(seen), BEAM), "neighbours")
+        if found.where("fresh").isEmpty():
             break
-    return beams.select("id", "neighbours")
+    return found
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id",
@@ -228,12 +183,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
     Returns ``query_id``, ``rank`` (from 1), ``id_column`` and ``score``, ties going to the smaller id; all other
     rows, if there are fewer than ``k``. Vectors that are null, zero, of another length than most, or that hold null,
     infinite or undefined components take no part, nor do rows without an id. Ids are expected to be unique; of
-    repeated rows one counts. The search is approximate beyond ``PART_VECTORS`` distinct vectors. ``k`` is below
-    ``BEAM``.
+    repeated rows one counts. The search is approximate; up to ``BLOCK`` distinct vectors it finds all. ``k`` is less
+    than half of ``BEAM``.
     """
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>")
-                           .alias("v"), is_query.alias("asked"))
+    # Single precision stays as it is: half the bytes to move, and nothing lost.
+    kind = "array<float>" if vectors.schema[vector_column].dataType == T.ArrayType(T.FloatType()) else "array<double>"
+    rows = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(kind).alias("v"),
+                           is_query.alias("asked"))
             .where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0)))
     usual = rows.groupBy(F.size("v").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
     if usual is None:
@@ -248,18 +205,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
                .join(nodes, "v").select("node", "id", "v"))
     members = written(members.dropDuplicates(["node", "id"]), "neighbours")
 
-    graph = build_graph(nodes.select(F.col("node").alias("id"), F.col("v").alias("vector")), nodes.count())
+    points = nodes.select(F.col("node").alias("id"), F.col("v").alias("vector"))
+    graph = build_graph(points, nodes.count())
     asked = written(rows.where("asked").join(nodes, "v").select(F.col("id").alias("query_id"), "node", "v")
                     .dropDuplicates(["query_id"]), "neighbours")
-    found = search(graph, asked.select(F.col("node").alias("id")).distinct())
+    queries = asked.select(F.col("node").alias("id")).distinct()
+    found = search(graph, points, queries)
 
-    # Nodes stand for all rows of equal vectors; the margin covers ties.
-    near = found.select("id", F.explode(F.array_distinct(F.concat(
-        F.array("id"), F.slice("neighbours", 1, min(BEAM, 2 * k + 10))))).alias("other"))
-    product = F.aggregate(F.zip_with("v", "w", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-    scored = (asked.join(near.withColumnRenamed("id", "node"), "node")
+    # Nodes stand for all rows of equal vectors, the query's own too; the margin covers ties.
+    near = (found.where(F.col("rank") <= 2 * k + 10).select(F.col("id").alias("node"), "other")
+            .union(queries.select("id", "id")))
+    scored = (asked.join(near, "node")
               .join(members.select(F.col("node").alias("other"), "id", F.col("v").alias("w")), "other")
-              .where("id <> query_id").select("query_id", "id", product.alias("score")))
+              .where("id <> query_id").select("query_id", "id", inner_product("v", "w").alias("score")))
     ranked = scored.withColumn("rank", F.row_number().over(
         Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,8 +74,8 @@ def exact(vectors: dict[int, np.ndarray], queries: list[int], k: int) -> dict[in
 
 
 def test_search_on_the_graph_finds_nearly_all(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "PART_VECTORS", 300)
-    monkeypatch.setattr(neighbours, "PART_QUERIES", 20)
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    monkeypatch.setattr(neighbours, "PART_NODES", 50)
     rng = np.random.default_rng(4)
     vectors = {i: v for i, v in enumerate(rng.normal(size=(1500, 16)))}
     table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
@@ -84,6 +86,21 @@ def test_search_on_the_graph_finds_nearly_all(spark, monkeypatch):
     assert all(r.score == pytest.approx(vectors[r.query_id] @ vectors[r.vec_id]) for r in found)
 
 
+def test_each_node_makes_a_bounded_number_of_proposals():
+    """Also where all nodes share their neighbours, so that rows grow with the nodes and not with their square."""
+    rng = np.random.default_rng(6)
+    for nodes in (50, 200):
+        ids, others = np.repeat(np.arange(nodes), 20) + 1000, np.tile(np.arange(20), nodes)
+        vectors = rng.normal(size=(20, 8))
+        table = pa.table({"id": ids, "other": others, "score": np.zeros(len(ids)), "fresh": np.full(len(ids), True),
+                          "vector": vectors[others].tolist(), "worst": np.full(len(ids), -np.inf)})
+        proposals = neighbours.introduce(table)
+        assert proposals.num_rows == nodes * 20 * (neighbours.PROPOSALS + 1)
+        first = proposals.filter(pa.compute.equal(proposals["id"], 3)).to_pylist()
+        nearest_of = sorted(set(range(20)) - {3}, key=lambda i: -vectors[i] @ vectors[3])[:neighbours.PROPOSALS]
+        assert {r["other"] for r in first if r["other"] < 1000} == set(nearest_of)
+
+
 def test_near_copies_are_told_apart_beside_an_outlier(spark):
     rng = np.random.default_rng(5)
     centre = rng.normal(size=16)
