@@ -7,7 +7,7 @@ tables that states the same result independently of the Spark code.
 
 from __future__ import annotations
 
-from freshet.plans import capture, checks, dashboards, gold, layers, monitoring, silver, streams
+from freshet.plans import capture, checks, dashboards, engagement, gold, layers, monitoring, repair, silver, streams
 
 JOBS = {
     # Silver ingest and version resolution.
@@ -94,6 +94,12 @@ JOBS = {
     "stream_alert_states": streams.stream_alert_states,
     "stream_dedup_events": streams.stream_dedup_events,
     "stream_flatline_alert": streams.stream_flatline_alert,
+    "stream_daily_activity": streams.stream_daily_activity,
+    # Engagement and repairs.
+    "user_sessions": engagement.user_sessions,
+    "weekly_retention": engagement.weekly_retention,
+    "recover_lost_changes": repair.recover_lost_changes,
+    "erase_deleted_users": repair.erase_deleted_users,
 }
 
 REFERENCE_SQL = {
@@ -167,6 +173,11 @@ REFERENCE_SQL = {
     "stream_user_throughput": streams.STREAM_USER_THROUGHPUT_SQL,
     "stream_alert_states": streams.STREAM_ALERT_STATES_SQL,
     "stream_flatline_alert": streams.STREAM_FLATLINE_ALERT_SQL,
+    "stream_daily_activity": streams.STREAM_DAILY_ACTIVITY_SQL,
+    "user_sessions": engagement.USER_SESSIONS_SQL,
+    "weekly_retention": engagement.WEEKLY_RETENTION_SQL,
+    "recover_lost_changes": repair.RECOVER_LOST_CHANGES_SQL,
+    "erase_deleted_users": repair.ERASE_DELETED_USERS_SQL,
 }
 
 # Columns holding JSON text, compared as parsed JSON.
