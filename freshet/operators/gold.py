@@ -4,9 +4,9 @@ Events are aggregated to one row per ``(date, user_id)`` *before* the join
 with current users. That is valid because current users are unique on
 ``user_id``, and it shrinks the join input from every event to one row per
 user-day. A hot user then costs one partial aggregate per map task instead of
-a skewed join partition. The join is a plain equi-join: adaptive execution
-picks a broadcast only when the runtime size of the user side is below the
-broadcast threshold, and a sort-merge join otherwise.
+a skewed join partition. Both sides are shuffled by user and merged; users
+are never broadcast, as every build of a schedule would send them all through
+the driver.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def join_events_to_users(daily_counts: DataFrame, users: DataFrame) -> DataFrame
 
     Names and emails are the user's current ones, also for past days.
     """
-    return daily_counts.join(users.select("user_id", "full_name", "email"), "user_id", "inner")
+    return daily_counts.join(users.select("user_id", "full_name", "email").hint("merge"), "user_id", "inner")
 
 
 def daily_user_activity(events_silver: DataFrame, users_silver: DataFrame) -> DataFrame:

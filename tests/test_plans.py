@@ -31,6 +31,13 @@ def test_daily_totals_hash_the_events(spark):
     assert gold.daily_user_activity(spark, data_dir("sf0.001")).count() > 0
 
 
+def test_builds_do_not_broadcast_users(spark):
+    activity = gold.daily_user_activity(spark, data_dir("sf0.001"))
+    assert activity.collect()
+    plan = plan_of(activity)
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_compacted_table_reads_the_same_also_after_a_later_build(spark):
     root = data_dir("sf0.001")
     stored = inputs.stored_gold(spark, root)
