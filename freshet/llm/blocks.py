@@ -178,7 +178,13 @@ def code_points(block: Block) -> tuple[str, np.ndarray, np.ndarray]:
 
 
 class WordTable:
-    """Numbers distinct words in the order in which they are met, by their 64-bit hashes."""
+    """Numbers distinct words in the order in which they are met, by their 64-bit hashes.
+
+    Most words of a text were met before. They are found at the place that their hash's first bits name; only the others,
+    and words that share a place with a later one, are sorted and searched for.
+    """
+
+    PLACE_BITS = 18
 
     def __init__(self, bound: int):
         self.bound = bound
@@ -186,16 +192,24 @@ class WordTable:
 
     def clear(self) -> None:
         self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.placed = np.zeros(1 << self.PLACE_BITS, np.uint64)
+        self.placed_numbers = np.full(1 << self.PLACE_BITS, -1)
 
     def find(self, hashes: np.ndarray, forget: Callable[[], None], add: Callable[[np.ndarray], None]) -> np.ndarray:
         """The number of each word. ``add`` gets the position of one occurrence of each new word.
 
         A table that would grow beyond its bound is cleared first, and ``forget`` called.
         """
-        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        places = (hashes >> np.uint64(64 - self.PLACE_BITS)).astype(np.int64)
+        found = self.placed_numbers.take(places)
+        rest = np.flatnonzero((self.placed.take(places) != hashes) | (found < 0))
+        if not len(rest):
+            return found
+        distinct, first, inverse = np.unique(hashes[rest], return_index=True, return_inverse=True)
         if len(self.hashes) and len(self.hashes) + len(distinct) > self.bound:
             self.clear()
             forget()
+            return self.find(hashes, forget, add)
         at = np.searchsorted(self.hashes, distinct)
         known = at < len(self.hashes)
         known[known] = self.hashes[at[known]] == distinct[known]
@@ -204,7 +218,12 @@ class WordTable:
         numbers[known] = self.numbers[at[known]]
         numbers[new] = len(self.hashes) + np.arange(len(new))
         if len(new):
-            add(first[new])
+            add(rest[first[new]])
             self.hashes = np.insert(self.hashes, at[new], distinct[new])
             self.numbers = np.insert(self.numbers, at[new], numbers[new])
-        return numbers[inverse]
+        at = places[rest[first]]
+        self.placed_numbers[at] = numbers
+        # Of words that share a place, the last one written stays in both tables.
+        self.placed[at] = distinct
+        found[rest] = numbers[inverse]
+        return found

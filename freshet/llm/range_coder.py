@@ -1,12 +1,15 @@
 """Compression of token ids: predictions from the ids before, mixed by how often they came true, drive a range coder.
 
-Ids are cut into blocks that know nothing of each other. All blocks of a call are coded side by side, one id of each at
-a time, so that NumPy works on as many ids at once as there are blocks.
+Ids are cut into blocks of equal length, the last one filled up with zeros. All blocks of a call are coded side by side, one
+id of each at a time, so that NumPy works on as many ids at once as there are blocks.
 
 The next id is predicted from the last two ids (order 2) and from the last one (order 1): the id that followed them last
-time. How far a prediction is trusted depends on how often it held in a row, and on how often such predictions came true
-so far in the block. What is left goes to order 0: the id's class by how often it occurred, then the id within it. Class
-c holds the ids from c² to (c + 1)², since vocabularies number frequent tokens first.
+time in the block. How far a prediction is trusted depends on how often both held in a row, and on whether they agree. What
+is left goes to order 0: frequent ids have a share of the range each, and others one for their high bytes, while their low
+bytes are stored as they are. Vocabularies number frequent tokens first.
+
+The shares are counted over all blocks before they are coded, and stored with them. So neither side has to keep them up to
+date. Numbers of the coder are whole and below 2**53; they are kept as doubles, which divide faster.
 """
 
 from __future__ import annotations
@@ -15,221 +18,192 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"ids1"
-BLOCK_IDS = 1024
+MAGIC = b"ids2"
+BLOCK_IDS = 512
 
-SLOT_BITS = 11
+SLOT_BITS = 8
 SLOT_MASK = (1 << SLOT_BITS) - 1
-# Shares of the range are parts of 65,536. A streak of right predictions counts up to 7.
-ONE_BITS = 16
-ONE = 1 << ONE_BITS
-STREAK_BITS, LONGEST_STREAK, LEARN = 3, 7, 4
-# Order 0: what an occurrence adds, and after how many ids the sums are brought up to date.
-STEP, RENEW = 24, 32
+# A streak of right predictions counts up to 3. Both orders' streaks and whether they agree make a context.
+STREAK_BITS, LONGEST_STREAK, CONTEXTS = 2, 3, 32
+# What happened in a context: order 2 was right, only order 1 was, or none.
+EVENTS, PLAIN = 3, 2
+# Ids below this have a share of their own in order 0.
+FREQUENT_IDS = 1024
+# The parts that the range is cut into, for events and for order 0.
+EVENT_PARTS, ID_PARTS = 1 << 12, 1 << 15
 
 DIGIT_BITS = 16
-LOW_MASK = np.uint64((1 << 32) - 1)
-LEAST_RANGE = np.uint64(1 << 32)
-FULL_RANGE = (1 << 48) - 1
-U16, U32 = np.uint64(DIGIT_BITS), np.uint64(32)
+DIGIT = 1 << DIGIT_BITS
+LEAST_RANGE, FULL_RANGE = float(1 << 32), float((1 << 48) - 1)
 
 
 class DamagedBlock(ValueError):
     """Coded ids that were cut off or changed."""
 
 
-class Mixer:
-    """What every block has learned so far; blocks are rows."""
-
-    def __init__(self, blocks: int, largest: int):
-        self.rows = np.arange(blocks)
-        self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-        # For orders 1 and 2: the id that followed, and in the lowest bits the streak.
-        self.followed = np.zeros((2, blocks << SLOT_BITS), np.int32)
-        # How likely a prediction holds, by block, agreement of both orders, and streak.
-        self.chances = np.full((2, blocks << STREAK_BITS + 1), ONE // 2, np.int64)
-        self.class_bits = (int(np.sqrt(largest)) + 1).bit_length()
-        self.counts = np.ones((blocks, 1 << self.class_bits), np.int32)
-        self.passed = 0
-        self.renew()
-
-    def renew(self) -> None:
-        """Sum up the classes' counts; ``sums`` holds those before each class and then the total, for every block."""
-        sums = np.zeros((len(self.counts), self.counts.shape[1] + 1), np.int32)
-        np.cumsum(self.counts, axis=1, out=sums[:, 1:])
-        self.sums, self.wholes = sums.ravel(), sums[:, -1].astype(np.int64)
-
-    def first_sum(self, rows: np.ndarray) -> np.ndarray:
-        """Where a block's sums start."""
-        return (rows << self.class_bits) + rows
-
-    def predict(self, blocks: int) -> None:
-        """Predict the next id of the first ``blocks`` blocks, and how much of the range each prediction gets."""
-        rows, last = self.rows[:blocks], self.last[:blocks]
-        slots = rows << SLOT_BITS
-        mixed = last * 40503 + self.before[:blocks] * 30011
-        self.places = slots + (last & SLOT_MASK), slots + ((mixed ^ (mixed >> SLOT_BITS)) & SLOT_MASK)
-        found = [self.followed[order].take(self.places[order]) for order in range(2)]
-        self.guesses = [x >> STREAK_BITS for x in found]
-        self.streaks = [x & LONGEST_STREAK for x in found]
+class Followers:
+    """The ids that followed the last one and the last two, for every block."""
+
+    def __init__(self, blocks: int):
+        self.recent = np.zeros((2, blocks), np.int64)
+        self.tables = np.arange(2 * blocks).reshape(2, blocks) << SLOT_BITS
+        # The id that followed, and in the lowest bits the streak.
+        self.followed = np.zeros(2 * blocks << SLOT_BITS, np.int32)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids predicted by orders 1 and 2, and the contexts."""
+        self.places = self.tables + (self.recent & SLOT_MASK)
+        found = self.followed.take(self.places)
+        self.guesses, self.streaks = found >> STREAK_BITS, found & LONGEST_STREAK
         agree = self.guesses[0] == self.guesses[1]
-        row = (rows * 2 + agree) << STREAK_BITS
-        self.trusts = [row + x for x in self.streaks]
-        self.held = [self.chances[order].take(self.trusts[order]) for order in range(2)]
-        self.second = self.held[1]
-        rest = ONE - self.second
-        self.first = np.maximum(rest * self.held[0] >> ONE_BITS, 1) * ~agree
-
-    def shares(self, event: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of the part that stands for an event: 0 if order 2 was right, 1 if order 1 was, 2 if none."""
-        both = self.second + self.first
-        return (np.where(event == 0, 0, np.where(event == 1, self.second, both)),
-                np.where(event == 0, self.second, np.where(event == 1, self.first, ONE - both)))
-
-    def learn(self, ids: np.ndarray, plain: np.ndarray, classes: np.ndarray) -> None:
-        """Take in the ids. ``plain`` are the blocks whose id was coded by order 0, ``classes`` the ids' classes."""
-        blocks = len(ids)
-        for order in range(2):
-            right = self.guesses[order] == ids
-            held = self.held[order]
-            # One is added back when the prediction was wrong, so that its chance never falls to 0.
-            self.chances[order][self.trusts[order]] = held + ((right * ONE - held) >> LEARN) + ~right
-            streak = np.minimum(self.streaks[order] + 1, LONGEST_STREAK) * right
-            self.followed[order][self.places[order]] = (ids << STREAK_BITS) + streak
-        self.counts.reshape(-1)[(plain << self.class_bits) + classes] += STEP
-        self.before[:blocks], self.last[:blocks] = self.last[:blocks], ids
-        self.passed += 1
-        if self.passed % RENEW == 0:
-            self.renew()
-
-
-def block_sizes(count: int) -> np.ndarray:
-    """Ids in each block: all equal but for the last ones, which hold one less, so that longer blocks come first."""
+        return self.guesses, (agree * 4 + self.streaks[1]) * 4 + self.streaks[0]
+
+    def learn(self, ids: np.ndarray) -> np.ndarray:
+        """Take in the next ids; returns which predictions were right."""
+        right = self.guesses == ids
+        self.followed[self.places] = (ids << STREAK_BITS) + np.minimum(self.streaks + 1, LONGEST_STREAK) * right
+        self.recent[1] = self.recent[0] * 31 + ids * 997
+        self.recent[0] = ids
+        return right
+
+
+def shares_of(counts: np.ndarray, parts: int) -> np.ndarray:
+    """Cut ``parts`` in proportion to each row of counts; what was counted gets one part at least."""
+    shares = counts * (parts - counts.shape[1]) // np.maximum(counts.sum(axis=1, keepdims=True), 1) + (counts > 0)
+    shares[np.arange(len(shares)), shares.argmax(axis=1)] += parts - shares.sum(axis=1)
+    return shares
+
+
+def starts_of(shares: np.ndarray) -> np.ndarray:
+    return np.cumsum(shares, axis=1) - shares
+
+
+def low_bytes(largest: int) -> int:
+    """How many bytes of a rare id are stored as they are; what is left has at most 8 bits."""
+    return max(1, (largest.bit_length() - 1) // 8)
+
+
+def shape_of(count: int) -> tuple[int, int]:
+    """Number and length of the blocks for so many ids."""
     blocks = max(1, -(-count // BLOCK_IDS))
-    return np.full(blocks, count // blocks) + (np.arange(blocks) < count % blocks)
+    return blocks, -(-count // blocks)
 
 
 def compress(ids: np.ndarray) -> bytes:
-    """Coded ids: a header, each block's length in bytes and checksum, and the blocks. Ids are below 2**28."""
-    ids = np.asarray(ids, np.int64)
-    sizes = block_sizes(len(ids))
-    firsts, blocks, largest = np.cumsum(sizes) - sizes, len(sizes), int(ids.max(initial=0))
-    model = Mixer(blocks, largest)
-    low, width = np.zeros(blocks, np.uint64), np.full(blocks, FULL_RANGE, np.uint64)
-    digits, used = np.zeros((blocks, 3 * int(sizes[0]) + 2), np.int64), np.zeros(blocks, np.int64)
-
-    def narrow(rows: np.ndarray | slice, unit: np.ndarray, start: np.ndarray, share: np.ndarray | None) -> None:
-        """Keep the part of each row's range that stands for what happened, and move full digits out."""
-        new_low, new_width = low[rows] + unit * start.astype(np.uint64), unit
-        if share is not None:
-            new_width = unit * share.astype(np.uint64)
-        full = np.flatnonzero(new_width < LEAST_RANGE)
-        if len(full):
-            out = full if isinstance(rows, slice) else rows[full]
-            moved, place = new_low[full], used[out]
-            digits[out, place] = moved >> U32
-            used[out] = place + 1
-            new_low[full] = (moved & LOW_MASK) << U16
-            new_width[full] <<= U16
-        low[rows], width[rows] = new_low, new_width
-
-    for place in range(int(sizes[0])):
-        now = blocks if place < sizes[-1] else int(np.searchsorted(-sizes, -place))
-        current = ids[firsts[:now] + place]
-        model.predict(now)
-        event = np.where(current == model.guesses[1], 0, 2 - (current == model.guesses[0]))
-        narrow(slice(now), width[:now] >> U16, *model.shares(event))
-        plain = np.flatnonzero(event == 2)
-        left = current[plain]
-        classes = np.sqrt(left).astype(np.int64)
-        at = model.first_sum(plain) + classes
-        start = model.sums[at]
-        narrow(plain, width[plain] // model.wholes[plain].astype(np.uint64), start, model.sums[at + 1] - start)
-        narrow(plain, width[plain] // (2 * classes + 1).astype(np.uint64), left - classes * classes, None)
-        model.learn(current, plain, classes)
-
-    # A last digit that lies within what is left of the range; missing digits read as zero.
-    digits[model.rows, used] = (low + LOW_MASK) >> U32
-    used += 1
+    """Coded ids: a header with a checksum, the shares, each block's length, the blocks, and low bytes. Ids are below 2**28."""
+    count, largest = len(ids), int(np.max(ids, initial=0))
+    blocks, length = shape_of(count)
+    grid = np.zeros(blocks * length, np.int32)
+    grid[:count] = ids
+    # From here on a row holds one id of each block.
+    grid = np.ascontiguousarray(grid.reshape(blocks, length).T)
+
+    model, happened = Followers(blocks), np.empty(grid.shape, np.uint8)
+    for current, out in zip(grid, happened):
+        _, contexts = model.predict()
+        right = model.learn(current)
+        out[:] = contexts * EVENTS + np.where(right[1], 0, PLAIN - right[0])
+    event_shares = shares_of(np.bincount(happened.ravel(), minlength=CONTEXTS * EVENTS).reshape(CONTEXTS, EVENTS), EVENT_PARTS)
+
+    plain = happened % EVENTS == PLAIN
+    columns, left = np.nonzero(plain)[1], grid[plain]
+    ends = np.cumsum(plain.sum(axis=1)).tolist()
+    rare, shift = left >= FREQUENT_IDS, 8 * low_bytes(largest)
+    lows = left[rare].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :shift // 8]
+    classes = np.where(rare, FREQUENT_IDS + (left >> shift), left)
+    id_shares = shares_of(np.bincount(classes, minlength=FREQUENT_IDS + (largest >> shift) + 1)[None], ID_PARTS)
+
+    low, width = np.zeros(blocks), np.full(blocks, FULL_RANGE)
+    digits, used = np.zeros((blocks, 2 * length + 2), np.int32), np.zeros(blocks, np.int64)
+    event_start, event_share, id_start, id_share = (
+        x.ravel().astype(float) for x in (starts_of(event_shares), event_shares, starts_of(id_shares), id_shares))
+    begin = 0
+    for events, end in zip(happened, ends):
+        unit = np.floor(width / EVENT_PARTS)
+        low += unit * event_start.take(events)
+        width = unit * event_share.take(events)
+        rows, found = columns[begin:end], classes[begin:end]
+        unit = np.floor(width.take(rows) / ID_PARTS)
+        low[rows] += unit * id_start.take(found)
+        width[rows] = unit * id_share.take(found)
+        begin = end
+        # Move full digits out.
+        full = np.flatnonzero(width < LEAST_RANGE)
+        while len(full):
+            moved, place = low.take(full), used.take(full)
+            digit = np.floor(moved / LEAST_RANGE)
+            digits[full, place] = digit
+            used[full] = place + 1
+            low[full] = (moved - digit * LEAST_RANGE) * DIGIT
+            narrow = width.take(full) * DIGIT
+            width[full] = narrow
+            full = full[narrow < LEAST_RANGE]
+
+    # Two last digits that lie within what is left of the range, whatever is read after them.
+    rest, rows = np.ceil(low / DIGIT).astype(np.int64), np.arange(blocks)
+    digits[rows, used], digits[rows, used + 1] = rest // DIGIT, rest % DIGIT
+    used += 2
+    digits = digits[:, :used.max()]
     while (over := digits >> DIGIT_BITS).any():
-        digits &= (1 << DIGIT_BITS) - 1
+        digits &= DIGIT - 1
         digits[:, :-1] += over[:, 1:]
-    coded = digits.astype("<u2")
-    raw = ids.astype("<u4")
-    checks = [zlib.crc32(raw[first:first + size]) for first, size in zip(firsts, sizes)]
-    header = np.array([len(ids), largest, blocks], "<u4").tobytes() + np.stack((used, checks)).astype("<u4").tobytes()
-    return MAGIC + header + b"".join(row[:n].tobytes() for row, n in zip(coded, used))
+    coded = digits[np.arange(digits.shape[1]) < used[:, None]].astype("<u2")
+    shares = zlib.compress(np.concatenate((event_shares.ravel(), id_shares.ravel())).astype("<u2").tobytes())
+    header = np.array([count, largest, blocks, len(shares)], "<u4").tobytes()
+    body = header + shares + used.astype("<u2").tobytes() + coded.tobytes() + lows.tobytes()
+    return MAGIC + body + zlib.crc32(body).to_bytes(4, "little")
 
 
 def decompress(data: bytes) -> np.ndarray:
-    """The ids behind ``compress``; raises ``DamagedBlock`` if a block doesn't match its checksum."""
-    if data[:4] != MAGIC or len(data) < 16:
+    """The ids behind ``compress``; raises ``DamagedBlock`` if they don't match their checksum."""
+    if data[:4] != MAGIC or len(data) < 24:
         raise DamagedBlock("not a file of coded ids")
-    count, largest, blocks = np.frombuffer(data, "<u4", 3, 4).tolist()
-    sizes = block_sizes(count)
-    if len(sizes) != blocks or len(data) < 16 + 8 * blocks:
-        raise DamagedBlock("the header doesn't fit together")
-    used, checks = np.frombuffer(data, "<u4", 2 * blocks, 16).astype(np.int64).reshape(2, blocks)
-    coded = np.frombuffer(data, "<u2", offset=16 + 8 * blocks, count=(len(data) - 16 - 8 * blocks) // 2)
-    if len(coded) != used.sum():
-        raise DamagedBlock("coded ids are cut off")
-    coded = np.append(coded, np.zeros(4, "<u2")).astype(np.uint64)
-    ends = np.cumsum(used)
-    read = ends - used
-
-    def next_digit(rows: np.ndarray) -> np.ndarray:
-        place = read[rows]
-        read[rows] = place + 1
-        return np.where(place < ends[rows], coded[np.minimum(place, len(coded) - 1)], np.uint64(0))
-
-    model = Mixer(blocks, largest)
+    if zlib.crc32(memoryview(data)[4:-4]) != int.from_bytes(data[-4:], "little"):
+        raise DamagedBlock("coded ids don't match their checksum")
+    count, largest, blocks, size = np.frombuffer(data, "<u4", 4, 4).tolist()
+    length, stored = shape_of(count)[1], low_bytes(largest)
+    shares = np.frombuffer(zlib.decompress(data[20:20 + size]), "<u2").astype(np.int64)
+    event_shares, id_shares = shares[:CONTEXTS * EVENTS].reshape(CONTEXTS, EVENTS), shares[None, CONTEXTS * EVENTS:]
+    used = np.frombuffer(data, "<u2", blocks, 20 + size).astype(np.int64)
+    at = 20 + size + 2 * blocks
+    coded = np.append(np.frombuffer(data, "<u2", used.sum(), at), [0, 0]).astype(float)
+    raw = np.frombuffer(data, np.uint8, len(data) - 4 - at - 2 * used.sum(), at + 2 * used.sum()).reshape(-1, stored)
+    lows = np.zeros((len(raw), 4), np.uint8)
+    lows[:, :stored] = raw
+    lows, shift = lows.view("<i4").ravel(), 8 * stored
+
+    event_start, event_share, id_start, id_share = (
+        x.ravel().astype(float) for x in (starts_of(event_shares), event_shares, starts_of(id_shares), id_shares))
+    # What each part of the range stands for.
+    event_at = np.repeat(np.arange(CONTEXTS * EVENTS, dtype=np.uint8), event_shares.ravel())
+    id_at = np.repeat(np.arange(id_shares.size, dtype=np.int32), id_shares[0])
+    model, grid = Followers(blocks), np.empty((length, blocks), np.int32)
     # How far the coded number lies above the low end of the range.
-    above, width = np.zeros(blocks, np.uint64), np.full(blocks, FULL_RANGE, np.uint64)
-    for _ in range(3):
-        above = (above << U16) | next_digit(model.rows)
-
-    def narrow(rows: np.ndarray | slice, unit: np.ndarray, start: np.ndarray, share: np.ndarray | None) -> None:
-        new_above, new_width = above[rows] - unit * start.astype(np.uint64), unit
-        if share is not None:
-            new_width = unit * share.astype(np.uint64)
-        full = np.flatnonzero(new_width < LEAST_RANGE)
-        if len(full):
-            new_above[full] = (new_above[full] << U16) | next_digit(full if isinstance(rows, slice) else rows[full])
-            new_width[full] <<= U16
-        above[rows], width[rows] = new_above, new_width
-
-    def target(rows: np.ndarray | slice, unit: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
-        """Which of ``whole`` parts of the range holds the coded number."""
-        return np.minimum((above[rows] // unit).astype(np.int64), whole - 1)
-
-    firsts, ids = np.cumsum(sizes) - sizes, np.zeros(count, np.int64)
-    for place in range(int(sizes[0])):
-        now = blocks if place < sizes[-1] else int(np.searchsorted(-sizes, -place))
-        model.predict(now)
-        unit = width[:now] >> U16
-        found = target(slice(now), unit, ONE)
-        event = (found >= model.second) + (found >= model.second + model.first).astype(np.int64)
-        narrow(slice(now), unit, *model.shares(event))
-        current = np.where(event == 0, model.guesses[1], model.guesses[0]).astype(np.int64)
-        plain = np.flatnonzero(event == 2)
-        wholes = model.wholes[plain]
-        unit = width[plain] // wholes.astype(np.uint64)
-        found = target(plain, unit, wholes)
-        base = at = model.first_sum(plain)
-        for bit in reversed(range(model.class_bits)):
-            at = at + ((model.sums[at + (1 << bit)] <= found) << bit)
-        classes, start = at - base, model.sums[at]
-        narrow(plain, unit, start, model.sums[at + 1] - start)
-        size = 2 * classes + 1
-        unit = width[plain] // size.astype(np.uint64)
-        found = target(plain, unit, size)
-        narrow(plain, unit, found, None)
-        current[plain] = classes * classes + found
-        model.learn(current, plain, classes)
-        ids[firsts[:now] + place] = current
-
-    raw = ids.astype("<u4")
-    for number, (first, size) in enumerate(zip(firsts, sizes)):
-        if zlib.crc32(raw[first:first + size]) != checks[number]:
-            raise DamagedBlock(f"block {number} doesn't match its checksum")
-    return raw
+    read = np.cumsum(used) - used
+    above, width = (coded[read] * DIGIT + coded[read + 1]) * DIGIT + coded[read + 2], np.full(blocks, FULL_RANGE)
+    read, begin = read + 3, 0
+    for out in grid:
+        guesses, contexts = model.predict()
+        unit = np.floor(width / EVENT_PARTS)
+        events = event_at.take(contexts * EVENT_PARTS + (above / unit).astype(np.int64))
+        above -= unit * event_start.take(events)
+        width = unit * event_share.take(events)
+        events = events - contexts * EVENTS
+        out[:] = np.where(events == 0, guesses[1], guesses[0])
+        rows = np.flatnonzero(events == PLAIN)
+        unit, over = np.floor(width.take(rows) / ID_PARTS), above.take(rows)
+        found = id_at.take((over / unit).astype(np.int64))
+        above[rows] = over - unit * id_start.take(found)
+        width[rows] = unit * id_share.take(found)
+        rare = np.flatnonzero(found >= FREQUENT_IDS)
+        end = begin + len(rare)
+        found[rare] = ((found[rare] - FREQUENT_IDS) << shift) + lows[begin:end]
+        out[rows], begin = found, end
+        model.learn(out)
+        full = np.flatnonzero(width < LEAST_RANGE)
+        while len(full):
+            place, narrow = read.take(full), width.take(full) * DIGIT
+            above[full] = above.take(full) * DIGIT + coded.take(place)
+            read[full], width[full] = place + 1, narrow
+            full = full[narrow < LEAST_RANGE]
+    return grid.T.ravel()[:count].astype("<u4")

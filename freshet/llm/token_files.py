@@ -34,10 +34,12 @@ def write_token_files(docs: DataFrame, location: str, id_column: str = "doc_id",
     """
     path = vocabulary or default_vocabulary()
 
+    end = np.array([END_OF_DOCUMENT], np.uint32)
+
     def segment(shard: int, before: int, names: list, ids: list[np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{
-            "shard": shard, "before": before, "documents": names, "lengths": [len(x) for x in ids],
-            "ids": compress(np.concatenate(ids))}], schema=arrow)
+            "shard": shard, "before": before, "documents": names, "lengths": [len(x) + 1 for x in ids],
+            "ids": compress(np.concatenate([part for x in ids for part in (x, end)]))}], schema=arrow)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before, size = TaskContext.get().partitionId(), 0, 0
@@ -45,8 +47,8 @@ def write_token_files(docs: DataFrame, location: str, id_column: str = "doc_id",
         for batch in batches:
             for name, found in zip(batch.column(0), encode_texts(batch.column(1), path)):
                 names.append(name.as_py())
-                ids.append(np.append(found, END_OF_DOCUMENT).astype(np.uint32))
-                size += len(ids[-1])
+                ids.append(found)
+                size += len(found) + 1
                 if size >= segment_ids:
                     yield segment(shard, before, names, ids)
                     before, size, names, ids = before + size, 0, [], []

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from freshet.llm.blocks import WordTable
 from freshet.llm.byte_pairs import decode, default_vocabulary, encode, encoding_digests
 from freshet.llm.packing import best_two_fit, pack, packed_texts, token_pieces
 
@@ -89,3 +90,20 @@ def test_packing_of_groups_empty_tables_and_clashing_names(docs_of, clashing):
     assert len(packed) == 50 and len({(r.sequence_id, r.offset) for r in packed}) == 50
     assert packed_texts(clashing(docs_of([(None, "a"), (None, None)]))).count() == 2
     assert packed_texts(docs_of([])).count() == 0
+
+
+@pytest.mark.parametrize("bound", [5, 1000])
+def test_words_keep_their_numbers_when_hashes_begin_alike(bound):
+    met, table = [], WordTable(bound)
+    texts = [[1, 2, 1, 3], [3, 2, 1], [1 << 63, (1 << 63) + 1, 3], [0, 0, 2, 1 << 63], [1, 2, 3, 0]]
+    for hashes in (np.array(text, np.uint64) for text in texts):
+        numbers = table.find(hashes, met.clear, lambda at: met.extend(hashes[at]))
+        assert [met[i] for i in numbers] == hashes.tolist()
+        assert len(set(met)) == len(met) <= bound
+
+
+def test_known_words_are_not_sorted_again(monkeypatch):
+    hashes, table = np.arange(1, 100, dtype=np.uint64) << np.uint64(50), WordTable(1000)
+    first = table.find(hashes, lambda: None, lambda at: None)
+    monkeypatch.setattr(np, "unique", None)
+    assert np.array_equal(table.find(hashes, lambda: None, lambda at: None), first)
