@@ -19,9 +19,9 @@ import zlib
 import numpy as np
 
 MAGIC = b"ids2"
-BLOCK_IDS = 512
+BLOCK_IDS = 1024
 
-SLOT_BITS = 8
+SLOT_BITS = 9
 SLOT_MASK = (1 << SLOT_BITS) - 1
 # A streak of right predictions counts up to 3. Both orders' streaks and whether they agree make a context.
 STREAK_BITS, LONGEST_STREAK, CONTEXTS = 2, 3, 32
