@@ -9,6 +9,7 @@ import pytest
 from freshet.operators.gold import daily_totals
 from freshet.operators.versions import active_users, current_gold
 from freshet.plans import dashboards, gold, inputs, monitoring, silver
+from freshet.streaming.ingest import accepted_events
 from table_support import data_dir
 
 
@@ -38,6 +39,12 @@ def test_builds_do_not_broadcast_users(spark):
     assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_filters_on_accepted_events_do_not_parse_payloads_again(spark):
+    events = accepted_events(inputs.event_log(spark, data_dir("sf0.001"))).where("_op = 'c'")
+    filters = [line for line in plan_of(events).splitlines() if "Filter" in line]
+    assert any("_op" in line for line in filters) and not any("variant" in line for line in filters)
+
+
 def test_compacted_table_reads_the_same_also_after_a_later_build(spark):
     root = data_dir("sf0.001")
     stored = inputs.stored_gold(spark, root)
