@@ -136,7 +136,7 @@ class FlatlineAlert:
             read_batches(self.spark, f"{self.location}/tick_counts", TICK_COUNTS, with_batch=True)
             .where(F.col(BATCH) <= batch_id).groupBy("tick").agg(F.sum("value").alias("value"))
         )
-        values = grid.join(counts, "tick", "left").select("tick", F.coalesce("value", F.lit(0)).alias("value"))
+        values = grid.join(counts.hint("merge"), "tick", "left").select("tick", F.coalesce("value", F.lit(0)).alias("value"))
         states = threshold_alert(values, "tick", self.rule["comparator"], self.rule["threshold"],
                                  int(self.rule["pending_s"]), self.rule["severity"])
         write_batch(states.where(F.unix_seconds("tick") >= start), f"{self.location}/alerts", batch_id)

@@ -9,7 +9,8 @@ import pytest
 from freshet.operators.gold import daily_totals
 from freshet.operators.versions import active_users, current_gold
 from freshet.plans import dashboards, gold, inputs, monitoring, silver
-from freshet.streaming.ingest import accepted_events
+from freshet.streaming.batches import read_batches, write_batch
+from freshet.streaming.ingest import FIRST_READS, accepted_events, not_landed
 from table_support import data_dir
 
 
@@ -45,6 +46,16 @@ def test_filters_on_accepted_events_do_not_parse_payloads_again(spark):
     assert any("_op" in line for line in filters) and not any("variant" in line for line in filters)
 
 
+def test_landed_messages_are_not_broadcast(spark, tmp_path):
+    messages = inputs.events_silver(spark, data_dir("sf0.001")).selectExpr(
+        "_topic", "_partition", "_seq", "_ingested_at", "true accepted")
+    write_batch(messages.where("_partition > 0"), str(tmp_path), 0)
+    new = not_landed(messages, 1, read_batches(spark, str(tmp_path), FIRST_READS, with_batch=True))
+    assert {row["_partition"] for row in new.collect()} == {0}
+    plan = plan_of(new)
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_compacted_table_reads_the_same_also_after_a_later_build(spark):
     root = data_dir("sf0.001")
     stored = inputs.stored_gold(spark, root)
