stream_daily_activity: read the events of a micro-batch once

Symptom: Each micro-batch kept the payloads of both logs in memory to read them twice, scanned its stored events two or three times for the same daily totals, and joined with tables that didn't exist yet.
Evidence: For 665,000 events and 60,000 user changes in one micro-batch, 2,492,568 rows were read and 168 MB shuffled. In several micro-batches, 7.78 million rows were read.
Fix: Events are decoded on their way into the batch, which then keeps user and time instead of the payload. Their daily totals are computed once and kept until the batch is written. A table that no batch has written yet is known to Spark as empty, in all streams.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 772 s, shuffle 1.76 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 2.30 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 189 -> 168 MB; at 6 GB of input CPU 3925 -> 3516 s, shuffle 13.60 -> 13.04 GB, spill 0.00 -> 0.00 GB, read 55.57 -> 16.05 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 869 -> 809 s, shuffle 1.76 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 2.30 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 189 -> 168 MB.

@@ -56,25 +56,32 @@ def _land_users(messages: DataFrame, location: str, batch_id: int) -> None:
                 batch_id)
 
 
-def _land_events(messages: DataFrame, location: str, batch_id: int) -> None:
-    """Store user and time of the events of a batch that no earlier batch read."""
+def _read_events(messages: DataFrame) -> DataFrame:
+    """Message, user and time of every event, decoded; those that don't count have no user."""
     counts = F.col("_reject").isNull() & F.col("_op").isin(*COUNTED_OPS)
-    rows = classify_event_changes(messages).select(
-        *MESSAGE_KEY, F.when(counts, F.col("user_id")).alias("user_id"), "timestamp").dropDuplicates(MESSAGE_KEY).persist()
-    try:
-        stored = read_batches(messages.sparkSession, location, READ_EVENTS, with_batch=True)
-        write_batch(not_landed(rows, batch_id, stored), location, batch_id)
-    finally:
-        rows.unpersist()
+    return classify_event_changes(messages).select(
+        *MESSAGE_KEY, F.when(counts, F.col("user_id")).alias("user_id"), "timestamp")
 
 
-def _changed_activity(spark: SparkSession, location: str, batch_id: int) -> DataFrame:
-    """The new rows of all days and users that a batch touches, from what it landed and the table before it."""
+def _land_events(read: DataFrame, location: str, batch_id: int) -> None:
+    """Store the events of a batch that no earlier batch read."""
+    stored = read_batches(read.sparkSession, location, READ_EVENTS, with_batch=True)
+    new = not_landed(read.select(READ_EVENTS.fieldNames()), batch_id, stored)
+    write_batch(new.dropDuplicates(MESSAGE_KEY), location, batch_id)
+
+
+def _landed_totals(spark: SparkSession, location: str, batch_id: int) -> DataFrame:
+    """Daily totals of the events that a batch landed."""
+    events = read_batches(spark, f"{location}/events", READ_EVENTS, with_batch=True)
+    return daily_totals(events.where((F.col(BATCH) == batch_id) & F.col("user_id").isNotNull()))
+
+
+def _changed_activity(fresh: DataFrame, location: str, batch_id: int) -> DataFrame:
+    """The new rows of all days and users that a batch touches, from its totals, its users and the table before it."""
+    spark = fresh.sparkSession
     this, before = F.col(BATCH) == batch_id, F.col(BATCH) < batch_id
-    events = read_batches(spark, f"{location}/events", READ_EVENTS, with_batch=True).where(this & F.col("user_id").isNotNull())
     users = read_batches(spark, f"{location}/users", USERS, with_batch=True)
     table = read_batches(spark, f"{location}/activity", ACTIVITY, with_batch=True).where(before)
-    fresh = daily_totals(events)
     changed = users.where(this & F.col("is_visible")).select("user_id", F.lit(True).alias("_changed"))
     if changed.isEmpty():
         days = [row["date"] for row in fresh.select("date").distinct().collect()]
@@ -105,9 +112,15 @@ def stream_daily_activity(user_messages: DataFrame, event_messages: DataFrame, l
             _land_events(batch.where("_log = 'events'"), f"{location}/events", batch_id)
         finally:
             batch.unpersist()
-        write_batch(_changed_activity(batch.sparkSession, location, batch_id), f"{location}/activity", batch_id, "date")
+        fresh = _landed_totals(batch.sparkSession, location, batch_id).persist()
+        try:
+            write_batch(_changed_activity(fresh, location, batch_id), f"{location}/activity", batch_id, "date")
+        finally:
+            fresh.unpersist()
 
-    both = user_messages.withColumn("_log", F.lit("users")).unionByName(event_messages.withColumn("_log", F.lit("events")))
+    # Events are decoded on their way into a batch, which is kept while it is read twice: without payloads it is small.
+    both = user_messages.withColumn("_log", F.lit("users")).unionByName(
+        _read_events(event_messages).withColumn("_log", F.lit("events")), allowMissingColumns=True)
     return (
         both.writeStream.queryName("daily_activity")
         .foreachBatch(run)
