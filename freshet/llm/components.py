@@ -16,11 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     is reduced by a plain ``min``, so an id with very many links is no problem. It ends when all links of a
     component lead to its smallest id. Returns ``id`` and ``component``; self-links are allowed, nulls are not.
     """
-    nodes = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    links = written(
-        links.where("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to")).distinct(),
-        "components",
-    )
+    given = written(links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to")).distinct(), "components")
+    nodes = given.select(F.explode(F.array("id", "to")).alias("id")).distinct()
+    links = given.where("id <> to")
     before = None
     while True:
         both = links.unionAll(links.select(F.col("to").alias("id"), F.col("id").alias("to")))

@@ -88,7 +88,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), sets, batch.column(2)], ["id", "shingles", "is_split"])
 
 
 class Posting:
@@ -209,15 +209,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     sizes = cells.groupBy("hub").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("blocks"))
     placed = cells.join(sizes, "hub").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+    # Only the sets of cells of several blocks are compared again, across the blocks.
+    compared = placed.groupBy("id").agg(F.max(F.col("blocks") > 1).alias("is_split"))
     # The hub goes to every block of its cell.
     hub_rows = sizes.select("hub", F.col("hub").alias("id"), "blocks", F.expr("explode(sequence(0, blocks - 1)) block"))
     placed = placed.where("id <> hub").select("hub", "id", "blocks", "block").unionAll(hub_rows)
     # Several rows may have one id only if the input repeats ids; their sets all take part.
     # How many ids there are grows with the table, so they are never broadcast.
-    members = rows.join(cells.select("id").distinct().hint("merge"), "id", "left_semi")
-    sets = written(members.mapInArrow(_sets, "id long, shingles binary"), "near_duplicates")
+    members = rows.join(compared.hint("merge"), "id").select("id", "text", "is_split")
+    sets = written(members.mapInArrow(_sets, "id long, shingles binary, is_split boolean"), "near_duplicates")
     inside = written(
-        placed.join(sets.hint("merge"), "id").groupBy("hub", "block").applyInArrow(
+        placed.join(sets.drop("is_split").hint("merge"), "id").groupBy("hub", "block").applyInArrow(
             _cell_links(percent), "hub long, a long, b long, near_hub boolean"),
         "near_duplicates")
 
@@ -225,8 +227,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     split = placed.where("blocks > 1 and id <> hub").join(
         inside.where("near_hub is not null").select("hub", F.col("a").alias("id"), "near_hub").distinct(),
         ["hub", "id"])
-    across = meetings(split, cell_rows).join(sets, "id").groupBy("hub", "block", "party").applyInArrow(
-        _visitor_links(percent), "a long, b long")
+    across = meetings(split, cell_rows).join(sets.where("is_split").drop("is_split"), "id").groupBy(
+        "hub", "block", "party").applyInArrow(_visitor_links(percent), "a long, b long")
 
     groups = connected_components(inside.select("a", "b").unionAll(across))
     named = classes.join(groups, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))

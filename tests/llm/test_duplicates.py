@@ -94,6 +94,19 @@ def test_copies_between_blocks_grow_in_proportion(spark):
     assert sent(1000, 3) == 1000 + 3 * 19 and sent(4000, 3) == 4000 + 3 * 79
 
 
+def test_only_sets_of_cells_of_several_blocks_are_compared_again(docs_of, monkeypatch):
+    plans = []
+
+    def components(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr("freshet.llm.near_duplicates.connected_components", components)
+    near_duplicates(docs_of(made_up_copies()[:30])).collect()
+    sets = [line for line in plans[0].splitlines() if "FileScan" in line and "shingles" in line]
+    assert sets and all("EqualTo(is_split,true)" in line for line in sets)
+
+
 def mirrored_words():
     """Two words of 1,024 letters, alike but for two letters that change places, that simple polynomials take for equal."""
     order = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
@@ -121,6 +134,19 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert found == {i: 1 if i < 100 else 100 if i < 200 else 200 for link in links for i in link}
 
 
+def test_links_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(1, 2), (2, 3), (4, 4)], "a long, b long").mapInArrow(counted, "a long, b long")
+    assert {r.id: r.component for r in connected_components(links).collect()} == {1: 1, 2: 1, 3: 1, 4: 4}
+    assert computed.value == 3
+
+
 def without_repeats(texts):
     seen, out = set(), {}
     for i, text in enumerate(texts):
