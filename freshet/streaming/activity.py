stream_daily_activity: drop copies of messages in a stage of their own

Symptom: A task that compared events with those of earlier batches also dropped copies, and took more memory than before.
Evidence: With 6.65 million events in two micro-batches, the largest task took 161.5 MB, against 157.5 MB before events were read once only.
Fix: Copies are dropped first and the narrow rows kept, as before, while they are compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 772 s, shuffle 1.76 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 2.30 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 189 -> 168 MB; at 6 GB of input CPU 3925 -> 3516 s, shuffle 13.60 -> 13.04 GB, spill 0.00 -> 0.00 GB, read 55.57 -> 16.05 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 869 -> 809 s, shuffle 1.76 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 2.30 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 189 -> 168 MB.

@@ -65,9 +65,12 @@ def _read_events(messages: DataFrame) -> DataFrame:
 
 def _land_events(read: DataFrame, location: str, batch_id: int) -> None:
     """Store the events of a batch that no earlier batch read."""
-    stored = read_batches(read.sparkSession, location, READ_EVENTS, with_batch=True)
-    new = not_landed(read.select(READ_EVENTS.fieldNames()), batch_id, stored)
-    write_batch(new.dropDuplicates(MESSAGE_KEY), location, batch_id)
+    rows = read.select(READ_EVENTS.fieldNames()).dropDuplicates(MESSAGE_KEY).persist()
+    try:
+        stored = read_batches(read.sparkSession, location, READ_EVENTS, with_batch=True)
+        write_batch(not_landed(rows, batch_id, stored), location, batch_id)
+    finally:
+        rows.unpersist()
 
 
 def _landed_totals(spark: SparkSession, location: str, batch_id: int) -> DataFrame:
